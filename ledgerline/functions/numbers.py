@@ -4,6 +4,12 @@ A cell reads as a number when, trimmed, it is a plain decimal: an optional
 sign, digits with an optional fraction or a bare fraction, and an optional
 exponent. Hexadecimal, thousands separators, words, ``NaN`` and ``Infinity``
 are rejected before any cast, because Spark's own casts accept some of them.
+
+The regular expression runs once per cell: ``decimal_text`` extracts the
+trimmed number text (``""`` when there is none) and the ``*_from`` functions
+derive values from that text, so callers that evaluate cells inside array
+lambdas (where Spark does not eliminate common subexpressions) pay for one
+match per cell.
 """
 
 from __future__ import annotations
@@ -21,19 +27,42 @@ LEDGER_DECIMAL = "decimal(38,10)"
 
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
+_INF = float("inf")
 
 
 def decimal_text(c: Column) -> Column:
-    """The trimmed decimal text of a cell, or null when it is no decimal."""
-    t = F.regexp_extract(c, _PADDED_DECIMAL, 1)
-    return F.when(t != "", t)
+    """The trimmed decimal text of a cell; ``""`` when it is no decimal, null for null."""
+    return F.regexp_extract(c, _PADDED_DECIMAL, 1)
+
+
+def amount_from(raw: Column, text: Column) -> Column:
+    """Month cell amount from its text and ``decimal_text``: blank 0, finite decimal, else null."""
+    d = text.try_cast("double")
+    return (
+        F.when(raw.isNull(), F.lit(0.0))
+        .when(text != "", F.when(F.abs(d) < F.lit(_INF), d))
+        .when(is_blank(raw), F.lit(0.0))
+    )
+
+
+def code_from(raw: Column, exact: Column, text: Column) -> Column:
+    """Account code from its text, ``decimal_text`` and ``exact_code``."""
+    integral = (exact == F.floor(exact)) & (exact >= F.lit(_LONG_MIN)) & (exact <= F.lit(_LONG_MAX))
+    return (
+        F.when(raw.isNull(), F.lit(None).cast("bigint"))
+        .when(text != "", F.when(integral, exact.cast("bigint")))
+        .when(is_blank(raw), F.lit(0).cast("bigint"))
+    )
+
+
+def exact_code(text: Column) -> Column:
+    """The decimal value of code text, exact to 18 places (null when none)."""
+    return F.when(text != "", text).try_cast("decimal(38,18)")
 
 
 def cell_amount(c: Column) -> Column:
     """Month cell to double: blank gives 0, a finite decimal its value, else null."""
-    d = decimal_text(c).try_cast("double")
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-    return F.when(is_blank(c), F.lit(0.0)).when(finite, d)
+    return amount_from(c, decimal_text(c))
 
 
 def cell_code(c: Column) -> Column:
@@ -42,18 +71,8 @@ def cell_code(c: Column) -> Column:
     Null gives null, blank gives 0, an integral decimal within 64-bit range
     gives its value; anything else gives null.
     """
-    exact = decimal_text(c).try_cast("decimal(38,18)")
-    integral = (
-        exact.isNotNull()
-        & (exact == F.floor(exact))
-        & (exact >= F.lit(_LONG_MIN))
-        & (exact <= F.lit(_LONG_MAX))
-    )
-    return (
-        F.when(c.isNull(), F.lit(None).cast("bigint"))
-        .when(is_blank(c), F.lit(0).cast("bigint"))
-        .when(integral, exact.cast("bigint"))
-    )
+    t = decimal_text(c)
+    return code_from(c, exact_code(t), t)
 
 
 def cell_decimal(c: Column) -> Column:
@@ -61,6 +80,5 @@ def cell_decimal(c: Column) -> Column:
 
     Blank gives 0; text that is no decimal, or too large, gives null.
     """
-    return F.when(is_blank(c), F.lit(0).cast(LEDGER_DECIMAL)).otherwise(
-        decimal_text(c).try_cast(LEDGER_DECIMAL)
-    )
+    t = decimal_text(c)
+    return F.when(t != "", t.try_cast(LEDGER_DECIMAL)).when(is_blank(c), F.lit(0).cast(LEDGER_DECIMAL))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import cell_amount, cell_code, cell_decimal
+from ledgerline.functions.numbers import amount_from, cell_amount, cell_code, cell_decimal, code_from, decimal_text, exact_code
 from ledgerline.operators.layout import sheet_layouts
 from ledgerline.sources.tables import Batch
 
@@ -33,7 +33,7 @@ def data_rows(batch: Batch) -> DataFrame:
         joined = batch.sheet_rows.join(layouts, ["submission_id", "sheet_index"], "inner")
         segments = F.array(*[F.lit(s) for s in batch.spec.segments])
         cells = F.col("cells")
-        months = F.transform(
+        with_text = F.transform(
             F.col("months"),
             lambda m: F.struct(
                 m["position"].alias("position"),
@@ -41,21 +41,38 @@ def data_rows(batch: Batch) -> DataFrame:
                 m["month_date"].alias("month_date"),
                 m["repeated"].alias("repeated"),
                 F.get(cells, m["position"]).alias("raw"),
-                cell_amount(F.get(cells, m["position"])).alias("value"),
+                decimal_text(F.get(cells, m["position"])).alias("text"),
+            ),
+        )
+        months = F.transform(
+            with_text,
+            lambda m: F.struct(
+                m["position"].alias("position"),
+                m["label"].alias("label"),
+                m["month_date"].alias("month_date"),
+                m["repeated"].alias("repeated"),
+                m["raw"].alias("raw"),
+                amount_from(m["raw"], m["text"]).alias("value"),
             ),
         )
+        cod_raw, cod_text = F.col("cod_raw"), decimal_text(F.col("cod_raw"))
         typed = joined.select(
             "submission_id", "sheet_index", "sheet_name", "row_num", "cells",
             "cod_pos", "seg_pos",
             _cell("cod_pos").alias("cod_raw"),
-            cell_code(_cell("cod_pos")).alias("cod"),
             F.coalesce(_cell("label_pos"), F.lit("")).alias("itens_periodo"),
             F.coalesce(_cell("seg_pos"), F.lit("")).alias("segmentos"),
             _cell("seg_pos").alias("seg_raw"),
             F.coalesce(_cell("path_pos"), F.lit("")).alias("file_paths"),
             months.alias("months"),
         )
-        return typed.withColumn("segment_ok", F.array_contains(segments, F.col("segmentos")))
+        typed = typed.select(
+            "submission_id", "sheet_index", "sheet_name", "row_num", "cells", "cod_pos", "seg_pos", "cod_raw",
+            code_from(cod_raw, exact_code(cod_text), cod_text).alias("cod"),
+            "itens_periodo", "segmentos", "seg_raw", "file_paths", "months",
+            F.array_contains(segments, F.col("segmentos")).alias("segment_ok"),
+        )
+        return batch.shared(typed)
 
     return batch.memo("data_rows", build)
 

@@ -1,0 +1,16 @@
+"""DuckDB statements of what some queries return, kept as ``<query>.sql`` files beside their code.
+
+Tests run each statement over the same tables, registered as views under
+their names, and compare the result with the Spark query.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).resolve().parent
+
+
+def statements() -> dict[str, str]:
+    """Query name -> DuckDB SQL, for every ``.sql`` file in the package."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_ROOT.rglob("*.sql"))}

@@ -83,10 +83,13 @@ class Batch:
     ledger: DataFrame | None = None
     spec: SubmissionSpec = DEFAULT_SPEC
     check_teams: bool = True
+    checkpoint_rows: bool = False
     derived: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, spec: SubmissionSpec = DEFAULT_SPEC) -> "Batch":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, spec: SubmissionSpec = DEFAULT_SPEC, checkpoint_rows: bool = False
+    ) -> "Batch":
         return cls(
             spark=spark,
             submissions=read_table(spark, folder, "submissions"),
@@ -95,6 +98,7 @@ class Batch:
             teams=read_table(spark, folder, "teams"),
             ledger=read_table(spark, folder, "ledger"),
             spec=spec,
+            checkpoint_rows=checkpoint_rows,
         )
 
     def memo(self, key: str, build):
@@ -102,6 +106,14 @@ class Batch:
             self.derived[key] = build()
         return self.derived[key]
 
+    def shared(self, df: DataFrame) -> DataFrame:
+        """A frame many checks read: checkpointed once when the batch asks for it.
+
+        The checkpoint goes to the session's checkpoint folder, cuts the
+        lineage and survives the loss of executors.
+        """
+        return df.checkpoint(eager=True) if self.checkpoint_rows else df
+
     @cached_property
     def team_ids(self) -> DataFrame:
         return self.teams.select("id", "name").where("id IS NOT NULL")
