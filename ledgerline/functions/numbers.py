@@ -55,6 +55,11 @@ def code_from(raw: Column, exact: Column, text: Column) -> Column:
     )
 
 
+def decimal_from(raw: Column, text: Column) -> Column:
+    """Exact decimal(38,10) amount from a cell's text and ``decimal_text``: blank 0, too large or no number null."""
+    return F.when(text != "", text.try_cast(LEDGER_DECIMAL)).when(is_blank(raw), F.lit(0).cast(LEDGER_DECIMAL))
+
+
 def exact_code(text: Column) -> Column:
     """The decimal value of code text, exact to 18 places (null when none)."""
     return F.when(text != "", text).try_cast("decimal(38,18)")
@@ -80,5 +85,4 @@ def cell_decimal(c: Column) -> Column:
 
     Blank gives 0; text that is no decimal, or too large, gives null.
     """
-    t = decimal_text(c)
-    return F.when(t != "", t.try_cast(LEDGER_DECIMAL)).when(is_blank(c), F.lit(0).cast(LEDGER_DECIMAL))
+    return decimal_from(c, decimal_text(c))

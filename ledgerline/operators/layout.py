@@ -122,9 +122,11 @@ def sheet_layouts(batch: Batch) -> DataFrame:
                 ).alias("repeated"),
             ),
         )
-        return with_months.select(
-            "submission_id", "sheet_index", "sheet_name", "trimmed",
-            "cod_pos", "label_pos", "seg_pos", "path_pos", dated.alias("months"),
+        return batch.shared(
+            with_months.select(
+                "submission_id", "sheet_index", "sheet_name", "trimmed",
+                "cod_pos", "label_pos", "seg_pos", "path_pos", dated.alias("months"),
+            )
         )
 
     return batch.memo("sheet_layouts", build)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import cell_decimal
 from ledgerline.operators.checks import submission_verdict
 from ledgerline.operators.rows import month_cells
 from ledgerline.sources.tables import Batch
@@ -94,7 +93,7 @@ def melt_to_ledger(batch: Batch, published_at: Column | None = None, ledger: Dat
         "sheet_name",
         "team_name",
         F.col("month_date").alias("dat_ref"),
-        cell_decimal(F.col("raw")).alias("value"),
+        F.col("amount").alias("value"),
         "version",
         stamp.cast("timestamp").alias("updated_at"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.brazil import brl
-from ledgerline.functions.numbers import LEDGER_DECIMAL, cell_decimal
+from ledgerline.functions.numbers import LEDGER_DECIMAL
 from ledgerline.operators.checks import balance_eligible
 from ledgerline.operators.rows import month_cells
 from ledgerline.sources.tables import Batch
@@ -27,8 +27,7 @@ def pivot_sheets(batch: Batch) -> DataFrame:
     def build():
         result, accounting, notional = batch.spec.balance_sheets
         cells = month_cells(batch).where(F.col("sheet_name").isin(*batch.spec.balance_sheets)).select(
-            "submission_id", "cod", "segmentos", F.col("label").alias("month"), "sheet_name",
-            cell_decimal(F.col("raw")).alias("amount"),
+            "submission_id", "cod", "segmentos", F.col("label").alias("month"), "sheet_name", "amount",
         )
         sheet = F.col("sheet_name")
         zero = F.lit(0).cast(LEDGER_DECIMAL)

@@ -11,8 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import amount_from, cell_amount, cell_code, cell_decimal, code_from, decimal_text, exact_code
-from ledgerline.operators.layout import sheet_layouts
+from ledgerline.functions.numbers import (
+    amount_from,
+    cell_amount,
+    cell_code,
+    code_from,
+    decimal_from,
+    decimal_text,
+    exact_code,
+)
+from ledgerline.operators.layout import required_sheets, sheet_layouts
 from ledgerline.sources.tables import Batch
 
 
@@ -24,13 +32,15 @@ def data_rows(batch: Batch) -> DataFrame:
     """Rows of required sheets of readable workbooks, with typed keys and month cells.
 
     ``months`` holds, per month header of the sheet in position order, the
-    cell text (``raw``) and its amount (``value``: 0 for blank, null when not
-    a finite decimal).
+    cell text (``raw``), its amount as a double (``value``: 0 for blank, null
+    when not a finite decimal) and as the exact ``decimal(38,10)`` the text
+    writes (``amount``), parsed once here for the reconciliation and the melt. The raw cell list is not carried: every later step
+    needs only the typed fields, and they are what gets materialised.
     """
 
     def build():
         layouts = sheet_layouts(batch).drop("trimmed")
-        joined = batch.sheet_rows.join(layouts, ["submission_id", "sheet_index"], "inner")
+        joined = batch.spread(batch.sheet_rows).join(layouts, ["submission_id", "sheet_index"], "inner")
         segments = F.array(*[F.lit(s) for s in batch.spec.segments])
         cells = F.col("cells")
         with_text = F.transform(
@@ -53,11 +63,12 @@ def data_rows(batch: Batch) -> DataFrame:
                 m["repeated"].alias("repeated"),
                 m["raw"].alias("raw"),
                 amount_from(m["raw"], m["text"]).alias("value"),
+                decimal_from(m["raw"], m["text"]).alias("amount"),
             ),
         )
         cod_raw, cod_text = F.col("cod_raw"), decimal_text(F.col("cod_raw"))
         typed = joined.select(
-            "submission_id", "sheet_index", "sheet_name", "row_num", "cells",
+            "submission_id", "sheet_index", "sheet_name", "row_num",
             "cod_pos", "seg_pos",
             _cell("cod_pos").alias("cod_raw"),
             F.coalesce(_cell("label_pos"), F.lit("")).alias("itens_periodo"),
@@ -67,7 +78,7 @@ def data_rows(batch: Batch) -> DataFrame:
             months.alias("months"),
         )
         typed = typed.select(
-            "submission_id", "sheet_index", "sheet_name", "row_num", "cells", "cod_pos", "seg_pos", "cod_raw",
+            "submission_id", "sheet_index", "sheet_name", "row_num", "cod_pos", "seg_pos", "cod_raw",
             code_from(cod_raw, exact_code(cod_text), cod_text).alias("cod"),
             "itens_periodo", "segmentos", "seg_raw", "file_paths", "months",
             F.array_contains(segments, F.col("segmentos")).alias("segment_ok"),
@@ -106,7 +117,10 @@ def coerce_amounts(batch: Batch) -> DataFrame:
 
 def union_sheets(batch: Batch) -> DataFrame:
     """Data rows of all required sheets stacked, each tagged with its sheet name."""
-    return data_rows(batch).select("submission_id", "sheet_name", "sheet_index", "row_num", "cells")
+    sheets = required_sheets(batch).select("submission_id", "sheet_index", "sheet_name")
+    return batch.sheet_rows.join(sheets, ["submission_id", "sheet_index"], "inner").select(
+        "submission_id", "sheet_name", "sheet_index", "row_num", "cells"
+    )
 
 
 def unpivot_months(batch: Batch) -> DataFrame:
@@ -134,7 +148,3 @@ def cell_numbers(batch: Batch) -> DataFrame:
         cell_code(F.col("text")).alias("as_code"),
     )
 
-
-def decimal_amount(raw: Column) -> Column:
-    """Exact decimal(38,10) amount of a month cell, as the ledger stores it."""
-    return cell_decimal(raw)

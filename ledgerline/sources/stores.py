@@ -27,7 +27,7 @@ LEDGER_STORE = (
 COMMITS = "submission_id bigint, team_name string, version int, row_count bigint, updated_at timestamp, committed_at timestamp"
 STAGED = (
     "sheet_name string, sheet_index int, row_num int, cod bigint, itens_periodo string, segmentos string, "
-    "file_paths string, months array<struct<label:string,value:double,raw:string,month_date:date>>, "
+    "file_paths string, months array<struct<label:string,value:double,raw:string,month_date:date,amount:decimal(38,10)>>, "
     "submission_id bigint"
 )
 RAW_ARCHIVE = "submission_id bigint, sheet string, row_num int, headers array<string>, cells array<string>, team_id smallint"
@@ -74,8 +74,7 @@ class LedgerStore:
         """Load existing ledger rows, once, as committed versions without a submission."""
         if self.commits().where(F.col("submission_id").isNull()).limit(1).count() > 0:
             return
-        rows = ledger.select(*[c for c in LEDGER_COLUMNS if c != "version"], F.col("version").cast("int"))
-        _dynamic_overwrite(rows, self.data_path, "team_name", "version")
+        self.write_versions(ledger)
         self._append_commits(
             self.files().groupBy("team_name", "version").agg(
                 F.count(F.lit(1)).alias("row_count"), F.max("updated_at").alias("updated_at")
@@ -83,9 +82,15 @@ class LedgerStore:
         )
 
     def write_versions(self, rows: DataFrame) -> None:
-        """Write the rows of new versions; they stay invisible until committed."""
+        """Write the rows of new versions; they stay invisible until committed.
+
+        Rows are clustered by ``(team_name, version)`` so each version folder
+        gets few files; a version is one submission's cells, so even a team
+        holding most of the ledger is spread over many tasks.
+        """
         cols = [c for c in LEDGER_COLUMNS if c != "version"]
-        _dynamic_overwrite(rows.select(*cols, F.col("version").cast("int")), self.data_path, "team_name", "version")
+        out = rows.select(*cols, F.col("version").cast("int")).repartition("team_name", "version")
+        _dynamic_overwrite(out, self.data_path, "team_name", "version")
 
     def commit(self, commits: DataFrame) -> None:
         """Record published submissions and versions, last, as one file."""
@@ -108,9 +113,12 @@ class StageStore:
         self.path = root.rstrip("/")
 
     def write(self, staged: DataFrame) -> None:
-        """Replace the staged rows of every submission present in ``staged``."""
-        cols = [f.split(" ")[0] for f in STAGED_FIELDS]
-        _dynamic_overwrite(staged.select(*cols), self.path, "submission_id")
+        """Replace the staged rows of every submission present in ``staged``.
+
+        Rows are clustered by submission first, so each submission's folder
+        gets one file rather than one per input task.
+        """
+        _dynamic_overwrite(staged.select(*STAGED_FIELDS).repartition("submission_id"), self.path, "submission_id")
 
     def read(self, submission_id: int | None = None) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -169,8 +177,9 @@ class RawArchive:
         self.path = root.rstrip("/")
 
     def append(self, rows: DataFrame) -> None:
+        """Append rows under their team's folder, clustered by submission so a busy team spans many tasks."""
         cols = ["submission_id", "sheet", "row_num", "headers", "cells", "team_id"]
-        rows.select(*cols).write.mode("append").partitionBy("team_id").parquet(self.path)
+        rows.select(*cols).repartition("team_id", "submission_id").write.mode("append").partitionBy("team_id").parquet(self.path)
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -186,7 +195,8 @@ class TeamExport:
         self.path = root.rstrip("/")
 
     def export(self, rows: DataFrame) -> None:
-        _dynamic_overwrite(rows, self.path, "team_id")
+        """Replace the folders of the teams present in ``rows``; other teams' folders stay."""
+        _dynamic_overwrite(rows.repartition("team_id", "submission_id"), self.path, "team_id")
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):

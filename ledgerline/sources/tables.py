@@ -106,6 +106,19 @@ class Batch:
             self.derived[key] = build()
         return self.derived[key]
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a table over at least twice the cluster's cores before CPU-heavy per-row work.
+
+        Parquet splits by bytes; sheet rows are small on disk but costly to
+        type, so a batch read as a few splits would run its coercion in a few
+        tasks. Inputs that already have enough splits (any large batch) are
+        left as they are, so this never adds a shuffle at scale.
+        """
+        want = 2 * self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= want:
+            return df
+        return df.repartition(want)
+
     def shared(self, df: DataFrame) -> DataFrame:
         """A frame many checks read: checkpointed once when the batch asks for it.
 
