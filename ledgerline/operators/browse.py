@@ -118,3 +118,55 @@ def team_version_catalog(teams: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("latest_version").cast("smallint"),
         "last_updated",
     )
+
+
+CELL_KEY = ("sheet_name", "cod", "segmentos", "itens_periodo", "file_paths", "dat_ref")
+
+
+def latest_month_totals(ledger: DataFrame) -> DataFrame:
+    """Per team name, sheet and month of its latest version: the summed value and the row count."""
+    return (
+        latest_snapshot(ledger)
+        .groupBy("team_name", "version", "sheet_name", "dat_ref")
+        .agg(F.sum("value").cast("decimal(38,10)").alias("total"), F.count(F.lit(1)).alias("row_count"))
+        .select("team_name", F.col("version").cast("smallint"), "sheet_name", "dat_ref", "total", "row_count")
+    )
+
+
+def version_changes(ledger: DataFrame) -> DataFrame:
+    """Cells whose value differs between each team name's latest version and the one before it.
+
+    Cells are keyed by sheet, account, segment, line label, path and month;
+    repeated rows add up. ``change`` is ``added``, ``removed`` or ``changed``.
+    Teams with a single version have nothing to compare. One grouped
+    aggregation over the two versions, no join of ledger rows with ledger
+    rows, so a team with many accounts spreads over many tasks.
+    """
+    versions = ledger.select("team_name", "version").distinct()
+    latest = versions.groupBy("team_name").agg(F.max("version").alias("latest_version"))
+    previous = (
+        versions.join(latest, "team_name")
+        .where(F.col("version") < F.col("latest_version"))
+        .groupBy("team_name", "latest_version")
+        .agg(F.max("version").alias("previous_version"))
+    )
+    pairs = previous.select(
+        "team_name", "latest_version", "previous_version",
+        F.explode(F.array("latest_version", "previous_version")).alias("version"),
+    )
+    rows = ledger.join(pairs, ["team_name", "version"], "inner")
+    is_latest = F.col("version") == F.col("latest_version")
+    sums = rows.groupBy("team_name", "previous_version", "latest_version", *CELL_KEY).agg(
+        F.sum(F.when(~is_latest, F.col("value"))).cast("decimal(38,10)").alias("previous_value"),
+        F.sum(F.when(is_latest, F.col("value"))).cast("decimal(38,10)").alias("latest_value"),
+    )
+    change = (
+        F.when(F.col("previous_value").isNull(), F.lit("added"))
+        .when(F.col("latest_value").isNull(), F.lit("removed"))
+        .when(F.col("previous_value") != F.col("latest_value"), F.lit("changed"))
+    )
+    return sums.select(
+        "team_name", *CELL_KEY,
+        F.col("previous_version").cast("smallint"), F.col("latest_version").cast("smallint"),
+        "previous_value", "latest_value", change.alias("change"),
+    ).where(F.col("change").isNotNull())

@@ -205,6 +205,14 @@ def ledger_page(spark, folder):
     return browse.ledger_page(_ledger(spark, folder), BROWSE_TEAM, None, DEFAULT_LIMIT, BROWSE_OFFSET)
 
 
+def latest_month_totals(spark, folder):
+    return browse.latest_month_totals(_ledger(spark, folder))
+
+
+def version_changes(spark, folder):
+    return browse.version_changes(_ledger(spark, folder))
+
+
 def list_teams(spark, folder):
     return browse.list_teams(read_table(spark, folder, "teams"))
 
