@@ -52,7 +52,7 @@ def duck_rows(con, sql: str, cols):
     names = rel.columns
     missing = [c for c in cols if c not in names]
     if missing:
-        raise AssertionError(f"reference SQL lacks columns {missing}; has {names}")
+        raise AssertionError(f"DuckDB statement lacks columns {missing}; has {names}")
     idx = [names.index(c) for c in cols]
     out = Counter()
     for row in rel.fetchall():

@@ -1,4 +1,4 @@
-"""Every registered reference statement gives the same rows in DuckDB as the query in Spark."""
+"""Every DuckDB statement gives the same rows in DuckDB as the query in Spark."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 
 import compare
 from ledgerline.plans import folder_jobs
-from ledgerline.reference_sql import statements
+from ledgerline.sql_statements import statements
 
 TABLES = ["teams", "team_changes", "user_records", "logins", "submissions", "workbook_sheets", "sheet_rows", "ledger",
           "workbook_files"]
@@ -22,7 +22,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, duck, data_dir, name):
+def test_matches_duckdb_statement(spark, duck, data_dir, name):
     cols, got = compare.spark_rows(getattr(folder_jobs, name)(spark, str(data_dir / "sf0.001")))
     expected = compare.duck_rows(duck, SQL[name], cols)
     assert got == expected, compare.diff(got, expected)
