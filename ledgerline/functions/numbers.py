@@ -46,18 +46,39 @@ def amount_from(raw: Column, text: Column) -> Column:
 
 
 def code_from(raw: Column, exact: Column, text: Column) -> Column:
-    """Account code from its text, ``decimal_text`` and ``exact_code``."""
-    integral = (exact == F.floor(exact)) & (exact >= F.lit(_LONG_MIN)) & (exact <= F.lit(_LONG_MAX))
+    """Account code from its text, ``decimal_text`` and ``exact_code``.
+
+    The value is integral when it is whole at 18 decimal places and, where it
+    fits, at 30; a text with a non-zero digit whose value rounds to zero
+    (``1E-20``) is not integral.
+    """
+    fine = F.when(text != "", text).try_cast("decimal(38,30)")
+    nonzero_digits = _nonzero_mantissa(text)
+    integral = (
+        (exact == F.floor(exact))
+        & F.coalesce(fine == F.floor(fine), F.lit(True))
+        & ~((exact == 0) & nonzero_digits)
+        & (exact >= F.lit(_LONG_MIN))
+        & (exact <= F.lit(_LONG_MAX))
+    )
     return (
         F.when(raw.isNull(), F.lit(None).cast("bigint"))
-        .when(text != "", F.when(integral, exact.cast("bigint")))
+        .when(text != "", F.when(~nonzero_digits, F.lit(0).cast("bigint")).when(integral, exact.cast("bigint")))
         .when(is_blank(raw), F.lit(0).cast("bigint"))
     )
 
 
+def _nonzero_mantissa(text: Column) -> Column:
+    """True when the digits before any exponent are not all zero."""
+    return F.regexp_extract(text, r"^[+-]?[0-9]*\.?[0-9]*", 0).rlike("[1-9]")
+
+
 def decimal_from(raw: Column, text: Column) -> Column:
     """Exact decimal(38,10) amount from a cell's text and ``decimal_text``: blank 0, too large or no number null."""
-    return F.when(text != "", text.try_cast(LEDGER_DECIMAL)).when(is_blank(raw), F.lit(0).cast(LEDGER_DECIMAL))
+    zero = F.lit(0).cast(LEDGER_DECIMAL)
+    return F.when(text != "", F.when(~_nonzero_mantissa(text), zero).otherwise(text.try_cast(LEDGER_DECIMAL))).when(
+        is_blank(raw), zero
+    )
 
 
 def exact_code(text: Column) -> Column:

@@ -37,7 +37,7 @@ drows0 AS (
   FROM sheet_rows r JOIN keypos k ON r.submission_id = k.submission_id AND r.sheet_index = k.sheet_index
 ),
 drows AS (
-  SELECT *, CASE WHEN cod_raw IS NULL THEN NULL WHEN cod_txt <> '' THEN (CASE WHEN TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) = floor(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18))) AND TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) BETWEEN -9223372036854775808 AND 9223372036854775807 THEN CAST(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) AS BIGINT) END) WHEN regexp_full_match(cod_raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN 0 END AS cod, segmentos IN ('Empresas I','Empresas II','Empresas III','Empresas I Massivo','Select','Select High','Agro Select','Governos','Universidades','Especial','Prospera','MEI') AS segment_ok FROM drows0
+  SELECT *, CASE WHEN cod_raw IS NULL THEN NULL WHEN cod_txt <> '' THEN (CASE WHEN NOT regexp_matches(regexp_extract(cod_txt, '^[+-]?[0-9]*\.?[0-9]*', 0), '[1-9]') THEN 0 WHEN TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) = floor(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18))) AND coalesce(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,30)) = floor(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,30))), true) AND NOT (TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) = 0 AND regexp_matches(regexp_extract(cod_txt, '^[+-]?[0-9]*\.?[0-9]*', 0), '[1-9]')) AND TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) BETWEEN -9223372036854775808 AND 9223372036854775807 THEN CAST(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) AS BIGINT) END) WHEN regexp_full_match(cod_raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN 0 END AS cod, segmentos IN ('Empresas I','Empresas II','Empresas III','Empresas I Massivo','Select','Select High','Agro Select','Governos','Universidades','Especial','Prospera','MEI') AS segment_ok FROM drows0
 ),
 cells0 AS (
   SELECT d.submission_id, d.sheet_name, d.sheet_index, d.row_num, m.position, m.label, m.month_date,
@@ -46,7 +46,7 @@ cells0 AS (
   FROM drows d JOIN months m ON d.submission_id = m.submission_id AND d.sheet_index = m.sheet_index
 ),
 cells AS (
-  SELECT *, CASE WHEN raw IS NULL THEN 0.0 WHEN txt <> '' THEN (CASE WHEN isfinite(TRY_CAST(txt AS DOUBLE)) THEN TRY_CAST(txt AS DOUBLE) END) WHEN regexp_full_match(raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN 0.0 END AS value, CASE WHEN txt <> '' THEN TRY_CAST(txt AS DECIMAL(38,10)) WHEN raw IS NULL OR regexp_full_match(raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN CAST(0 AS DECIMAL(38,10)) END AS amount FROM cells0
+  SELECT *, CASE WHEN raw IS NULL THEN 0.0 WHEN txt <> '' THEN (CASE WHEN isfinite(TRY_CAST(txt AS DOUBLE)) THEN TRY_CAST(txt AS DOUBLE) END) WHEN regexp_full_match(raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN 0.0 END AS value, CASE WHEN txt <> '' THEN (CASE WHEN NOT regexp_matches(regexp_extract(txt, '^[+-]?[0-9]*\.?[0-9]*', 0), '[1-9]') THEN CAST(0 AS DECIMAL(38,10)) ELSE TRY_CAST(txt AS DECIMAL(38,10)) END) WHEN raw IS NULL OR regexp_full_match(raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN CAST(0 AS DECIMAL(38,10)) END AS amount FROM cells0
 ),
 key_issues AS (
   SELECT submission_id, sheet_name, sheet_index, row_num, 'Cod' AS field, cod_pos AS position, cod_raw AS actual FROM drows WHERE cod IS NULL
