@@ -3,17 +3,18 @@
 Versions are counted per team *name*: the next version of a name is the
 highest version stored under it plus the submission's rank among this
 batch's publishable submissions of that name, by ``(submitted_at,
-submission_id)``. The rank window runs over the submission list (one row
-per submission), never over ledger rows, so a team holding most of the
-ledger does not pile up in one task.
+submission_id)``. The rank runs over the submission list (one row per
+submission), never over ledger rows, and is computed split by split, so a
+team sending a large share of the submissions does not pile up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.checks import submission_verdict
+from ledgerline.operators.ranking import row_number_within
 from ledgerline.operators.rows import month_cells
 from ledgerline.sources.tables import Batch
 
@@ -66,8 +67,9 @@ def next_version(batch: Batch, ledger: DataFrame | None = None) -> DataFrame:
     def build():
         stored = batch.ledger if ledger is None else ledger
         subs = accepted(batch).join(cell_counts(batch).select("submission_id"), "submission_id", "left_semi")
-        w = Window.partitionBy("team_name").orderBy("submitted_at", "submission_id")
-        ranked = subs.select("submission_id", "team_name", F.row_number().over(w).cast("int").alias("rank"))
+        ranked = row_number_within(
+            subs.select("submission_id", "team_name", "submitted_at"), ["team_name"], ["submitted_at", "submission_id"]
+        ).select("submission_id", "team_name", "rank")
         if stored is None:
             return ranked.select("*", F.col("rank").alias("version"))
         return ranked.join(version_base(stored), "team_name", "left").select(

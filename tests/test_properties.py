@@ -149,3 +149,16 @@ def test_exact_decimals_round_half_up(spark):
     df = spark.createDataFrame([("0.00000000005",), ("-0.00000000005",), ("1234567.89",), (" 1e-3 ",)], "t string")
     got = [r.d for r in df.select(cell_decimal(F.col("t")).alias("d")).collect()]
     assert got == [Decimal("0.0000000001"), Decimal("-0.0000000001"), Decimal("1234567.8900000000"), Decimal("0.0010000000")]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 5), st.integers(0, 10**6)), min_size=1, max_size=300, unique_by=lambda t: t[2]))
+def test_split_row_numbers_equal_a_window(spark, items):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.ranking import row_number_within
+
+    df = spark.createDataFrame(items, "g string, t int, id long")
+    got = {r.id: r.rank for r in row_number_within(df, ["g"], ["t", "id"]).collect()}
+    want = {r.id: r.rank for r in df.select("id", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")).alias("rank")).collect()}
+    assert got == want
