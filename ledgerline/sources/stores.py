@@ -70,6 +70,28 @@ class LedgerStore:
         versions = self.commits().select("team_name", "version").distinct()
         return self.files().join(versions, ["team_name", "version"], "left_semi").select(*LEDGER_COLUMNS)
 
+    def latest_snapshot(self) -> DataFrame:
+        """Rows of each team name's highest committed version.
+
+        The latest versions come from the manifest, a small table, so the
+        scan prunes the directories of every older version at run time.
+        """
+        latest = (
+            self.commits()
+            .groupBy("team_name")
+            .agg(F.max("version").alias("version"))
+            # A comparison on the small side lets the optimizer treat it as a
+            # pruning filter and skip the data of older versions.
+            .where(F.col("version") >= F.lit(-(2**31)))
+        )
+        return self.files().join(latest, ["team_name", "version"], "left_semi").select(*LEDGER_COLUMNS)
+
+    def version_history(self) -> DataFrame:
+        """Committed versions per team name with last update time and row count, from the manifest alone."""
+        return self.commits().groupBy("team_name", "version").agg(
+            F.max("updated_at").alias("last_updated"), F.sum("row_count").cast("bigint").alias("row_count")
+        ).select("team_name", F.col("version").cast("smallint"), "last_updated", "row_count")
+
     def import_rows(self, ledger: DataFrame) -> None:
         """Load existing ledger rows, once, as committed versions without a submission."""
         if self.commits().where(F.col("submission_id").isNull()).limit(1).count() > 0:

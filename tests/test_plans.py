@@ -43,3 +43,15 @@ def test_latest_snapshot_does_not_window_over_the_ledger(spark, data_dir):
     ledger = read_table(spark, str(data_dir / "sf0.001"), "ledger")
     plan = _plan(browse.latest_snapshot(ledger))
     assert "Window" not in plan and "HashAggregate" in plan
+
+
+def test_store_latest_snapshot_reads_only_latest_versions(spark, work):
+    store = LedgerStore(spark, f"{work}/ledger")
+    for sid in (1, 2):
+        publish_batch(BatchBuilder().submission(sid, 0, golden_sheets(CORRECTED)).batch(spark), store, f"{work}/run{sid}")
+    latest = store.latest_snapshot()
+    rows = latest.collect()
+    assert len(rows) == 17 and {r.version for r in rows} == {2}
+    assert "dynamicpruning" in _plan(latest).lower()
+    history = sorted(tuple(r)[:2] + (r.row_count,) for r in store.version_history().collect())
+    assert history == [("Equipe 0", 1, 17), ("Equipe 0", 2, 17)]
