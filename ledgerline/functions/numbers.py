@@ -50,20 +50,24 @@ def code_from(raw: Column, exact: Column, text: Column) -> Column:
 
     The value is integral when it is whole at 18 decimal places and, where it
     fits, at 30; a text with a non-zero digit whose value rounds to zero
-    (``1E-20``) is not integral.
+    (``1E-20``) is not integral, and an all-zero text (``0E40``) is 0. The
+    digit test runs only for values that read as zero or do not fit.
     """
     fine = F.when(text != "", text).try_cast("decimal(38,30)")
-    nonzero_digits = _nonzero_mantissa(text)
-    integral = (
+    zero_text = ~_nonzero_mantissa(text)
+    whole = (
         (exact == F.floor(exact))
         & F.coalesce(fine == F.floor(fine), F.lit(True))
-        & ~((exact == 0) & nonzero_digits)
         & (exact >= F.lit(_LONG_MIN))
         & (exact <= F.lit(_LONG_MAX))
     )
+    number = (
+        F.when(exact.isNull() | (exact == 0), F.when(zero_text, F.lit(0).cast("bigint")))
+        .when(whole, exact.cast("bigint"))
+    )
     return (
         F.when(raw.isNull(), F.lit(None).cast("bigint"))
-        .when(text != "", F.when(~nonzero_digits, F.lit(0).cast("bigint")).when(integral, exact.cast("bigint")))
+        .when(text != "", number)
         .when(is_blank(raw), F.lit(0).cast("bigint"))
     )
 
@@ -76,9 +80,8 @@ def _nonzero_mantissa(text: Column) -> Column:
 def decimal_from(raw: Column, text: Column) -> Column:
     """Exact decimal(38,10) amount from a cell's text and ``decimal_text``: blank 0, too large or no number null."""
     zero = F.lit(0).cast(LEDGER_DECIMAL)
-    return F.when(text != "", F.when(~_nonzero_mantissa(text), zero).otherwise(text.try_cast(LEDGER_DECIMAL))).when(
-        is_blank(raw), zero
-    )
+    exact = F.coalesce(text.try_cast(LEDGER_DECIMAL), F.when(~_nonzero_mantissa(text), zero))
+    return F.when(text != "", exact).when(is_blank(raw), zero)
 
 
 def exact_code(text: Column) -> Column:
