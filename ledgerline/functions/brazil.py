@@ -19,6 +19,12 @@ def brl_number(x: Column) -> Column:
     return F.translate(F.format_number(F.abs(r), 2), ",.", ".,")
 
 
+def br_number(x: Column) -> Column:
+    """Signed amount with two decimals in Brazilian notation, e.g. ``-1.234,50``; zero carries no sign."""
+    r = F.round(x.cast("decimal(38,10)"), 2)
+    return F.concat(F.when(r < 0, F.lit("-")).otherwise(F.lit("")), brl_number(x))
+
+
 def brl(x: Column) -> Column:
     """Amount as Brazilian currency, e.g. ``-R$ 1.234,50``."""
     r = F.round(x.cast("decimal(38,10)"), 2)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.brazil import version_label
+from ledgerline.functions.brazil import br_date, br_number, version_label
 from ledgerline.sources.tables import LEDGER_COLUMNS
 from ledgerline.spec import BROWSE_PAGE_SIZE, DEFAULT_LIMIT
 
@@ -170,3 +170,26 @@ def version_changes(ledger: DataFrame) -> DataFrame:
         F.col("previous_version").cast("smallint"), F.col("latest_version").cast("smallint"),
         "previous_value", "latest_value", change.alias("change"),
     ).where(F.col("change").isNotNull())
+
+
+DISPLAY_COLUMNS = ("Código", "Itens/Período", "Segmentos", "Caminho Arquivo", "Planilha", "Data Ref", "Valor", "Versão")
+
+
+def _display_exprs() -> list:
+    return [
+        F.col("cod"), F.col("itens_periodo"), F.col("segmentos"), F.col("file_paths"), F.col("sheet_name"),
+        br_date(F.col("dat_ref")), br_number(F.col("value")), F.col("version").cast("smallint"),
+    ]
+
+
+def display_view(rows: DataFrame) -> DataFrame:
+    """Ledger rows as the browse table shows them: eight labelled columns, Brazilian dates and numbers."""
+    return rows.select(*[c.alias(n) for c, n in zip(_display_exprs(), DISPLAY_COLUMNS)])
+
+
+def browse_page(
+    ledger: DataFrame, team_name: str, version: int | None = None, limit: int = BROWSE_PAGE_SIZE, offset: int = 0
+) -> DataFrame:
+    """One display page of a team's version (its latest when None), in the browse order, with its position."""
+    page = ledger_page(ledger, team_name, version, limit, offset)
+    return page.select("position", *[c.alias(n) for c, n in zip(_display_exprs(), DISPLAY_COLUMNS)])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import browse, checks, dimensions, layout, publish, reconcile, rows, summary
 from ledgerline.plans import files as file_plans
 from ledgerline.plans import publish as publish_plans
+from ledgerline.plans import seed as seed_plans
 from ledgerline.plans import validate as validate_plans
 from ledgerline.sources.fs import new_work_dir
 from ledgerline.sources.stores import AnalyticsStore, LedgerStore, RawArchive, SnapshotTable, StageStore, TeamExport
@@ -205,6 +206,11 @@ def ledger_page(spark, folder):
     return browse.ledger_page(_ledger(spark, folder), BROWSE_TEAM, None, DEFAULT_LIMIT, BROWSE_OFFSET)
 
 
+def display_view(spark, folder):
+    """The first browse page of the default team's latest version, as the browse table shows it."""
+    return browse.browse_page(_ledger(spark, folder), BROWSE_TEAM, None, BROWSE_PAGE_SIZE, 0)
+
+
 def latest_month_totals(spark, folder):
     return browse.latest_month_totals(_ledger(spark, folder))
 
@@ -284,14 +290,7 @@ def upsert_users(spark, folder):
 def seed_load(spark, folder):
     """Create the teams, users and ledger stores and upsert the team seed (its folder column dropped)."""
     root = new_work_dir(spark, "stores")
-    teams = SnapshotTable(spark, f"{root}/teams", TEAMS.replace(", file_paths string", "") + ", updated_at timestamp")
-    teams.create()
-    SnapshotTable(spark, f"{root}/users", USERS).create()
-    LedgerStore(spark, f"{root}/ledger").create()
-    seed = read_table(spark, folder, "teams").select("id", "name")
-    current = teams.read()
-    merged = current.select("id", "name", "updated_at").join(seed.withColumnRenamed("name", "seed_name"), "id", "full")
-    teams.write(merged.select("id", F.coalesce("seed_name", "name").alias("name"), "updated_at"))
+    teams, _, _ = seed_plans.load_seed(spark, root, read_table(spark, folder, "teams"))
     return teams.read().select("id", "name")
 
 
