@@ -69,6 +69,7 @@ cell_text = st.one_of(
     st.none(),
     st.text(alphabet="0123456789.eE+-  \tx,", max_size=10),
     st.from_regex(r"\A ?[+-]?[0-9]{1,20}(\.[0-9]{0,12})?([eE][+-]?[0-9]{1,3})? ?\Z"),
+    st.text(alphabet="0123456789.eE+-", min_size=1, max_size=8),
 )
 
 
@@ -76,12 +77,15 @@ cell_text = st.one_of(
 @given(st.lists(cell_text, min_size=50, max_size=200))
 def test_cell_coercion_matches_the_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = df.select("t", cell_amount(F.col("t")).alias("a"), cell_code(F.col("t")).alias("c")).collect()
+    got = df.select(
+        "t", cell_amount(F.col("t")).alias("a"), cell_code(F.col("t")).alias("c"), cell_decimal(F.col("t")).alias("d")
+    ).collect()
     for r in got:
         want = amount(r.t)
         assert (r.a is None) == (want is None), r.t
         if want is not None:
             assert r.a == want, r.t
+            assert r.d is not None or abs(want) >= 1e28, r.t
         assert r.c == code(r.t), r.t
 
 
