@@ -198,6 +198,7 @@ def issues(batch: Batch) -> DataFrame:
     Precedence: unreadable or unsupported file; row issues by sheet, row,
     then Cod, Segmentos and month cells left to right; imbalance; missing
     sheets; month-column issues (no months first); constraint violations.
+    ``context`` repeats the issue's location and text as JSON, for display.
     """
 
     def build():
@@ -249,7 +250,10 @@ def issues(batch: Batch) -> DataFrame:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        context = F.to_json(
+            F.struct("sheet_name", "sheet_index", "row_num", "position", "field", "label", "actual", "detail")
+        )
+        return out.withColumn("context", context)
 
     return batch.memo("issues", build)
 

@@ -20,6 +20,8 @@ from ledgerline.sources.fs import exists, fs_path
 from ledgerline.sources.tables import WORKBOOK_FILES
 from ledgerline.sources.workbooks import is_workbook_name
 
+# Columns of Spark's binary-file source.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 VERDICTS = "verdicts"
 ISSUES = "issues"
 
@@ -61,7 +63,12 @@ def _write_partition(df: DataFrame, batch_id: int, path: str) -> None:
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of ``.xlsx`` files arriving under a folder; paths relative to it."""
     root = _qualified(spark, landing)
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.xlsx")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.xlsx")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(root).select(

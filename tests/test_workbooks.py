@@ -108,3 +108,23 @@ def test_stream_judges_each_file_once(spark, work):
     assert got == [("l/a.xlsx", True, None), ("l/b.xlsx", False, "imbalance")]
     judged = spark.read.parquet(f"{out}/verdicts").groupBy("path").count().collect()
     assert {r.path: r["count"] for r in judged} == {"l/a.xlsx": 1, "l/b.xlsx": 1}
+
+
+def test_landing_folder_stream(spark, work):
+    import os
+
+    from ledgerline.streaming.file_validation import landing_stream
+
+    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    os.makedirs(f"{landing}/equipe_01")
+    os.makedirs(f"{landing}/equipe_02")
+    with open(f"{landing}/equipe_01/envio.xlsx", "wb") as f:
+        f.write(golden_workbook())
+    with open(f"{landing}/equipe_02/notas.txt", "wb") as f:
+        f.write(b"texto")
+    start_file_validation(spark, landing_stream(spark, landing), out, ckpt).awaitTermination()
+    with open(f"{landing}/equipe_02/envio.xlsx", "wb") as f:
+        f.write(golden_workbook((1, 2, 3)))
+    start_file_validation(spark, landing_stream(spark, landing), out, ckpt).awaitTermination()
+    got = sorted((r.path, r.accepted, r.first_rule) for r in file_verdicts(spark, out).collect())
+    assert got == [("equipe_01/envio.xlsx", True, None), ("equipe_02/envio.xlsx", False, "imbalance")]
