@@ -26,12 +26,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, used to mark a snapshot as complete."""
-    fs, p = fs_path(spark, path)
-    fs.create(p, True).close()
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 

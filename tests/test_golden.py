@@ -11,7 +11,7 @@ from builders import CORRECTED, BatchBuilder, golden_sheets
 from ledgerline.operators import checks, reconcile
 from ledgerline.operators.browse import filter_sheet, latest_snapshot, ledger_page
 from ledgerline.plans.publish import publish_batch
-from ledgerline.plans.validate import validate_submissions
+from ledgerline.plans.validate import issue_table, validate_submissions
 from ledgerline.sources.stores import LedgerStore
 
 NBSP = "\u00a0"
@@ -35,6 +35,16 @@ def test_as_given_is_rejected_with_three_imbalances(spark):
     assert not report.report.endswith("\n")
 
 
+def test_validation_writes_every_issue(spark, work):
+    batch = BatchBuilder().submission(1, 0, golden_sheets()).submission(2, 0, golden_sheets(CORRECTED)).batch(spark)
+    validate_submissions(batch, f"{work}/validate")
+    issues = issue_table(f"{work}/validate", spark).collect()
+    assert [(i.submission_id, i.rule, i.label) for i in sorted(issues, key=lambda i: i.detail)] == [
+        (1, "imbalance", "Jan/25"), (1, "imbalance", "Jan/25"), (1, "imbalance", "Jan/25")
+    ]
+    assert all('"sheet_name":"RESULTADO"' in i.context for i in issues)
+
+
 def test_corrected_is_accepted_and_publishes_seventeen_rows(spark, work):
     batch = BatchBuilder().submission(1, 0, golden_sheets(CORRECTED)).batch(spark)
     verdicts = validate_submissions(batch, f"{work}/validate").collect()

@@ -7,7 +7,7 @@ import zipfile
 
 import pytest
 
-from ledgerline.plans.files import validate_workbook_files
+from ledgerline.plans.files import file_issues, validate_workbook_files
 from ledgerline.sources.tables import WORKBOOK_FILES
 from ledgerline.sources.workbooks import workbook_scan
 from ledgerline.sources.xlsx import column_index, read_workbook
@@ -78,6 +78,8 @@ def test_scan_and_validate_a_folder(spark, work):
     assert (ok.accepted, ok.first_rule, ok.valid_count, ok.invalid_count) == (True, None, 15, 0)
     assert (verdicts["landing/equipe_02/envio.xlsx"].first_rule, verdicts["landing/equipe_02/envio.xlsx"].issue_count) == ("imbalance", 3)
     assert verdicts["landing/equipe_03/~$envio.xlsx"].first_rule == "unreadable_file"
+    keyed = {(r.path, r.rule) for r in file_issues(spark, f"{work}/files").collect()}
+    assert ("landing/equipe_02/envio.xlsx", "imbalance") in keyed and ("landing/equipe_03/~$envio.xlsx", "unreadable_file") in keyed
 
 
 def test_uncached_formula_is_not_a_number(spark, work):
