@@ -48,32 +48,36 @@ def is_workbook_name(path: "F.Column") -> "F.Column":
     return F.coalesce(file_name(path).endswith(".xlsx"), F.lit(False))
 
 
+# Rows per output batch, so a large workbook never becomes one huge Arrow batch.
+OUTPUT_BATCH_ROWS = 20_000
+
+
 def _decode_batches(batches):
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            cols = {name: [] for name in _DECODED_ARROW.names}
             try:
                 rows = list(read_workbook(contents[i].as_py()))
             except Exception as e:  # any undecodable file becomes one error row
-                rows = None
-                error = f"{type(e).__name__}: {e}"
-            if rows is None:
-                for name in cols:
-                    cols[name].append(None)
-                cols["path"][-1] = path
-                cols["read_error"][-1] = error
-            else:
-                for r in rows:
-                    cols["path"].append(path)
-                    cols["sheet_index"].append(r.sheet_index)
-                    cols["sheet_name"].append(r.sheet_name)
-                    cols["row_num"].append(r.row_num)
-                    cols["cells"].append(r.cells)
-                    cols["uncached"].append(r.uncached)
-                    cols["read_error"].append(None)
-            yield pa.RecordBatch.from_pydict(cols, schema=_DECODED_ARROW)
+                error_row = {name: [None] for name in _DECODED_ARROW.names}
+                error_row["path"], error_row["read_error"] = [path], [f"{type(e).__name__}: {e}"]
+                yield pa.RecordBatch.from_pydict(error_row, schema=_DECODED_ARROW)
+                continue
+            for start in range(0, len(rows), OUTPUT_BATCH_ROWS):
+                chunk = rows[start : start + OUTPUT_BATCH_ROWS]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "path": [path] * len(chunk),
+                        "sheet_index": [r.sheet_index for r in chunk],
+                        "sheet_name": [r.sheet_name for r in chunk],
+                        "row_num": [r.row_num for r in chunk],
+                        "cells": [r.cells for r in chunk],
+                        "uncached": [r.uncached for r in chunk],
+                        "read_error": [None] * len(chunk),
+                    },
+                    schema=_DECODED_ARROW,
+                )
 
 
 def decode_files(files: DataFrame) -> DataFrame:
