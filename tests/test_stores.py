@@ -91,3 +91,14 @@ def test_sync_copies_only_new_versions(spark, work):
         ("Equipe 0", 1, 17), ("Equipe 1", 1, 17)
     ]
     assert got.agg(F.sum("value")).first()[0] == store.read().agg(F.sum("value")).first()[0]
+
+
+def test_nothing_accepted_publishes_nothing(spark, work):
+    batch = BatchBuilder().submission(1, 0, golden_sheets()).batch(spark)
+    assert publish_batch(batch, LedgerStore(spark, f"{work}/l1"), f"{work}/r1").collect() == []
+    store = LedgerStore(spark, f"{work}/l2")
+    out = process_and_publish(
+        BatchBuilder().submission(1, 0, golden_sheets()).batch(spark), store, StageStore(spark, f"{work}/s2"), f"{work}/r2"
+    ).collect()
+    assert [tuple(r) for r in out] == [(1, False, "imbalance", None, 0)]
+    assert store.read().count() == 0
