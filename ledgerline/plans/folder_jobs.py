@@ -310,25 +310,7 @@ def stage_write(spark, folder):
 def stage_scan(spark, folder):
     """The staged rows of the newest staged submission, one value per month label in a map."""
     _, stage = _stage(spark, folder)
-    newest = stage.read().agg(F.max("submission_id")).first()[0]
-    rows_ = stage.read(newest)
-    labels = (
-        rows_.select("submission_id", F.explode(F.transform("months", lambda m: m["label"])).alias("label"))
-        .groupBy("submission_id")
-        .agg(F.array_sort(F.collect_set("label")).alias("labels"))
-    )
-    wide = rows_.join(labels, "submission_id", "inner")
-    values = F.map_from_arrays(
-        F.col("labels"),
-        F.transform(
-            "labels",
-            lambda lbl: F.coalesce(F.filter("months", lambda m: m["label"] == lbl)[0]["value"], F.lit(0.0)),
-        ),
-    )
-    return wide.select(
-        "submission_id", "sheet_name", "sheet_index", "row_num", "cod", "itens_periodo", "segmentos", "file_paths",
-        values.alias("month_values"),
-    )
+    return validate_plans.staged_wide(stage)
 
 
 def stage_page(spark, folder):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.spec import DEFAULT_SPEC, SubmissionSpec
 
-# Month header pattern for column names seen on the driver: three letters,
+# Month header pattern for column names, matched when the plan is built: three letters,
 # a slash and a two- or four-digit year, white space allowed around the slash.
 _MONTH_NAME = re.compile(r"[A-Za-z]{3}\s*/\s*(?:[0-9]{2}|[0-9]{4})")
 

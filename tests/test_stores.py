@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import CORRECTED, BatchBuilder, golden_sheets
 from ledgerline.plans.publish import process_and_publish, publish_batch
-from ledgerline.plans.validate import stage_write
+from ledgerline.plans.validate import stage_write, staged_wide
 from ledgerline.sources.stores import LedgerStore, RawArchive, SnapshotTable, StageStore, TeamExport
 from ledgerline.streaming.sync import read_replica, sync_once
 
@@ -102,3 +102,19 @@ def test_nothing_accepted_publishes_nothing(spark, work):
     ).collect()
     assert [tuple(r) for r in out] == [(1, False, "imbalance", None, 0)]
     assert store.read().count() == 0
+
+
+def test_staged_wide_view_of_one_submission(spark, work):
+    stage = StageStore(spark, f"{work}/staged")
+    sheets = golden_sheets(CORRECTED, contabil_months=("Jan/25", "Fev/25", "Mar/25"))
+    name, headers, rs = sheets[1]
+    sheets[1] = (name, headers, [r + ["0"] for r in rs])
+    bb = BatchBuilder().submission(3, 0, golden_sheets(CORRECTED)).submission(9, 0, sheets)
+    stage_write(bb.batch(spark), stage)
+    wide = staged_wide(stage)
+    rows = wide.collect()
+    assert {r.submission_id for r in rows} == {9} and len(rows) == 15
+    res = [r for r in rows if r.sheet_name == "RESULTADO" and r.cod == 1001][0]
+    assert res.month_values == {"Jan/25": 150000.0, "Fev/25": -250.5, "Mar/25": 0.0}
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(submission_id" in plan and "= 9)" in plan
