@@ -216,3 +216,25 @@ def test_brazilian_formats(spark):
     ts = spark.createDataFrame([(2, dt.datetime(2025, 2, 1, 13, 4, 5)), (3, None)], "v smallint, t timestamp")
     labels = [r.l for r in ts.select(version_label(F.col("v"), F.col("t")).alias("l")).collect()]
     assert labels == ["Version 2 - 01/02/2025, 13:04:05", "Version 3"]
+
+
+def test_version_changes_and_month_totals(spark):
+    from decimal import Decimal
+
+    from ledgerline.operators.browse import latest_month_totals, version_changes
+    from ledgerline.sources.tables import LEDGER
+
+    jan, at = dt.date(2025, 1, 1), dt.datetime(2025, 2, 1)
+
+    def row(team, version, cod, value):
+        return (cod, "x", "Select", "", "RESULTADO", team, jan, Decimal(value), version, at)
+
+    ledger = spark.createDataFrame(
+        [row("A", 1, 1, 1), row("A", 1, 2, 2), row("A", 1, 5, 5), row("A", 3, 1, 1), row("A", 3, 2, 3),
+         row("A", 3, 4, 4), row("A", 3, 4, 1), row("B", 1, 1, 9)],
+        LEDGER,
+    )
+    got = sorted((r.team_name, r.cod, r.previous_version, r.latest_version, r.change) for r in version_changes(ledger).collect())
+    assert got == [("A", 2, 1, 3, "changed"), ("A", 4, 1, 3, "added"), ("A", 5, 1, 3, "removed")]
+    totals = {(r.team_name, r.version): (r.total, r.row_count) for r in latest_month_totals(ledger).collect()}
+    assert totals == {("A", 3): (Decimal("9.0000000000"), 4), ("B", 1): (Decimal("9.0000000000"), 1)}
