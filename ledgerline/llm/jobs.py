@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, grid_join, minhash, packing, suffixes, topk
+from ledgerline.llm import bpe, grid_join, licenses, minhash, packing, suffixes, templates, threads, topk, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +66,37 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return suffixes.without_repeats(documents(spark, folder)).select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across unrelated documents."""
+    return templates.drop_templates(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def held_out(id_column: str = "doc_id"):
+    """A fixed quarter of the documents that no classifier learns from, to measure it on."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == 2
+
+
+def trained_toxicity(docs: DataFrame, folder: str) -> tuple[toxicity.Restorer, toxicity.Classifier]:
+    labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet").where(~held_out())
+    return toxicity.train(docs, labels)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, by a classifier that has not seen the held-out ones."""
+    docs = documents(spark, folder)
+    return toxicity.score(docs, *trained_toxicity(docs, folder)).select(
+        F.col("id").alias("doc_id"), F.coalesce(held_out("id"), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, with the sentences that show them."""
+    return licenses.license_scan(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def threaded_conversations(messages: DataFrame) -> DataFrame:
+    """Messages without quotations, each linked to the one it answers."""
+    return threads.reply_order(messages).withColumnRenamed("conversation", "conv_id")

@@ -196,8 +196,9 @@ def without_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id
     """Remove every byte of a string of ``length`` bytes that starts more than once in the corpus.
 
     Returns a row per row of ``docs``: ``id``, ``n_bytes``, ``kept`` (the
-    remaining bytes, as binary: a cut may fall inside a character), ``n_removed``
-    and ``n_spans`` (maximal removed runs). Other columns are not looked at.
+    remaining bytes), ``text`` (the same as text, without the rests of
+    characters that a cut divided), ``n_removed`` and ``n_spans`` (maximal
+    removed runs). Other columns are not looked at.
 
     A null text counts as empty. Texts shorter than ``length`` stay whole.
     Repeated rows are copies of each other, like any other equal texts.
@@ -225,13 +226,13 @@ def without_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id
                     kept.append(raw[at:begin])
                     at = max(at, end)
                 kept = b"".join([*kept, raw[at:]])
-                rows.append((name, len(raw), kept, len(raw) - len(kept), runs))
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+                rows.append((name, len(raw), kept, kept.decode("utf-8", "ignore"), len(raw) - len(kept), runs))
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
-                ["id", "n_bytes", "kept", "n_removed", "n_spans"],
+                ["id", "n_bytes", "kept", "text", "n_removed", "n_spans"],
             )
 
     return texts.join(spans, KEY, "left").mapInArrow(
-        remove, "id bigint, n_bytes bigint, kept binary, n_removed bigint, n_spans bigint"
+        remove, "id bigint, n_bytes bigint, kept binary, text string, n_removed bigint, n_spans bigint"
     )
