@@ -147,13 +147,20 @@ class Classifier:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
     @classmethod
-    def fit(cls, texts: list[set[str]], labels: np.ndarray) -> "Classifier":
-        """Pick the beginnings that are frequent in toxic texts and rare in others, then weigh them together."""
-        terms = [{t for w in words for t in beginnings(w)} for words in texts]
-        toxic = Counter(t for own, y in zip(terms, labels) if y for t in own)
+    def fit(cls, vocabulary: list[str], texts: list[np.ndarray], labels: np.ndarray) -> "Classifier":
+        """Pick the beginnings that are frequent in toxic texts and rare in others, then weigh them together.
+
+        ``texts`` hold the places of their distinct words in ``vocabulary``.
+        """
+        toxic: Counter = Counter()
+        for own, y in zip(texts, labels):
+            if y:
+                toxic.update({t for w in own.tolist() for t in beginnings(vocabulary[w])})
         least = max(3, 0.01 * labels.sum())
         toxic = {t: n for t, n in toxic.items() if n >= least}
-        clean = Counter(t for own, y in zip(terms, labels) if not y for t in own & toxic.keys())
+        of_word = {i: own for i, w in enumerate(vocabulary) if (own := [t for t in beginnings(w) if t in toxic])}
+        terms = [{t for w in own.tolist() if w in of_word for t in of_word[w]} for own in texts]
+        clean = Counter(t for own, y in zip(terms, labels) if not y for t in own)
         telling = sorted(t for t, n in toxic.items() if n >= clean[t])
         if not telling:
             rate = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -188,12 +195,20 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_c
     )
     # At most ``rows`` ids and labels are broadcast.
     found = docs.select(F.col(id_column).alias("id"), "text").join(F.broadcast(chosen), "id").select("text", "label")
-    reader = Reader(restorer)
+
+    def read(batches):
+        reader = Reader(restorer)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                own = [sorted(reader.words(t)) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.list_(pa.string())), part.column("label")], ["words", "label"])
+
+    vocabulary: dict[str, int] = {}
     texts, marks = [], []
-    for row in found.toLocalIterator():
-        texts.append(reader.words(row["text"]))
+    for row in found.mapInArrow(read, "words array<string>, label int").toLocalIterator():
+        texts.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in row["words"]], np.int32))
         marks.append(row["label"])
-    return restorer, Classifier.fit(texts, np.array(marks, np.float64))
+    return restorer, Classifier.fit(list(vocabulary), texts, np.array(marks, np.float64))
 
 
 def score(docs: DataFrame, restorer: Restorer, classifier: Classifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
