@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import text_bytes, text_slices
+from ledgerline.llm.shared import saved, text_bytes, text_slices
 
 #: Letters that digits and signs stand for in disguised words.
 STANDS_FOR = {
@@ -147,20 +147,9 @@ class Classifier:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
     @classmethod
-    def fit(cls, vocabulary: list[str], texts: list[np.ndarray], labels: np.ndarray) -> "Classifier":
-        """Pick the beginnings that are frequent in toxic texts and rare in others, then weigh them together.
-
-        ``texts`` hold the places of their distinct words in ``vocabulary``.
-        """
-        toxic: Counter = Counter()
-        for own, y in zip(texts, labels):
-            if y:
-                toxic.update({t for w in own.tolist() for t in beginnings(vocabulary[w])})
-        least = max(3, 0.01 * labels.sum())
-        toxic = {t: n for t, n in toxic.items() if n >= least}
-        of_word = {i: own for i, w in enumerate(vocabulary) if (own := [t for t in beginnings(w) if t in toxic])}
-        terms = [{t for w in own.tolist() if w in of_word for t in of_word[w]} for own in texts]
-        clean = Counter(t for own, y in zip(terms, labels) if not y for t in own)
+    def fit(cls, terms: list[list[str]], labels: np.ndarray) -> "Classifier":
+        """Keep the terms found in at least as many toxic texts as others, and weigh them together."""
+        toxic, clean = (Counter(t for own, y in zip(terms, labels) if y == mark for t in own) for mark in (1, 0))
         telling = sorted(t for t, n in toxic.items() if n >= clean[t])
         if not telling:
             rate = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -169,7 +158,7 @@ class Classifier:
         x = np.zeros((len(terms), len(at) + 1), np.float32)
         x[:, -1] = 1
         for row, own in zip(x, terms):
-            row[[at[t] for t in own & at.keys()]] = 1
+            row[[at[t] for t in own if t in at]] = 1
         w, moved, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
         ridge = np.full(x.shape[1], RIDGE)
         ridge[-1] = 0
@@ -196,19 +185,26 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_c
     # At most ``rows`` ids and labels are broadcast.
     found = docs.select(F.col(id_column).alias("id"), "text").join(F.broadcast(chosen), "id").select("text", "label")
 
-    def read(batches):
-        reader = Reader(restorer)
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                own = [sorted(reader.words(t)) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(own, pa.list_(pa.string())), part.column("label")], ["words", "label"])
-
-    vocabulary: dict[str, int] = {}
-    texts, marks = [], []
-    for row in found.mapInArrow(read, "words array<string>, label int").toLocalIterator():
-        texts.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in row["words"]], np.int32))
-        marks.append(row["label"])
-    return restorer, Classifier.fit(list(vocabulary), texts, np.array(marks, np.float64))
+    def terms_in(rows: DataFrame, wanted: frozenset[str] | None) -> DataFrame:
+        """The distinct beginnings in each text, or those among ``wanted``."""
+
+        def read(batches):
+            reader = Reader(restorer)
+            for batch in batches:
+                for part in text_slices(batch, "text"):
+                    for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
+                        own = {t for w in reader.words(text) for t in beginnings(w)}
+                        own = sorted(own if wanted is None else own & wanted)
+                        yield pa.RecordBatch.from_arrays([pa.array([own], pa.list_(pa.string())), pa.array([label], pa.int32())], ["terms", "label"])
+
+        return rows.mapInArrow(read, "terms array<string>, label int")
+
+    found = saved(found, "labelled-texts")
+    n = found.where("label = 1").count()
+    frequent = terms_in(found.where("label = 1"), None).select(F.explode("terms").alias("term")).groupBy("term").count()
+    frequent = frozenset(r["term"] for r in frequent.where(F.col("count") >= max(3, 0.01 * n)).collect())
+    rows = terms_in(found, frequent).collect()
+    return restorer, Classifier.fit([r["terms"] for r in rows], np.array([r["label"] for r in rows], np.float64))
 
 
 def score(docs: DataFrame, restorer: Restorer, classifier: Classifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
