@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -148,9 +147,8 @@ class Classifier:
 
     @classmethod
     def fit(cls, terms: list[list[str]], labels: np.ndarray) -> "Classifier":
-        """Keep the terms found in at least as many toxic texts as others, and weigh them together."""
-        toxic, clean = (Counter(t for own, y in zip(terms, labels) if y == mark for t in own) for mark in (1, 0))
-        telling = sorted(t for t, n in toxic.items() if n >= clean[t])
+        """Weigh the terms of the labelled texts together."""
+        telling = sorted({t for own in terms for t in own})
         if not telling:
             rate = (labels.sum() + 0.5) / (len(labels) + 1)
             return cls({}, math.log(rate / (1 - rate)))
@@ -158,7 +156,7 @@ class Classifier:
         x = np.zeros((len(terms), len(at) + 1), np.float32)
         x[:, -1] = 1
         for row, own in zip(x, terms):
-            row[[at[t] for t in own if t in at]] = 1
+            row[[at[t] for t in own]] = 1
         w, moved, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
         ridge = np.full(x.shape[1], RIDGE)
         ridge[-1] = 0
@@ -200,10 +198,15 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_c
         return rows.mapInArrow(read, "terms array<string>, label int")
 
     found = saved(found, "labelled-texts")
-    n = found.where("label = 1").count()
-    frequent = terms_in(found.where("label = 1"), None).select(F.explode("terms").alias("term")).groupBy("term").count()
-    frequent = frozenset(r["term"] for r in frequent.where(F.col("count") >= max(3, 0.01 * n)).collect())
-    rows = terms_in(found, frequent).collect()
+    toxic = found.where("label = 1")
+    least = max(3, 0.01 * toxic.count())
+    per_term = lambda rows: rows.select(F.explode("terms").alias("term"), "label").groupBy("term")
+    frequent = per_term(terms_in(toxic, None)).count().where(F.col("count") >= least)
+    frequent = frozenset(r["term"] for r in frequent.collect())
+    # Terms found in at least as many toxic texts as others.
+    telling = per_term(terms_in(found, frequent)).agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count("*").alias("n"))
+    telling = frozenset(r["term"] for r in telling.where("2 * toxic >= n").collect())
+    rows = terms_in(found, telling).collect()
     return restorer, Classifier.fit([r["terms"] for r in rows], np.array([r["label"] for r in rows], np.float64))
 
 
