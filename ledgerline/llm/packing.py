@@ -24,11 +24,12 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.shared import numbers, saved, text_slices
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+STOPS = b".,;:!?"
 
 
 class WordEncoder:
-    """Ids by a tokenizer that drops white space, so that words can be looked up one by one."""
+    """Ids by a tokenizer that lower-cases and drops white space, so that words can be looked up one by one."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -36,13 +37,35 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Look up new words, each part that several of them share only once.
+
+        Stops after a letter or digit are a word of their own to the
+        tokenizer, and case makes no difference to it.
+        """
+        parts = {}
+        for word in words:
+            stem = word.rstrip(STOPS)
+            if stem == word or not stem[-1:].isalnum():
+                stem = word
+            parts[word] = (stem.lower() if stem.isalnum() else stem, word[len(stem):])
+        new = {p for own in parts.values() for p in own if p}.difference(self.known)
+        plain = {p for p in new if p.isalpha()}
+        for part in plain:
+            ids = [t.id for t in self.tokenizer.model.tokenize(part.decode())]
+            self.known[part] = np.array(ids, "<u4").tobytes()
+        others = list(new - plain)
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)
+        for part, ids in zip(others, found):
+            self.known[part] = np.array(ids.ids, "<u4").tobytes()
+        for word, (stem, stops) in parts.items():
+            self.known[word] = self.known[stem] + (self.known[stops] if stops else b"")
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         rows = [t.split() for t in texts]
-        new = list({w for row in rows for w in row}.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn({w for row in rows for w in row}.difference(self.known))
         known = self.known
         return [np.frombuffer(b"".join([known[w] for w in row]), "<u4") for row in rows]
 
