@@ -30,13 +30,15 @@ KEY = ["row_key", "id_key"]
 
 def _lines(texts: DataFrame) -> DataFrame:
     """A row per line that is not blank: ``row_key, id_key, place, masked, words, leaf, around``."""
-    sized = F.transform("lines", lambda line: F.named_struct(F.lit("n"), F.length(line), F.lit("line"), line))
+    sized = F.transform("lines", lambda line: F.named_struct(F.lit("n"), F.octet_length(line), F.lit("line"), line))
     longest = F.array_max(sized)["line"]
     rows = texts.withColumn("lines", F.split("text", "\n"))
     rows = rows.select(*KEY, F.xxhash64(F.substring_index(longest, " ", 8)).alias("around"), F.posexplode("lines").alias("place", "line"))
-    masked = F.regexp_replace(F.trim("line"), VARIABLE, FIELD)
-    rows = rows.where("trim(line) <> ''").withColumn("masked", masked)
-    words = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
+    rows = rows.withColumn("line", F.trim("line")).where("line <> ''")
+    # Most lines hold no digit, and a search for one costs far less than a replacement.
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", VARIABLE, FIELD))
+    rows = rows.withColumn("masked", F.coalesce(masked, "line"))
+    words = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
     leaf = F.xxhash64("words", F.substring_index("masked", " ", LEADING))
     return rows.withColumn("words", words).withColumn("leaf", leaf).drop("line")
 
