@@ -9,6 +9,9 @@ names follow each other.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +53,8 @@ RULES = [
     ("CC0-1.0", ["cc0-waived"]),
     ("all rights reserved", ["all-rights"]),
 ]
+#: Each known sentence holds one of these, so that most texts need no closer look.
+MARKS = ["licen", "permi", "rights"]
 #: Sentences end at a line's end, or at a stop, semicolon or colon before white space.
 BORDER = r"\n+|(?<=[.;:!?])\s+"
 
@@ -73,8 +78,9 @@ def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     names = F.map_from_arrays(wordings, F.array(*[F.lit(n) for n in SENTENCES]))
     # No known sentence is longer, with room for the signs that normalising removes.
     longest = 2 * max(map(len, SENTENCES.values()))
-    cut = F.transform(F.split("text", BORDER), lambda s, i: F.struct(i.alias("place"), s.alias("own")))
-    short = F.filter(cut, lambda s: F.length(s["own"]).between(8, longest))
+    marked = lambda s: reduce(or_, [F.contains(F.lower(s), F.lit(m)) for m in MARKS])
+    cut = F.transform(F.when(marked(F.col("text")), F.split("text", BORDER)), lambda s, i: F.struct(i.alias("place"), s.alias("own")))
+    short = F.filter(cut, lambda s: F.length(s["own"]).between(8, longest) & marked(s["own"]))
     read = F.transform(short, lambda s: F.struct(s["place"].alias("place"), F.try_element_at(names, normalised(s["own"])).alias("name")))
     known = F.coalesce(F.filter(read, lambda s: s["name"].isNotNull()), F.array().cast("array<struct<place:int,name:string>>"))
     rows = texts.select("id", known.alias("sentences"))

@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from ledgerline.llm.bpe import byte_letters
 from ledgerline.llm.shared import numbers, saved, text_slices
 
 KNOWN_WORDS = 1_000_000
-STOPS = b".,;:!?"
+STOPS = ".,;:!?"
+#: The last letter of Latin-1. Up to here a word has one form, and lower case keeps its letters apart.
+LATIN = "\u00ff"
+LETTERS = {b: letter for letter, b in byte_letters().items()}
 
 
 class WordEncoder:
@@ -35,6 +39,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
@@ -45,19 +50,25 @@ class WordEncoder:
         """
         parts = {}
         for word in words:
-            stem = word.rstrip(STOPS)
-            if stem == word or not stem[-1:].isalnum():
-                stem = word
-            parts[word] = (stem.lower() if stem.isalnum() else stem, word[len(stem):])
-        new = {p for own in parts.values() for p in own if p}.difference(self.known)
-        plain = {p for p in new if p.isalpha()}
-        for part in plain:
-            ids = [t.id for t in self.tokenizer.model.tokenize(part.decode())]
-            self.known[part] = np.array(ids, "<u4").tobytes()
-        others = list(new - plain)
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)
-        for part, ids in zip(others, found):
-            self.known[part] = np.array(ids.ids, "<u4").tobytes()
+            text = word.decode()
+            stem = text.rstrip(STOPS)
+            if not (stem and stem[-1] <= LATIN and stem[-1].isalpha()):
+                stem = text
+            stops = text[len(stem):]
+            if stem.isalpha() and max(stem) <= LATIN:
+                stem = stem.lower()
+            parts[word] = stem.encode(), stops.encode()
+        others = []
+        for part in {p for own in parts.values() for p in own if p}.difference(self.known):
+            text = part.decode()
+            if text.isalpha() and max(text) <= LATIN:
+                # Nothing to normalise or split: the merges are all there is to do.
+                ids = [t.id for t in self.merges.tokenize("".join([LETTERS[b] for b in part]))]
+                self.known[part] = np.array(ids, "<u4").tobytes()
+            else:
+                others.append(text)
+        for text, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[text.encode()] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, stops) in parts.items():
             self.known[word] = self.known[stem] + (self.known[stops] if stops else b"")
 
