@@ -26,7 +26,8 @@ from ledgerline.llm.shared import text_slices
 #: How the vocabulary's training split texts into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = np.iinfo(np.int32).max
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
+SHORT_WORD = 100
 
 
 def byte_letters() -> dict[str, int]:
@@ -156,6 +157,8 @@ class Encoder:
         """Apply the merges in order of rank, leftmost first."""
         self.exact_words += 1
         token = [self.bytes_of[b] for b in word]
+        if len(token) <= SHORT_WORD:
+            return self._merge_short(token)
         n = len(token)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = []
@@ -178,6 +181,20 @@ class Encoder:
             offer(i)
         return [t for t in token if t >= 0]
 
+    def _merge_short(self, token: list[int]) -> list[int]:
+        """The same merges without a heap: the lowest rank in a short list is found faster by a search."""
+        merges, none = self.merges, (NEVER, -1)
+        offers = [merges.get(a << 32 | b, none) for a, b in zip(token, token[1:])]
+        while offers and (best := min(offers))[0] < NEVER:
+            i = offers.index(best)
+            token[i : i + 2] = [best[1]]
+            del offers[i]
+            if i:
+                offers[i - 1] = merges.get(token[i - 1] << 32 | token[i], none)
+            if i < len(offers):
+                offers[i] = merges.get(token[i] << 32 | token[i + 1], none)
+        return token
+
     def learn(self, words: list[str]) -> None:
         """Encode new words together."""
         raw = [w.encode() for w in words]
