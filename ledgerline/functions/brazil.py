@@ -38,8 +38,8 @@ def br_date(d: Column) -> Column:
 
 
 def br_datetime(ts: Column) -> Column:
-    """``dd/MM/yyyy, HH:mm:ss`` on a 24-hour clock, as stored (no zone shift)."""
-    return F.date_format(ts, "dd/MM/yyyy, HH:mm:ss")
+    """``dd/MM/yyyy, HH:mm:ss`` on a 24-hour clock, in UTC as stored, whatever the session's zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "dd/MM/yyyy, HH:mm:ss")
 
 
 def version_label(version: Column, last_updated: Column) -> Column:

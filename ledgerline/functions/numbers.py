@@ -48,16 +48,15 @@ def amount_from(raw: Column, text: Column) -> Column:
 def code_from(raw: Column, exact: Column, text: Column) -> Column:
     """Account code from its text, ``decimal_text`` and ``exact_code``.
 
-    The value is integral when it is whole at 18 decimal places and, where it
-    fits, at 30; a text with a non-zero digit whose value rounds to zero
+    The value is integral when its last digit other than zero stands at or
+    before the units, which the digits and the exponent tell; a text with a non-zero digit whose value rounds to zero
     (``1E-20``) is not integral, and an all-zero text (``0E40``) is 0. The
     digit test runs only for values that read as zero or do not fit.
     """
-    fine = F.when(text != "", text).try_cast("decimal(38,30)")
     zero_text = ~_nonzero_mantissa(text)
     whole = (
         (exact == F.floor(exact))
-        & F.coalesce(fine == F.floor(fine), F.lit(True))
+        & (~text.rlike("[.eE]") | _no_fraction(text))
         & (exact >= F.lit(_LONG_MIN))
         & (exact <= F.lit(_LONG_MAX))
     )
@@ -72,6 +71,14 @@ def code_from(raw: Column, exact: Column, text: Column) -> Column:
     )
 
 
+def _no_fraction(text: Column) -> Column:
+    """True when the exponent moves every digit other than zero before the decimal point."""
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    fraction = F.length(F.regexp_extract(text, r"\.([0-9]*[1-9])0*(?:[eE]|$)", 1))
+    zeros = F.length(F.regexp_extract(text, r"(0*)(?:\.0*)?(?:[eE].*)?$", 1))
+    return F.when(fraction > 0, fraction <= exponent).otherwise(zeros >= -exponent)
+
+
 def _nonzero_mantissa(text: Column) -> Column:
     """True when the digits before any exponent are not all zero."""
     return F.regexp_extract(text, r"^[+-]?[0-9]*\.?[0-9]*", 0).rlike("[1-9]")

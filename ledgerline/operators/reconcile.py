@@ -9,7 +9,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.brazil import brl
@@ -21,6 +21,21 @@ from ledgerline.sources.tables import Batch
 GROUP = ["submission_id", "cod", "segmentos", "month"]
 
 
+LARGEST = "9999999999999999999999999999.9999999999"
+
+
+def _total(amount: Column) -> Column:
+    """The sum of the amounts, also where it overflows on the way.
+
+    Whole parts and fractions are added apart then. A total that the ledger's
+    decimal cannot hold stands at its end, so that no difference goes missing.
+    """
+    whole, rest = F.sum(F.floor(amount)), F.sum(F.pmod(amount, F.lit(1).cast("decimal(1,0)")))
+    apart = F.try_add(whole.try_cast(LEDGER_DECIMAL), rest.cast(LEDGER_DECIMAL)).try_cast(LEDGER_DECIMAL)
+    end = F.when(whole < 0, F.lit(f"-{LARGEST}")).otherwise(F.lit(LARGEST)).cast(LEDGER_DECIMAL)
+    return F.coalesce(F.try_sum(amount), apart, F.when(whole.isNotNull(), end))
+
+
 def pivot_sheets(batch: Batch) -> DataFrame:
     """Per eligible submission, account, segment and month label: the three sheet sums."""
 
@@ -32,11 +47,11 @@ def pivot_sheets(batch: Batch) -> DataFrame:
         sheet = F.col("sheet_name")
         zero = F.lit(0).cast(LEDGER_DECIMAL)
         sums = cells.groupBy(*GROUP).agg(
-            F.try_sum(F.when(sheet == result, F.col("amount")).otherwise(zero)).alias("resultado"),
-            F.try_sum(F.when(sheet == accounting, F.col("amount")).otherwise(zero)).alias("contabil"),
-            F.try_sum(F.when(sheet == notional, F.col("amount")).otherwise(zero)).alias("ficticio"),
+            _total(F.when(sheet == result, F.col("amount")).otherwise(zero)).alias("resultado"),
+            _total(F.when(sheet == accounting, F.col("amount")).otherwise(zero)).alias("contabil"),
+            _total(F.when(sheet == notional, F.col("amount")).otherwise(zero)).alias("ficticio"),
             # One signed sum keeps scale 10; subtracting three sums would lose two digits.
-            F.try_sum(F.when(sheet == result, F.col("amount")).otherwise(-F.col("amount"))).alias("diff"),
+            _total(F.when(sheet == result, F.col("amount")).otherwise(-F.col("amount"))).alias("diff"),
         )
         return sums.join(balance_eligible(batch), "submission_id", "left_semi").select(
             *GROUP,

@@ -36,9 +36,6 @@ PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 OFFICE_DOCUMENT = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument"
 SHARED_STRINGS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/sharedStrings"
 
-# Upper bound on the uncompressed size of one workbook, against zip bombs.
-MAX_UNCOMPRESSED = 2 << 30
-
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _REF = re.compile(r"^([A-Za-z]+)([0-9]*)$")
 
@@ -182,8 +179,6 @@ def read_workbook(content: bytes) -> Iterator[SheetRow]:
     are not a readable workbook.
     """
     zf = zipfile.ZipFile(io.BytesIO(content))
-    if sum(i.file_size for i in zf.infolist()) > MAX_UNCOMPRESSED:
-        raise WorkbookError("workbook too large when uncompressed")
     wb_part = _workbook_part(zf)
     wb_dir = posixpath.dirname(wb_part)
     rels_name = posixpath.join(wb_dir, "_rels", posixpath.basename(wb_part) + ".rels")

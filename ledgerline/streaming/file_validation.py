@@ -37,11 +37,14 @@ def _judge(spark: SparkSession, out_root: str):
             batch_df.select("path", "modification_time", "length", "content")
             .where(is_workbook_name(F.col("path")))
             .withColumn("content_sha256", F.sha2(F.col("content"), 256))
-            .dropDuplicates(["path", "content_sha256"])
         )
+        # A path that arrives with several contents at once counts as its latest version.
+        latest = F.max_by(F.struct(*files.columns), F.struct("modification_time", "content_sha256")).alias("file")
+        files = files.groupBy("path").agg(latest).select("file.*")
         verdict_path = f"{out_root}/{VERDICTS}"
         if exists(spark, verdict_path):
-            seen = spark.read.parquet(verdict_path).where(F.col("batch_id") < batch_id).select("path", "content_sha256")
+            # The folder holds no data file while no workbook has arrived, so the columns are named here.
+            seen = spark.read.schema("path string, content_sha256 string, batch_id int").parquet(verdict_path).where(F.col("batch_id") < batch_id).select("path", "content_sha256")
             files = files.join(seen, ["path", "content_sha256"], "left_anti")
         run_root = f"{out_root}/_runs/batch={batch_id}"
         files.write.mode("overwrite").parquet(f"{run_root}/files")
