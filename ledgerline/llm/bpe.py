@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -258,11 +259,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids", out
     No ids, or null, give an empty text; bytes that are not UTF-8 give U+FFFD.
     """
     rows = rows.drop(out)
-    tokens = vocabulary.tokens
+    tokens = [*vocabulary.tokens, b""]  # the last one stands for a null id
 
     def run(batches):
         for batch in batches:
-            texts = [b"".join([tokens[i] for i in ids or ()]).decode("utf-8", "replace") for ids in batch.column(ids_column).to_pylist()]
+            lists = batch.column(ids_column)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)).tolist()
+            flat = pc.fill_null(lists.flatten(), -1).to_numpy()
+            rows = (flat[a:b].tolist() for a, b in zip([0, *ends], ends))
+            texts = [b"".join([tokens[i] for i in ids]).decode("utf-8", "replace") for ids in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, out])
 
     return rows.mapInArrow(run, StructType([*rows.schema, StructField(out, StringType())]))
