@@ -1,53 +1,4 @@
--- cell_numbers: DuckDB statement of the same result, over the batch tables as views.
-WITH
-readable AS (
-  SELECT s.* FROM submissions s
-  WHERE ends_with(s.file_name, '.xlsx')
-    AND NOT EXISTS (SELECT 1 FROM workbook_sheets w WHERE w.submission_id = s.submission_id AND w.read_error IS NOT NULL)
-),
-req AS (
-  SELECT w.submission_id, w.sheet_index, w.sheet_name,
-         list_transform(w.headers, lambda h: coalesce(regexp_replace(h, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), '')) AS hdrs
-  FROM workbook_sheets w
-  WHERE w.sheet_name IN ('RESULTADO','CONTABIL','FICTICIO','SALDO_MEDIO','SALDO_PONTA') AND w.submission_id IN (SELECT submission_id FROM readable)
-),
-hdr AS (
-  SELECT submission_id, sheet_index, sheet_name, CAST(i - 1 AS INTEGER) AS position, hdrs[i] AS header
-  FROM req, generate_series(1, coalesce(len(hdrs), 0)) AS g(i)
-),
-months AS (
-  SELECT submission_id, sheet_index, sheet_name, position, label, CASE WHEN (CASE lower(substr(label, 1, 3)) WHEN 'jan' THEN 1 WHEN 'fev' THEN 2 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'abr' THEN 4 WHEN 'apr' THEN 4 WHEN 'mai' THEN 5 WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'ago' THEN 8 WHEN 'aug' THEN 8 WHEN 'set' THEN 9 WHEN 'sep' THEN 9 WHEN 'out' THEN 10 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dez' THEN 12 WHEN 'dec' THEN 12 END) IS NOT NULL THEN make_date(CASE WHEN length(regexp_extract(label, '([0-9]+)$', 1)) = 4 THEN CAST(regexp_extract(label, '([0-9]+)$', 1) AS INTEGER) WHEN CAST(regexp_extract(label, '([0-9]+)$', 1) AS INTEGER) >= 69 THEN 1900 + CAST(regexp_extract(label, '([0-9]+)$', 1) AS INTEGER) ELSE 2000 + CAST(regexp_extract(label, '([0-9]+)$', 1) AS INTEGER) END, CASE lower(substr(label, 1, 3)) WHEN 'jan' THEN 1 WHEN 'fev' THEN 2 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'abr' THEN 4 WHEN 'apr' THEN 4 WHEN 'mai' THEN 5 WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'ago' THEN 8 WHEN 'aug' THEN 8 WHEN 'set' THEN 9 WHEN 'sep' THEN 9 WHEN 'out' THEN 10 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dez' THEN 12 WHEN 'dec' THEN 12 END, 1) END AS month_date
-  FROM (SELECT submission_id, sheet_index, sheet_name, position, header AS label FROM hdr) h
-  WHERE regexp_full_match(label, '[A-Za-z]{3}[\t\n\x0B\f\r\x{85}\p{Z}]*/[\t\n\x0B\f\r\x{85}\p{Z}]*([0-9]{2}|[0-9]{4})')
-),
-keypos AS (
-  SELECT submission_id, sheet_index, sheet_name,
-         list_position(hdrs, 'Cod') - 1 AS cod_pos, list_position(hdrs, 'Itens / Período') - 1 AS label_pos,
-         list_position(hdrs, 'Segmentos') - 1 AS seg_pos, list_position(hdrs, 'File_Paths') - 1 AS path_pos
-  FROM req
-),
-drows0 AS (
-  SELECT r.submission_id, k.sheet_name, r.sheet_index, r.row_num, r.cells, k.cod_pos, k.seg_pos,
-         r.cells[k.cod_pos + 1] AS cod_raw,
-         regexp_extract(r.cells[k.cod_pos + 1], '^[\t\n\x0B\f\r\x{85}\p{Z}]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\t\n\x0B\f\r\x{85}\p{Z}]*$', 1) AS cod_txt,
-         coalesce(r.cells[k.label_pos + 1], '') AS itens_periodo,
-         r.cells[k.seg_pos + 1] AS seg_raw,
-         coalesce(r.cells[k.seg_pos + 1], '') AS segmentos,
-         coalesce(r.cells[k.path_pos + 1], '') AS file_paths
-  FROM sheet_rows r JOIN keypos k ON r.submission_id = k.submission_id AND r.sheet_index = k.sheet_index
-),
-drows AS (
-  SELECT *, CASE WHEN cod_raw IS NULL THEN NULL WHEN cod_txt <> '' THEN (CASE WHEN NOT regexp_matches(regexp_extract(cod_txt, '^[+-]?[0-9]*\.?[0-9]*', 0), '[1-9]') THEN 0 WHEN TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) = floor(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18))) AND coalesce(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,30)) = floor(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,30))), true) AND NOT (TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) = 0 AND regexp_matches(regexp_extract(cod_txt, '^[+-]?[0-9]*\.?[0-9]*', 0), '[1-9]')) AND TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) BETWEEN -9223372036854775808 AND 9223372036854775807 THEN CAST(TRY_CAST(nullif(cod_txt, '') AS DECIMAL(38,18)) AS BIGINT) END) WHEN regexp_full_match(cod_raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN 0 END AS cod, segmentos IN ('Empresas I','Empresas II','Empresas III','Empresas I Massivo','Select','Select High','Agro Select','Governos','Universidades','Especial','Prospera','MEI') AS segment_ok FROM drows0
-),
-cells0 AS (
-  SELECT d.submission_id, d.sheet_name, d.sheet_index, d.row_num, m.position, m.label, m.month_date,
-         d.cod, d.segmentos, d.itens_periodo, d.file_paths, d.cells[m.position + 1] AS raw,
-         regexp_extract(d.cells[m.position + 1], '^[\t\n\x0B\f\r\x{85}\p{Z}]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\t\n\x0B\f\r\x{85}\p{Z}]*$', 1) AS txt
-  FROM drows d JOIN months m ON d.submission_id = m.submission_id AND d.sheet_index = m.sheet_index
-),
-cells AS (
-  SELECT *, CASE WHEN raw IS NULL THEN 0.0 WHEN txt <> '' THEN (CASE WHEN isfinite(TRY_CAST(txt AS DOUBLE)) THEN TRY_CAST(txt AS DOUBLE) END) WHEN regexp_full_match(raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN 0.0 END AS value, CASE WHEN txt <> '' THEN (CASE WHEN NOT regexp_matches(regexp_extract(txt, '^[+-]?[0-9]*\.?[0-9]*', 0), '[1-9]') THEN CAST(0 AS DECIMAL(38,10)) ELSE TRY_CAST(txt AS DECIMAL(38,10)) END) WHEN raw IS NULL OR regexp_full_match(raw, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN CAST(0 AS DECIMAL(38,10)) END AS amount FROM cells0
-)
+-- cell_numbers: DuckDB statement of the same result, after the common tables of submission_rules.sql.
 SELECT text, CASE WHEN text IS NULL THEN 0.0 WHEN ttxt <> '' THEN (CASE WHEN isfinite(TRY_CAST(ttxt AS DOUBLE)) THEN TRY_CAST(ttxt AS DOUBLE) END) WHEN regexp_full_match(text, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN 0.0 END AS as_amount, CASE WHEN text IS NULL THEN NULL WHEN ttxt <> '' THEN (CASE WHEN NOT regexp_matches(regexp_extract(ttxt, '^[+-]?[0-9]*\.?[0-9]*', 0), '[1-9]') THEN 0 WHEN TRY_CAST(nullif(ttxt, '') AS DECIMAL(38,18)) = floor(TRY_CAST(nullif(ttxt, '') AS DECIMAL(38,18))) AND coalesce(TRY_CAST(nullif(ttxt, '') AS DECIMAL(38,30)) = floor(TRY_CAST(nullif(ttxt, '') AS DECIMAL(38,30))), true) AND NOT (TRY_CAST(nullif(ttxt, '') AS DECIMAL(38,18)) = 0 AND regexp_matches(regexp_extract(ttxt, '^[+-]?[0-9]*\.?[0-9]*', 0), '[1-9]')) AND TRY_CAST(nullif(ttxt, '') AS DECIMAL(38,18)) BETWEEN -9223372036854775808 AND 9223372036854775807 THEN CAST(TRY_CAST(nullif(ttxt, '') AS DECIMAL(38,18)) AS BIGINT) END) WHEN regexp_full_match(text, '[\t\n\x0B\f\r\x{85}\p{Z}]*') THEN 0 END AS as_code
 FROM (SELECT text, regexp_extract(text, '^[\t\n\x0B\f\r\x{85}\p{Z}]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\t\n\x0B\f\r\x{85}\p{Z}]*$', 1) AS ttxt FROM (
   SELECT cod_raw AS text FROM drows UNION SELECT raw FROM cells) WHERE text IS NOT NULL)
