@@ -8,12 +8,14 @@ the ledger costs one task per input split, not one task for the team.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.brazil import br_date, br_number, version_label
+from ledgerline.functions.numbers import LEDGER_DECIMAL
+from ledgerline.operators.ranking import row_number_within
 from ledgerline.sources.tables import LEDGER_COLUMNS
-from ledgerline.spec import BROWSE_PAGE_SIZE, DEFAULT_LIMIT
+from ledgerline.spec import BROWSE_PAGE_SIZE, DEFAULT_LIMIT, REQUIRED_SHEETS
 
 # Browse order; the later keys make it total so pages never overlap.
 def page_order() -> list:
@@ -89,9 +91,9 @@ def ledger_page(
 ) -> DataFrame:
     """One page of a team's version (its latest when None) in the browse order.
 
-    ``position`` is the 1-based place in the full order. The sort is a
-    top-(offset+limit) per task and a merge of those, so its cost follows
-    the page asked for, not the size of the team.
+    ``position`` is the 1-based place in the full order. Rows are numbered
+    split by split, so a page deep inside a large team costs what the first
+    one does and no task holds the rows before it.
     """
     rows = filter_ledger(ledger, team_name)
     if version is None:
@@ -99,9 +101,8 @@ def ledger_page(
         rows = rows.join(latest, ["team_name", "version"], "left_semi")
     else:
         rows = rows.where(F.col("version") == F.lit(version))
-    page = rows.orderBy(*page_order()).offset(offset).limit(limit)
-    pos = (F.row_number().over(Window.orderBy(*page_order())) + F.lit(offset)).cast("bigint")
-    return page.select(pos.alias("position"), *LEDGER_COLUMNS)
+    placed = row_number_within(rows, [], page_order(), "position")
+    return placed.where(F.col("position").between(offset + 1, offset + limit)).select("position", *LEDGER_COLUMNS)
 
 
 def team_version_catalog(teams: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -120,6 +121,22 @@ def team_version_catalog(teams: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def consolidated_figures(teams: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The latest figures of all current teams in one statement: per account, segment and month, the five sheets.
+
+    Versions under a name that no team has now are left out, so a renamed team
+    counts once; so do teams that share a name. The first step sums within a
+    team name, which leaves the second few rows a group.
+    """
+    current = teams.select(F.col("name").alias("team_name")).distinct()
+    rows = latest_snapshot(ledger.join(current, "team_name", "left_semi"))
+    group = ["cod", "segmentos", "dat_ref"]
+    zero = F.lit(0).cast(LEDGER_DECIMAL)
+    sheets = {s.lower(): F.sum(F.when(F.col("sheet_name") == s, F.col("value")).otherwise(zero)) for s in REQUIRED_SHEETS}
+    per_team = rows.groupBy(*group, "team_name").agg(*[total.alias(c) for c, total in sheets.items()])
+    return per_team.groupBy(*group).agg(F.count("*").alias("team_count"), *[F.sum(c).alias(c) for c in sheets])
+
+
 CELL_KEY = ("sheet_name", "cod", "segmentos", "itens_periodo", "file_paths", "dat_ref")
 
 

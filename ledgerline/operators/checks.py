@@ -13,25 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.layout import readable, sheet_layouts, unsupported_files
-from ledgerline.operators.rows import data_rows, month_cells
+from ledgerline.operators.rows import data_rows, month_cells, out_of_range
 from ledgerline.sources.tables import Batch
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
-ISSUE_COLUMNS = (
-    "submission_id", "rule", "sheet_name", "sheet_index", "row_num", "position", "field", "label", "actual", "detail",
-)
+ISSUE_COLUMNS = {
+    "sheet_name": "string", "sheet_index": "int", "row_num": "int", "position": "int",
+    "field": "string", "label": "string", "actual": "string", "detail": "string",
+}
 
 
 def _null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
-def row_is_invalid(cod: Column, segment_ok: Column, months: Column) -> Column:
-    """A data row fails the row checks: bad code, unknown segment or a bad amount."""
-    return cod.isNull() | ~segment_ok | F.exists(months, lambda m: m["value"].isNull())
-
-
 def check_keys(batch: Batch) -> DataFrame:
     """One row per failing key field: ``Cod`` not an integer, ``Segmentos`` not a segment."""
     rows = data_rows(batch)
@@ -101,10 +97,6 @@ def _unknown_teams(batch: Batch) -> DataFrame:
     return subs.join(batch.team_ids.select(F.col("id").alias("team_id")), "team_id", "left_anti").select("submission_id")
 
 
-def _out_of_range(value: Column, limit: float) -> Column:
-    return value.isNotNull() & (F.abs(F.round(value, 10)) >= F.lit(limit))
-
-
 def check_constraints(batch: Batch) -> DataFrame:
     """Values the ledger cannot store, and teams that do not exist, before anything is written."""
     parts = []
@@ -123,7 +115,7 @@ def check_constraints(batch: Batch) -> DataFrame:
     )
     parts.append(
         month_cells(batch)
-        .where(_out_of_range(F.col("value"), batch.spec.value_limit))
+        .where(out_of_range(F.col("value"), batch.spec.value_limit))
         .select("submission_id", F.lit("value_range").alias("rule"), "sheet_index", "row_num", "position")
     )
     out = parts[0]
@@ -136,15 +128,9 @@ def row_stats(batch: Batch) -> DataFrame:
     """Per submission with data rows: valid rows, invalid rows and out-of-range cells."""
 
     def build():
-        limit = batch.spec.value_limit
-        rows = data_rows(batch).select(
-            "submission_id",
-            row_is_invalid(F.col("cod"), F.col("segment_ok"), F.col("months")).alias("invalid"),
-            F.size(F.filter("months", lambda m: _out_of_range(m["value"], limit))).alias("too_large"),
-        )
-        return rows.groupBy("submission_id").agg(
+        return data_rows(batch).groupBy("submission_id").agg(
             F.count_if(~F.col("invalid")).alias("valid_count"),
-            F.count_if(F.col("invalid")).alias("invalid_count"),
+            F.count_if("invalid").alias("invalid_count"),
             F.sum("too_large").alias("too_large"),
         )
 
@@ -175,21 +161,44 @@ def balance_eligible(batch: Batch) -> DataFrame:
     return batch.memo("balance_eligible", build)
 
 
-def _issue(df: DataFrame, rule: Column, order: list[Column], **cols: Column) -> DataFrame:
-    """Shape a check's rows as issues with a precedence key ``ord``."""
-    values = {c: cols.get(c, F.col(c) if c in df.columns else None) for c in ISSUE_COLUMNS if c != "rule"}
-    types = {
-        "submission_id": "bigint", "sheet_name": "string", "sheet_index": "int", "row_num": "int",
-        "position": "int", "field": "string", "label": "string", "actual": "string", "detail": "string",
-    }
-    select = [F.col("submission_id"), rule.alias("rule")]
-    for c, t in types.items():
-        if c == "submission_id":
-            continue
-        v = values[c]
-        select.append((v if v is not None else F.lit(None)).cast(t).alias(c))
-    key = F.struct(*[F.coalesce(o.cast("int"), F.lit(-1)).alias(f"k{i}") for i, o in enumerate(order)])
-    return df.select(*select, key.alias("ord"))
+def _row_issues(batch: Batch) -> DataFrame:
+    """Every bad key, bad amount and value beyond the ledger's range, from one pass over the rows."""
+    shape = {"rule": "string", "ord": "array<int>", **{c: ISSUE_COLUMNS[c] for c in ("position", "field", "label", "actual", "detail")}}
+
+    def issue(rule: str, ord_: list, **values: Column) -> Column:
+        known = {"rule": F.lit(rule), "ord": F.array(*[F.lit(o) if isinstance(o, int) else o for o in ord_]), **values}
+        return F.struct(*[known.get(c, F.lit(None)).cast(t).alias(c) for c, t in shape.items()])
+
+    at = [F.col("sheet_index"), F.col("row_num")]
+    cod, limit = F.col("cod"), batch.spec.value_limit
+    keys = F.array_compact(F.array(
+        F.when(cod.isNull(), issue("invalid_key", [2, *at, 0, 0], position=F.col("cod_pos"), field=F.lit("Cod"), actual=F.col("cod_raw"))),
+        F.when(~F.col("segment_ok"), issue("invalid_key", [2, *at, 1, 0], position=F.col("seg_pos"), field=F.lit("Segmentos"), actual=F.col("seg_raw"))),
+        F.when((cod < SMALLINT_MIN) | (cod > SMALLINT_MAX), issue("cod_range", [6, 1, *at, -1], field=F.lit("Cod"), actual=F.col("cod_raw"))),
+    ))
+
+    def amounts(rule: str, bad, order) -> Column:
+        return F.transform(
+            F.filter("months", bad),
+            lambda m: issue(rule, order(m["position"]), position=m["position"], field=F.lit("month"), label=m["label"], actual=m["raw"]),
+        )
+
+    found = F.concat(
+        keys,
+        amounts("invalid_amount", lambda m: m["value"].isNull(), lambda p: [2, *at, 2, p]),
+        amounts("value_range", lambda m: out_of_range(m["value"], limit), lambda p: [6, 2, *at, p]),
+    )
+    rows = data_rows(batch).where(F.col("invalid") | (F.col("too_large") > 0) | (cod < SMALLINT_MIN) | (cod > SMALLINT_MAX))
+    return rows.select("submission_id", "sheet_name", "sheet_index", "row_num", F.inline(found))
+
+
+def _as_issues(df: DataFrame, rule: Column, order: list[Column | int], **cols: Column) -> DataFrame:
+    """A check's rows in the shape of issues, with the precedence key ``ord``."""
+    values = {c: cols.get(c, F.col(c) if c in df.columns else F.lit(None)) for c in ISSUE_COLUMNS}
+    key = F.array(*[F.coalesce((F.lit(o) if isinstance(o, int) else o).cast("int"), F.lit(-1)) for o in order])
+    return df.select(
+        "submission_id", rule.alias("rule"), *[values[c].cast(t).alias(c) for c, t in ISSUE_COLUMNS.items()], key.alias("ord")
+    )
 
 
 def issues(batch: Batch) -> DataFrame:
@@ -197,63 +206,40 @@ def issues(batch: Batch) -> DataFrame:
 
     Precedence: unreadable or unsupported file; row issues by sheet, row,
     then Cod, Segmentos and month cells left to right; imbalance; missing
-    sheets; month-column issues (no months first); constraint violations.
-    ``context`` repeats the issue's location and text as JSON, for display.
+    sheets; month-column issues (no months first); an unknown team; values
+    beyond the ledger's range. The typed rows are read twice: for the row
+    issues and for the balance. ``context`` repeats the issue's location and
+    text as JSON, for display.
     """
 
     def build():
-        from ledgerline.operators.reconcile import worst_imbalances
+        from ledgerline.operators.reconcile import reconcile_balance
 
-        z = F.lit(0)
         parts = [
-            _issue(unsupported_files(batch), F.col("rule"), [F.lit(1), z, z, z, z]),
-            _issue(
-                check_keys(batch),
-                F.lit("invalid_key"),
-                [F.lit(2), F.col("sheet_index"), F.col("row_num"), F.when(F.col("field") == "Cod", 0).otherwise(1), z],
-            ),
-            _issue(
-                check_amounts(batch),
-                F.lit("invalid_amount"),
-                [F.lit(2), F.col("sheet_index"), F.col("row_num"), F.lit(2), F.col("position")],
-                field=F.lit("month"),
-            ),
-            _issue(
-                worst_imbalances(batch),
+            _as_issues(unsupported_files(batch), F.col("rule"), [1, 0, 0, 0, 0]),
+            _row_issues(batch),
+            _as_issues(
+                reconcile_balance(batch),
                 F.lit("imbalance"),
-                [F.lit(3), F.col("rank"), z, z, z],
+                [3, 0, 0, 0, 0],
                 sheet_name=F.lit("RESULTADO"),
                 label=F.col("month"),
                 actual=F.col("diff").cast("string"),
                 detail=F.concat_ws(" ", F.col("cod").cast("string"), F.col("segmentos")),
             ),
-            _issue(
-                check_required_sheets(batch),
-                F.lit("missing_sheet"),
-                [F.lit(4), F.col("sheet_order"), z, z, z],
-            ),
-            _issue(
+            _as_issues(check_required_sheets(batch), F.lit("missing_sheet"), [4, F.col("sheet_order"), 0, 0, 0]),
+            _as_issues(
                 check_month_columns(batch),
                 F.col("kind"),
-                [F.lit(5), F.when(F.col("kind") == "no_months", 0).otherwise(1), F.col("sheet_index"), F.col("position"), z],
-            ),
-            _issue(
-                check_constraints(batch),
-                F.col("rule"),
-                [
-                    F.lit(6),
-                    F.when(F.col("rule") == "unknown_team", 0).when(F.col("rule") == "cod_range", 1).otherwise(2),
-                    F.col("sheet_index"), F.col("row_num"), F.col("position"),
-                ],
+                [5, F.when(F.col("kind") == "no_months", 0).otherwise(1), F.col("sheet_index"), F.col("position"), 0],
             ),
         ]
+        if batch.check_teams and batch.teams is not None:
+            parts.append(_as_issues(_unknown_teams(batch), F.lit("unknown_team"), [6, 0, 0, 0, 0]))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        context = F.to_json(
-            F.struct("sheet_name", "sheet_index", "row_num", "position", "field", "label", "actual", "detail")
-        )
-        return out.withColumn("context", context)
+        return out.withColumn("context", F.to_json(F.struct(*ISSUE_COLUMNS)))
 
     return batch.memo("issues", build)
 

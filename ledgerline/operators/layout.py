@@ -126,7 +126,8 @@ def sheet_layouts(batch: Batch) -> DataFrame:
             with_months.select(
                 "submission_id", "sheet_index", "sheet_name", "trimmed",
                 "cod_pos", "label_pos", "seg_pos", "path_pos", dated.alias("months"),
-            )
+            ),
+            "layouts",
         )
 
     return batch.memo("sheet_layouts", build)

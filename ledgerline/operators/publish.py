@@ -69,7 +69,7 @@ def next_version(batch: Batch, ledger: DataFrame | None = None) -> DataFrame:
         subs = accepted(batch).join(cell_counts(batch).select("submission_id"), "submission_id", "left_semi")
         ranked = row_number_within(
             subs.select("submission_id", "team_name", "submitted_at"), ["team_name"], ["submitted_at", "submission_id"]
-        ).select("submission_id", "team_name", "rank")
+        ).select("submission_id", "team_name", F.col("rank").cast("int"))
         if stored is None:
             return ranked.select("*", F.col("rank").alias("version"))
         return ranked.join(version_base(stored), "team_name", "left").select(
@@ -83,10 +83,8 @@ def next_version(batch: Batch, ledger: DataFrame | None = None) -> DataFrame:
 def melt_to_ledger(batch: Batch, published_at: Column | None = None, ledger: DataFrame | None = None) -> DataFrame:
     """One ledger row per non-zero month cell of an accepted submission, stamped and dated."""
     stamp = F.current_timestamp() if published_at is None else published_at
-    versions = next_version(batch, ledger).select("submission_id", "version")
-    return publishable_cells(batch).join(versions, "submission_id", "inner").join(
-        accepted(batch).select("submission_id", "team_name"), "submission_id", "inner"
-    ).select(
+    versions = next_version(batch, ledger).select("submission_id", "team_name", "version")
+    return publishable_cells(batch).join(versions, "submission_id", "inner").select(
         "submission_id",
         F.col("cod").cast("smallint").alias("cod"),
         "itens_periodo",

@@ -5,7 +5,7 @@ rows are range-partitioned on ``(group, order)`` instead, so a large group is
 cut into many splits; each split numbers its rows locally, a small table of
 row counts per split and group gives each split's offset, and the offset is
 added back. The range-partitioned frame is checkpointed first, so both uses
-see the same split assignment.
+see the same split assignment. Ranks are ``bigint``.
 """
 
 from __future__ import annotations
@@ -32,5 +32,5 @@ def row_number_within(df: DataFrame, group: list[str], order: list[str], name: s
     keys = ["_split", *group]
     on = [local[k].eqNullSafe(offsets[k]) for k in keys]
     return local.join(offsets, on, "inner").select(
-        *[local[c] for c in df.columns], (local["_local"] + offsets["_offset"]).cast("int").alias(name)
+        *[local[c] for c in df.columns], (local["_local"] + offsets["_offset"]).alias(name)
     )

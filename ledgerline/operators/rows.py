@@ -28,19 +28,29 @@ def _cell(pos: str) -> Column:
     return F.get(F.col("cells"), F.col(pos))
 
 
+def out_of_range(value: Column, limit: float) -> Column:
+    """An amount whose size, rounded to the ledger's ten decimals, reaches ``limit``."""
+    return value.isNotNull() & (F.abs(F.round(value, 10)) >= F.lit(limit))
+
+
 def data_rows(batch: Batch) -> DataFrame:
     """Rows of required sheets of readable workbooks, with typed keys and month cells.
 
     ``months`` holds, per month header of the sheet in position order, the
     cell text (``raw``), its amount as a double (``value``: 0 for blank, null
     when not a finite decimal) and as the exact ``decimal(38,10)`` the text
-    writes (``amount``), parsed once here for the reconciliation and the melt. The raw cell list is not carried: every later step
-    needs only the typed fields, and they are what gets materialised.
+    writes (``amount``), parsed once here for the reconciliation and the melt. ``invalid`` tells whether a
+    row fails the row checks and ``too_large`` counts its amounts beyond the ledger's range, so that counts
+    and eligibility never read the months again. The raw cell list is not carried: every later step needs
+    only the typed fields.
     """
 
     def build():
         layouts = sheet_layouts(batch).drop("trimmed")
-        joined = batch.spread(batch.sheet_rows).join(layouts, ["submission_id", "sheet_index"], "inner")
+        # Typing a row costs far more than reading it, so the rows are dealt out by sheet first; a join
+        # with many layouts reuses that partitioning.
+        dealt = batch.sheet_rows.repartition("submission_id", "sheet_index")
+        joined = dealt.join(layouts, ["submission_id", "sheet_index"], "inner")
         segments = F.array(*[F.lit(s) for s in batch.spec.segments])
         cells = F.col("cells")
         with_text = F.transform(
@@ -83,7 +93,12 @@ def data_rows(batch: Batch) -> DataFrame:
             "itens_periodo", "segmentos", "seg_raw", "file_paths", "months",
             F.array_contains(segments, F.col("segmentos")).alias("segment_ok"),
         )
-        return batch.shared(typed)
+        limit = batch.spec.value_limit
+        judged = typed.withColumns({
+            "invalid": F.col("cod").isNull() | ~F.col("segment_ok") | F.exists("months", lambda m: m["value"].isNull()),
+            "too_large": F.size(F.filter("months", lambda m: out_of_range(m["value"], limit))),
+        })
+        return batch.shared(judged, "rows")
 
     return batch.memo("data_rows", build)
 

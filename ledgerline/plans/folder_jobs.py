@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators import browse, checks, dimensions, layout, publish, reconcile, rows, summary
+from ledgerline.operators import browse, checks, dimensions, layout, publish, reconcile, resends, rows, summary
 from ledgerline.plans import files as file_plans
 from ledgerline.plans import publish as publish_plans
 from ledgerline.plans import seed as seed_plans
@@ -36,8 +36,8 @@ def _batch(spark: SparkSession, folder: str) -> Batch:
 
 
 def _checked_batch(spark: SparkSession, folder: str) -> Batch:
-    """A batch whose typed rows are checkpointed once, for jobs that run every check."""
-    return Batch.from_folder(spark, folder, checkpoint_rows=True)
+    """A batch whose typed rows are written once, for jobs that run several checks."""
+    return Batch.from_folder(spark, folder, save_rows=True)
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,6 +172,10 @@ def melt_to_ledger(spark, folder):
     return publish.melt_to_ledger(_checked_batch(spark, folder))
 
 
+def unchanged_resends(spark, folder):
+    return resends.unchanged_resends(_checked_batch(spark, folder))
+
+
 def published_count(spark, folder):
     return publish.published_count(_checked_batch(spark, folder))
 
@@ -219,6 +223,10 @@ def version_changes(spark, folder):
     return browse.version_changes(_ledger(spark, folder))
 
 
+def consolidated_figures(spark, folder):
+    return browse.consolidated_figures(read_table(spark, folder, "teams"), _ledger(spark, folder))
+
+
 def list_teams(spark, folder):
     return browse.list_teams(read_table(spark, folder, "teams"))
 
@@ -267,12 +275,12 @@ def lookup_users(spark, folder):
 def upsert_teams(spark, folder):
     """Apply the team changes and write the result as a new teams snapshot; returns it read back."""
     root = new_work_dir(spark, "teams")
-    table = SnapshotTable(spark, f"{root}/teams", "id smallint, name string")
-    table.write(read_table(spark, folder, "teams").select("id", "name"))
+    table = SnapshotTable(spark, f"{root}/teams", seed_plans.TEAMS_STORE)
+    table.write(read_table(spark, folder, "teams").select("id", "name", F.lit(None).cast("timestamp").alias("updated_at")))
     merged, rejected = dimensions.upsert_teams(table.read(), read_table(spark, folder, "team_changes"))
     rejected.write.mode("overwrite").parquet(f"{root}/rejected_changes")
-    table.write(merged)
-    return table.read()
+    table.write(seed_plans.upsert_by_id(table.read(), merged, ["name"]))
+    return table.read().select("id", "name")
 
 
 def upsert_users(spark, folder):
@@ -283,8 +291,9 @@ def upsert_users(spark, folder):
         read_table(spark, folder, "user_records"), read_table(spark, folder, "teams"), table.read()
     )
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    table.write(users.withColumn("updated_at", F.current_timestamp()))
-    return table.read().select("id", "email", "name", "team_id", "role")
+    columns = ["email", "name", "team_id", "role"]
+    table.write(seed_plans.upsert_by_id(table.read(), users, columns))
+    return table.read().select("id", *columns)
 
 
 def seed_load(spark, folder):
@@ -296,25 +305,23 @@ def seed_load(spark, folder):
 
 # Staging, archive and export -------------------------------------------------------------
 
-def _stage(spark, folder):
-    batch = _checked_batch(spark, folder)
-    stage = StageStore(spark, f"{new_work_dir(spark, 'stage')}/staged")
-    return validate_plans.stage_write(batch, stage), stage
+def _staged_batch(spark, folder):
+    return _checked_batch(spark, folder), StageStore(spark, f"{new_work_dir(spark, 'stage')}/staged")
 
 
 def stage_write(spark, folder):
-    staged, _ = _stage(spark, folder)
-    return staged
+    return validate_plans.stage_write(*_staged_batch(spark, folder))
 
 
 def stage_scan(spark, folder):
     """The staged rows of the newest staged submission, one value per month label in a map."""
-    _, stage = _stage(spark, folder)
-    return validate_plans.staged_wide(stage)
+    batch, stage = _staged_batch(spark, folder)
+    validate_plans.stage_judged(batch, stage)
+    return validate_plans.staged_wide(stage, validate_plans.newest_staged(batch))
 
 
 def stage_page(spark, folder):
-    staged, _ = _stage(spark, folder)
+    staged = stage_write(spark, folder)
     n = F.row_number().over(Window.partitionBy("submission_id").orderBy("sheet_index", "row_num"))
     return staged.select(
         "submission_id", "sheet_index", "row_num", F.ceil(n / F.lit(STAGE_PAGE_SIZE)).cast("int").alias("page")
@@ -367,16 +374,25 @@ def ledger_append(spark, folder):
 def publish_submissions(spark, folder):
     root = new_work_dir(spark, "publish")
     store = _store_with_ledger(spark, folder, root)
-    batch = _checked_batch(spark, folder)
+    batch = _batch(spark, folder)
     validate_plans.validate_submissions(batch, f"{root}/validate", StageStore(spark, f"{root}/staged"))
     return publish_plans.publish_batch(batch, store, f"{root}/run")
 
 
+def publish_reviewed_submissions(spark, folder, decisions):
+    """Stage the submissions of a folder for review, then publish those that ``decisions`` release."""
+    root = new_work_dir(spark, "review")
+    store = _store_with_ledger(spark, folder, root)
+    stage = StageStore(spark, f"{root}/staged")
+    batch = publish_plans.stage_for_review(_batch(spark, folder), stage, f"{root}/validate")
+    return publish_plans.publish_reviewed(batch, decisions, store, stage, f"{root}/run")
+
+
 def process_and_publish_batch(spark, folder):
     root = new_work_dir(spark, "process")
     store = _store_with_ledger(spark, folder, root)
     stage = StageStore(spark, f"{root}/staged")
-    return publish_plans.process_and_publish(_checked_batch(spark, folder), store, stage, f"{root}/run")
+    return publish_plans.process_and_publish(_batch(spark, folder), store, stage, f"{root}/run")
 
 
 # Workbook files ------------------------------------------------------------------------------
@@ -390,6 +406,12 @@ def validate_workbook_files(spark, folder):
     return file_plans.validate_workbook_files(spark, read_table(spark, folder, "workbook_files"), root)
 
 
+def publish_workbook_files(spark, folder):
+    root = new_work_dir(spark, "publish-files")
+    files, teams = read_table(spark, folder, "workbook_files"), read_table(spark, folder, "teams")
+    return file_plans.publish_workbook_files(files, teams, _store_with_ledger(spark, folder, root), f"{root}/run")
+
+
 def streaming_validate_workbook_files(spark, folder):
     """Stream the file listing table through the validator until drained; return the verdicts."""
     root = new_work_dir(spark, "file-stream")

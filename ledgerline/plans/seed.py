@@ -12,14 +12,19 @@ TEAMS_STORE = "id smallint, name string, updated_at timestamp"
 
 
 def upsert_by_id(current: DataFrame, seed: DataFrame, columns: list[str]) -> DataFrame:
-    """Insert seed rows, or on an id conflict take the seed's ``columns``; ``updated_at`` is left alone."""
-    incoming = seed.select("id", *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_seeded"))
-    merged = current.join(incoming, "id", "full")
+    """Insert seed rows, or on an id conflict take the seed's ``columns``; ``updated_at`` is left alone.
+
+    Of several seed rows with one id, the last counts.
+    """
+    last = F.max_by(F.struct(*columns), "_place").alias("_new")
+    incoming = seed.withColumn("_place", F.monotonically_increasing_id()).groupBy("id").agg(last)
+    incoming = incoming.select("id", *[F.col(f"_new.{c}").alias(f"_new_{c}") for c in columns], F.lit(True).alias("_seeded"))
+    merged = current.withColumn("_stored", F.lit(True)).join(incoming, "id", "full")
     seeded = F.col("_seeded").isNotNull()
     return merged.select(
         "id",
         *[F.when(seeded, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in columns],
-        F.when(F.col("updated_at").isNull() & seeded, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(F.col("_stored").isNull(), F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 

@@ -2,10 +2,11 @@
 
 Plain Parquet has no transactions, so the ledger keeps a commit manifest:
 rows are written to ``(team_name, version)`` partitions with dynamic partition
-overwrite, and a commit row per published version is appended afterwards, as
-one file. Readers see only committed versions, so a run that stops between
-the two steps leaves files nobody reads, and its retry computes the same
-versions and overwrites them. One writer per store is assumed.
+overwrite, then a commit row per published version is written under the run's
+own name, in as many files as it takes, and a single row naming the run makes
+them count. Readers see only versions of such runs, so a run that stops on the
+way leaves files nobody reads, and its retry computes the same versions and
+overwrites them. One writer per store is assumed.
 
 Dimension tables are written as numbered snapshots; a new snapshot never
 overwrites the folder being read, and only snapshots Spark marked complete
@@ -14,10 +15,12 @@ overwrites the folder being read, and only snapshots Spark marked complete
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.fs import exists, list_names
+from ledgerline.sources.fs import exists, list_names, saved
 from ledgerline.sources.tables import LEDGER_COLUMNS
 
 LEDGER_STORE = (
@@ -25,10 +28,11 @@ LEDGER_STORE = (
     "dat_ref date, value decimal(38,10), updated_at timestamp, team_name string, version int"
 )
 COMMITS = "submission_id bigint, team_name string, version int, row_count bigint, updated_at timestamp, committed_at timestamp"
+RUNS = "run string"
 STAGED = (
     "sheet_name string, sheet_index int, row_num int, cod bigint, itens_periodo string, segmentos string, "
     "file_paths string, months array<struct<label:string,value:double,raw:string,month_date:date,amount:decimal(38,10)>>, "
-    "submission_id bigint"
+    "labels array<string>, submission_id bigint"
 )
 RAW_ARCHIVE = "submission_id bigint, sheet string, row_num int, headers array<string>, cells array<string>, team_id smallint"
 
@@ -49,17 +53,23 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.data_path = f"{self.root}/data"
         self.commits_path = f"{self.root}/commits"
+        self.runs_path = f"{self.root}/runs"
 
     def create(self) -> "LedgerStore":
         """Create the data folder and the manifest if absent; existing data is left alone."""
         if not exists(self.spark, self.data_path):
             _empty(self.spark, LEDGER_STORE).write.partitionBy("team_name", "version").parquet(self.data_path)
         if not exists(self.spark, self.commits_path):
-            _empty(self.spark, COMMITS).write.parquet(self.commits_path)
+            _empty(self.spark, f"{COMMITS}, {RUNS}").write.partitionBy("run").parquet(self.commits_path)
+        if not exists(self.spark, self.runs_path):
+            _empty(self.spark, RUNS).write.parquet(self.runs_path)
         return self
 
-    def commits(self) -> DataFrame:
-        return self.spark.read.schema(COMMITS).parquet(self.commits_path)
+    def commits(self, runs: DataFrame | None = None) -> DataFrame:
+        """The commit rows of finished runs, or only of those in ``runs``."""
+        finished = self.spark.read.schema(RUNS).parquet(self.runs_path) if runs is None else runs
+        rows = self.spark.read.schema(f"{COMMITS}, {RUNS}").parquet(self.commits_path)
+        return rows.join(finished, "run", "left_semi").drop("run")
 
     def files(self) -> DataFrame:
         """All data files, committed or not."""
@@ -115,7 +125,7 @@ class LedgerStore:
         _dynamic_overwrite(out, self.data_path, "team_name", "version")
 
     def commit(self, commits: DataFrame) -> None:
-        """Record published submissions and versions, last, as one file."""
+        """Record published submissions and versions, last."""
         self._append_commits(commits)
 
     def _append_commits(self, commits: DataFrame) -> None:
@@ -124,11 +134,17 @@ class LedgerStore:
             F.col("row_count").cast("bigint"), F.col("updated_at").cast("timestamp"),
             F.current_timestamp().alias("committed_at"),
         )
-        out.coalesce(1).write.mode("append").parquet(self.commits_path)
+        run = f"run-{uuid.uuid4().hex}"
+        out.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(self.commits_path)
+        self.spark.createDataFrame([(run,)], RUNS).coalesce(1).write.mode("append").parquet(self.runs_path)
 
 
 class StageStore:
-    """Typed rows of accepted submissions, partitioned by submission, awaiting publication."""
+    """Typed rows of accepted submissions, partitioned by submission, awaiting publication.
+
+    A submission taken off the stage keeps its folder with one row without a
+    sheet in it, which readers skip.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -145,15 +161,21 @@ class StageStore:
     def read(self, submission_id: int | None = None) -> DataFrame:
         if not exists(self.spark, self.path):
             return _empty(self.spark, STAGED)
-        df = self.spark.read.schema(STAGED).parquet(self.path)
+        df = self.spark.read.schema(STAGED).parquet(self.path).where(F.col("sheet_index").isNotNull())
         if submission_id is not None:
             df = df.where(F.col("submission_id") == F.lit(submission_id))
         return df
 
+    def withdraw(self, submissions: DataFrame) -> None:
+        """Take the rows of these submissions (``submission_id``) off the stage; those not staged don't matter."""
+        staged = self.read().join(submissions, "submission_id", "left_semi").select("submission_id").distinct()
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.read().schema if f.name != "submission_id"]
+        self.write(saved(staged, "withdrawn").select("submission_id", *blank))
+
 
 STAGED_FIELDS = [
     "sheet_name", "sheet_index", "row_num", "cod", "itens_periodo", "segmentos", "file_paths", "months",
-    "submission_id",
+    "labels", "submission_id",
 ]
 
 

@@ -22,6 +22,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources.fs import saved
 from ledgerline.spec import DEFAULT_SPEC, SubmissionSpec
 
 SUBMISSIONS = "submission_id bigint, team_id smallint, file_name string, submitted_by string, submitted_at timestamp"
@@ -83,12 +84,12 @@ class Batch:
     ledger: DataFrame | None = None
     spec: SubmissionSpec = DEFAULT_SPEC
     check_teams: bool = True
-    checkpoint_rows: bool = False
+    save_rows: bool = False
     derived: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, spec: SubmissionSpec = DEFAULT_SPEC, checkpoint_rows: bool = False
+        cls, spark: SparkSession, folder: str, spec: SubmissionSpec = DEFAULT_SPEC, save_rows: bool = False
     ) -> "Batch":
         return cls(
             spark=spark,
@@ -98,7 +99,7 @@ class Batch:
             teams=read_table(spark, folder, "teams"),
             ledger=read_table(spark, folder, "ledger"),
             spec=spec,
-            checkpoint_rows=checkpoint_rows,
+            save_rows=save_rows,
         )
 
     def memo(self, key: str, build):
@@ -106,26 +107,9 @@ class Batch:
             self.derived[key] = build()
         return self.derived[key]
 
-    def spread(self, df: DataFrame) -> DataFrame:
-        """Spread a table over at least twice the cluster's cores before CPU-heavy per-row work.
-
-        Parquet splits by bytes; sheet rows are small on disk but costly to
-        type, so a batch read as a few splits would run its coercion in a few
-        tasks. Inputs that already have enough splits (any large batch) are
-        left as they are, so this never adds a shuffle at scale.
-        """
-        want = 2 * self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= want:
-            return df
-        return df.repartition(want)
-
-    def shared(self, df: DataFrame) -> DataFrame:
-        """A frame many checks read: checkpointed once when the batch asks for it.
-
-        The checkpoint goes to the session's checkpoint folder, cuts the
-        lineage and survives the loss of executors.
-        """
-        return df.checkpoint(eager=True) if self.checkpoint_rows else df
+    def shared(self, df: DataFrame, name: str) -> DataFrame:
+        """A frame many checks read: written once when the batch asks for it."""
+        return saved(df, name) if self.save_rows else df
 
     @cached_property
     def team_ids(self) -> DataFrame:

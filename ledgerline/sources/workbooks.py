@@ -3,8 +3,9 @@
 The input is a binary-file listing (``path``, ``content``, and optionally
 ``modification_time``), as ``spark.read.format("binaryFile")`` yields it or
 as a table stores it. Decoding runs in ``mapInArrow`` on the executors, one
-file at a time; a workbook cannot be split, so parallelism comes from the
-number of files, and a task holds at most one input split of files.
+file at a time and row by row; a workbook cannot be split, so parallelism comes from
+the number of files. Each file is read through once before its rows are
+passed on, because a fault in its last sheet rejects it whole.
 
 ``to_batch`` turns decoded files into the three batch tables, so files are
 validated by exactly the same jobs as submitted workbooks.
@@ -12,21 +13,24 @@ validated by exactly the same jobs as submitted workbooks.
 
 from __future__ import annotations
 
+from itertools import batched
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources import xlsx
-from ledgerline.sources.xlsx import read_workbook
+from ledgerline.sources.xlsx import SheetRow, read_workbook
 
 DECODED = (
-    "path string, sheet_index int, sheet_name string, row_num int, cells array<string>, "
+    "submission_id bigint, path string, sheet_index int, sheet_name string, row_num int, cells array<string>, "
     "uncached array<int>, read_error string"
 )
 
 _DECODED_ARROW = pa.schema(
     [
+        ("submission_id", pa.int64()),
         ("path", pa.string()),
         ("sheet_index", pa.int32()),
         ("sheet_name", pa.string()),
@@ -48,41 +52,42 @@ def is_workbook_name(path: "F.Column") -> "F.Column":
     return F.coalesce(file_name(path).endswith(".xlsx"), F.lit(False))
 
 
-# Rows per output batch, so a large workbook never becomes one huge Arrow batch.
+# Rows per output batch: what a task holds of a decoded workbook at a time.
 OUTPUT_BATCH_ROWS = 20_000
 
 
+def _as_batch(file_id: int, path: str, rows: list, error: str | None = None) -> pa.RecordBatch:
+    columns = {name: [getattr(r, name) for r in rows] for name in ("sheet_index", "sheet_name", "row_num", "cells", "uncached")}
+    same = {"submission_id": file_id, "path": path, "read_error": error}
+    return pa.RecordBatch.from_pydict({**columns, **{c: [v] * len(rows) for c, v in same.items()}}, schema=_DECODED_ARROW)
+
+
 def _decode_batches(batches):
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
+        for file_id, path, content in zip(*(batch.column(c) for c in ("submission_id", "path", "content"))):
+            file_id, path, content = file_id.as_py(), path.as_py(), content.as_py()
             try:
-                rows = list(read_workbook(contents[i].as_py()))
+                for _ in read_workbook(content):
+                    pass
             except Exception as e:  # any undecodable file becomes one error row
-                error_row = {name: [None] for name in _DECODED_ARROW.names}
-                error_row["path"], error_row["read_error"] = [path], [f"{type(e).__name__}: {e}"]
-                yield pa.RecordBatch.from_pydict(error_row, schema=_DECODED_ARROW)
+                yield _as_batch(file_id, path, [SheetRow(None, None, None, None, None)], f"{type(e).__name__}: {e}")
                 continue
-            for start in range(0, len(rows), OUTPUT_BATCH_ROWS):
-                chunk = rows[start : start + OUTPUT_BATCH_ROWS]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "path": [path] * len(chunk),
-                        "sheet_index": [r.sheet_index for r in chunk],
-                        "sheet_name": [r.sheet_name for r in chunk],
-                        "row_num": [r.row_num for r in chunk],
-                        "cells": [r.cells for r in chunk],
-                        "uncached": [r.uncached for r in chunk],
-                        "read_error": [None] * len(chunk),
-                    },
-                    schema=_DECODED_ARROW,
-                )
+            for rows in batched(read_workbook(content), OUTPUT_BATCH_ROWS):
+                yield _as_batch(file_id, path, rows)
+
+
+def with_submission_ids(files: DataFrame) -> DataFrame:
+    """The workbooks of a listing, each with an id of its path and content.
+
+    A corrected file under an old path is therefore a submission of its own,
+    and a file seen before is the same one.
+    """
+    return files.where(is_workbook_name(F.col("path"))).withColumn("submission_id", F.xxhash64("path", "content"))
 
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Decode every ``.xlsx`` file of a listing: sheet markers (``row_num`` null), rows, or an error row."""
-    named = files.where(is_workbook_name(F.col("path"))).select("path", "content")
+    named = with_submission_ids(files).select("submission_id", "path", "content")
     _ship_decoder()
     return named.mapInArrow(_decode_batches, DECODED)
 
@@ -120,28 +125,21 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def submission_id_of(path: "F.Column") -> "F.Column":
-    """Stable 64-bit id of a file path."""
-    return F.xxhash64(path)
-
-
-def to_batch(spark: SparkSession, files: DataFrame, decoded: DataFrame):
-    """Submission tables for decoded files: each file is one submission without a team.
+def to_batch(submissions: DataFrame, decoded: DataFrame):
+    """Submission tables for decoded files: each file is one submission.
 
+    ``submissions`` lists the files (``submission_id``, ``path``,
+    ``modification_time`` and the ``team_id`` they are sent for, or null).
     Row 1 of a sheet gives its headers and rows 2 and up its data rows.
-    Returns ``(submissions, workbook_sheets, sheet_rows)``; submissions keep
-    the ``path``.
+    Returns ``(submissions, workbook_sheets, sheet_rows)``.
     """
-    sid = submission_id_of(F.col("path")).alias("submission_id")
-    named = files.where(is_workbook_name(F.col("path")))
-    stamp = F.col("modification_time") if "modification_time" in files.columns else F.current_timestamp()
-    submissions = named.select(
+    sid = "submission_id"
+    submissions = submissions.select(
         sid,
-        F.lit(None).cast("smallint").alias("team_id"),
+        F.col("team_id").cast("smallint"),
         file_name(F.col("path")).alias("file_name"),
         F.lit(None).cast("string").alias("submitted_by"),
-        stamp.cast("timestamp").alias("submitted_at"),
-        "path",
+        F.col("modification_time").cast("timestamp").alias("submitted_at"),
     )
     markers = decoded.where(F.col("row_num").isNull() & F.col("read_error").isNull()).select(
         sid, "sheet_index", "sheet_name"

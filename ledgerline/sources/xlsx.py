@@ -115,10 +115,11 @@ def _shared_strings(zf: zipfile.ZipFile, part: str | None) -> list[str]:
     if part is None or part not in zf.namelist():
         return []
     out = []
-    for _, el in iterparse(io.BytesIO(zf.read(part))):
-        if el.tag == f"{MAIN}si":
-            out.append(_text_of(el))
-            el.clear()
+    with zf.open(part) as stream:
+        for _, el in iterparse(stream):
+            if el.tag == f"{MAIN}si":
+                out.append(_text_of(el))
+                el.clear()
     return out
 
 
@@ -147,7 +148,12 @@ def _cell_value(c, shared: list[str]) -> tuple[str | None, bool]:
 
 def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, list[str | None], list[int]]]:
     last_row = 0
-    for _, el in iterparse(stream):
+    sheet_data = None
+    for event, el in iterparse(stream, events=("start", "end")):
+        if event == "start":
+            if el.tag == f"{MAIN}sheetData":
+                sheet_data = el
+            continue
         if el.tag != f"{MAIN}row":
             continue
         r = el.get("r")
@@ -163,7 +169,8 @@ def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, list[str | Non
             values[col] = text
             if missing:
                 uncached.append(col)
-        el.clear()
+        # Read rows would pile up under their parent otherwise.
+        (el if sheet_data is None else sheet_data).clear()
         if not values:
             continue
         cells = [None] * (max(values) + 1)

@@ -1,11 +1,11 @@
 """Replicate the ledger store to an analytics store incrementally.
 
-The store's commit manifest is read as a file stream: each micro-batch holds
-the versions committed since the last run, and ``foreachBatch`` copies
-exactly those ``(team_name, version)`` partitions into the replica with
+The names of the store's finished runs are read as a file stream: each micro-batch
+holds the runs committed since the last sync, and ``foreachBatch`` copies
+exactly their ``(team_name, version)`` partitions into the replica with
 dynamic partition overwrite. A replayed micro-batch rewrites the same
 partitions, so nothing is lost or doubled; the checkpoint remembers which
-manifest files were copied, so a later run copies only new versions. Run it
+runs were copied, so a later run copies only new versions. Run it
 with ``available_now`` daily or on request; it stops when caught up.
 """
 
@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.fs import exists
-from ledgerline.sources.stores import COMMITS, LEDGER_STORE, LedgerStore
+from ledgerline.sources.stores import LEDGER_STORE, RUNS, LedgerStore
 from ledgerline.sources.tables import LEDGER_COLUMNS
 
 
 def _copy(spark: SparkSession, store: LedgerStore, replica: str):
     def run(batch_df: DataFrame, batch_id: int) -> None:
-        versions = batch_df.select("team_name", "version").distinct()
+        versions = store.commits(batch_df).select("team_name", "version").distinct()
         rows = store.files().join(versions, ["team_name", "version"], "left_semi")
         rows.select(*[c for c in LEDGER_COLUMNS if c != "version"], "version").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -32,7 +32,7 @@ def _copy(spark: SparkSession, store: LedgerStore, replica: str):
 def start_sync(spark: SparkSession, store: LedgerStore, replica: str, checkpoint: str, available_now: bool = True):
     """Start the sync stream into ``replica``; with ``available_now`` it stops once caught up."""
     store.create()
-    stream = spark.readStream.schema(COMMITS).parquet(store.commits_path)
+    stream = spark.readStream.schema(RUNS).parquet(store.runs_path)
     writer = stream.writeStream.foreachBatch(_copy(spark, store, replica)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 day")
     return writer.start()

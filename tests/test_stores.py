@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import CORRECTED, BatchBuilder, golden_sheets
 from ledgerline.plans.publish import process_and_publish, publish_batch
-from ledgerline.plans.validate import stage_write, staged_wide
+from ledgerline.plans.validate import newest_staged, stage_write, staged_wide
 from ledgerline.sources.stores import LedgerStore, RawArchive, SnapshotTable, StageStore, TeamExport
 from ledgerline.streaming.sync import read_replica, sync_once
 
@@ -110,8 +110,9 @@ def test_staged_wide_view_of_one_submission(spark, work):
     name, headers, rs = sheets[1]
     sheets[1] = (name, headers, [r + ["0"] for r in rs])
     bb = BatchBuilder().submission(3, 0, golden_sheets(CORRECTED)).submission(9, 0, sheets)
-    stage_write(bb.batch(spark), stage)
-    wide = staged_wide(stage)
+    batch = bb.batch(spark)
+    stage_write(batch, stage)
+    wide = staged_wide(stage, newest_staged(batch))
     rows = wide.collect()
     assert {r.submission_id for r in rows} == {9} and len(rows) == 15
     res = [r for r in rows if r.sheet_name == "RESULTADO" and r.cod == 1001][0]
