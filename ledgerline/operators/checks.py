@@ -183,11 +183,12 @@ def _row_issues(batch: Batch) -> DataFrame:
             lambda m: issue(rule, order(m["position"]), position=m["position"], field=F.lit("month"), label=m["label"], actual=m["raw"]),
         )
 
-    found = F.concat(
+    # A sheet without headers has no month list at all; its rows still have key issues.
+    found = F.flatten(F.array_compact(F.array(
         keys,
         amounts("invalid_amount", lambda m: m["value"].isNull(), lambda p: [2, *at, 2, p]),
         amounts("value_range", lambda m: out_of_range(m["value"], limit), lambda p: [6, 2, *at, p]),
-    )
+    )))
     rows = data_rows(batch).where(F.col("invalid") | (F.col("too_large") > 0) | (cod < SMALLINT_MIN) | (cod > SMALLINT_MAX))
     return rows.select("submission_id", "sheet_name", "sheet_index", "row_num", F.inline(found))
 

@@ -104,3 +104,8 @@ def test_all_issues_come_from_two_scans_of_the_typed_rows(spark, work):
     plan = checks.issues(batch)._jdf.queryExecution().optimizedPlan().toString()
     scans = [line for line in plan.splitlines() if "Relation [" in line and "file_paths" in line]
     assert 1 <= len(scans) <= 2
+
+
+def test_rows_of_a_sheet_without_headers_have_key_issues(spark):
+    batch = BatchBuilder().submission(1, 0, [("RESULTADO", None, [["1", "x"]])]).batch(spark)
+    assert found(checks.issues(batch).where("rule = 'invalid_key'"), "field", "row_num") == [("Cod", 2), ("Segmentos", 2)]
