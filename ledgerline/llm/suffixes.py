@@ -53,7 +53,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
 
     ``first`` and ``last`` are starts in ``data``, ``lead`` the first eight
     bytes of the naming run, and ``times`` is 2 if that run occurs more than
-    once within one of the strings, so that the stretch can repeat itself.
+    once in the stretch, which can then repeat itself: either one of the
+    strings holds it twice, or there are more strings than can hold one.
     """
     gram = min(GRAM, length)
     if len(data) < length:
@@ -82,7 +83,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
         lead = lead << 8 | data[run + min(k, gram - 1)]
     return {
         "text": text[begin], "first": first, "last": inside[end], "name": name[begin].view(np.int64), "lead": lead,
-        "times": 1 + np.maximum.reduceat(twice, begin).astype(np.int64),
+        "times": 1 + (np.maximum.reduceat(twice, begin) | (end - begin >= width)).astype(np.int64),
     }
 
 

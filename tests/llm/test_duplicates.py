@@ -138,6 +138,12 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch, bucket):
     assert Counter((r[0], r[1], bytes(r[2]), *r[3:]) for r in found.collect()) == expected
 
 
+def test_texts_that_repeat_themselves_at_any_distance(docs):
+    table = [(n, ("".join(prose(n, 200))[: n - 1] + "\n") * 4) for n in (*range(134, 141), 199, 200, 201)]
+    found = {r["id"]: r["n_removed"] for r in suffixes.without_repeats(docs(table)).collect()}
+    assert found == {n: 4 * n for n, _ in table}
+
+
 def test_boilerplate_lines_go_and_copies_stay(docs):
     notice = "Posted by user{} in the general section"
     table = [(i, "\n".join([" ".join(prose(i, 30)), notice.format(i), " ".join(prose(900 + i, 8))])) for i in range(12)]
