@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents its predecessor kept and returns those that
-remain, with the columns of ``documents``; the last returns where the tokens of
-each document lie in the training sequences. :func:`run` writes what a stage
+remain, with the columns of ``documents``; the last returns the token ids of
+each document with their places in the training sequences. :func:`run` writes what a stage
 returns as Parquet and hands the files to the next.
 """
 

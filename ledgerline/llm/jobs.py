@@ -55,10 +55,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of 4096 tokens."""
+    """Digests of the ids of all documents, packed into training sequences of 4096 tokens, with their places."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         packed = packing.packed_documents(documents(spark, folder), file.read())
-    return packed.withColumnRenamed("id", "doc_id")
+    return packed.select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

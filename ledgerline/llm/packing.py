@@ -192,6 +192,5 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end: int = 1) -> DataFrame:
-    """Where each piece of each document goes: ``id, piece, start, length, ids_crc32, sequence_id, offset``."""
-    pieces = token_pieces(docs, tokenizer, size, end).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(saved(pieces, "pieces"), size)
+    """The ids of each piece of each document and where they go: ``id, piece, start, length, ids, sequence_id, offset``."""
+    return pack(saved(token_pieces(docs, tokenizer, size, end), "pieces"), size)

@@ -60,6 +60,14 @@ def test_pieces_hold_the_library_ids_and_fill_sequences(docs):
     assert len(at) <= sum(r["length"] for r in rows) / 64 * 1.03 + 1
 
 
+def test_packed_documents_hold_their_ids(docs):
+    path = vocabulary_path("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        found = packing.packed_documents(docs([(1, "The house is on the hill")]), file.read()).collect()
+    expected = Tokenizer.from_file(path).encode("The house is on the hill", add_special_tokens=False).ids + [1]
+    assert [np.frombuffer(r["ids"], "<u4").tolist() for r in found] == [expected]
+
+
 def test_smallest_piece_gives_way_to_two():
     counts = np.zeros(11, np.int64)
     counts[[6, 3, 2]] = 1, 1, 2
