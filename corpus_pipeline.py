@@ -35,8 +35,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    kept = minhash.near_duplicates(docs).where("kept").select("id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+    """One row of each group: the one with the smallest id, whether or not ids repeat or are missing."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = minhash.near_duplicates(rows, id_column="_row").select(F.col("id").alias("_row"), "component").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import bpe, licenses, packing, threads, toxicity
@@ -128,6 +129,15 @@ def test_replies_follow_their_quotations(spark, monkeypatch):
     }
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, docs, rows):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    pick = random.Random(6)
+    first, second, third = (" ".join(str(pick.random()) for _ in range(60)) for _ in range(3))
+    table = [(1, first), (1, first), (1, first + " end"), (2, first), (None, second), (None, second), (None, second + " end"), (3, third), (3, None)]
+    kept = rows(corpus_pipeline.drop_near_duplicates(spark, docs(table), "").select("doc_id", F.substring("text", 1, 20)))
+    assert kept == {(1, first[:20]): 1, (None, second[:20]): 1, (3, third[:20]): 1, (3, None): 1}
+
+
 def test_pipeline_stages_keep_clean_documents(spark, data_dir):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = str(data_dir / "sf0.001")
