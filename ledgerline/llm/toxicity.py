@@ -32,8 +32,11 @@ STANDS_FOR = {
 SIGNS = re.escape("".join(STANDS_FOR))
 DISGUISED = re.compile(rf"[^\W\d_][{SIGNS}._-]+[^\W\d_]|^[{SIGNS}]+[^\W\d_]|[^\W\d_][{SIGNS}]+$|([^\W\d_])\1\1")
 SPACED = re.compile(r"(?<!\w)[^\W\d_](?:[ ._-][^\W\d_]){2,}(?!\w)")
+#: The same with digits and signs among the letters.
+SPACED_SIGNS = re.compile(rf"(?<!\w)(?:[^\W\d_]|[{SIGNS}])(?:[ ._-](?:[^\W\d_]|[{SIGNS}])){{2,}}(?!\w)")
+#: More than three of one character in a row say no more than three letters, or one sign, do.
+LONG_RUN = re.compile(r"(.)\1{3,}")
 EDGES = "\t .,;:!?\"'()[]{}<>|*#$%&+=~^/\\-_"
-LONGEST_WORD = 40
 KNOWN_WORDS = 400_000
 #: Labelled documents that the classifier learns from at most.
 FIT_ROWS = 8000
@@ -77,28 +80,36 @@ class Restorer:
         return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
     def word(self, noisy: str) -> str:
-        """Viterbi over the readings of each character; a state is the last two letters kept."""
-        states: dict[tuple[int, int, str], tuple[float, str]] = {(0, 0, ""): (0.0, "")}
+        """Viterbi over the readings of each character; a state is the last two letters kept.
+
+        The letters of a path are a chain of pairs, so time grows with the length of the word only.
+        """
+        states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         previous = ""
-        for c in noisy:
+        for c in LONG_RUN.sub(lambda run: run[1] * (3 if run[1].isalpha() else 1), noisy):
             if c in STANDS_FOR:
                 readings = [(letter, 1.0 + math.log(len(STANDS_FOR[c]))) for letter in STANDS_FOR[c]] + [("", 3.0)]
             elif c.isalpha():
                 readings = [(c, 0.0)] + ([("", 0.5)] if c == previous else [])
             else:
                 readings = [("", 0.5)]
-            after: dict[tuple[int, int, str], tuple[float, str]] = {}
-            for (a, b, _), (cost, text) in states.items():
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, text) in states.items():
                 for letter, extra in readings:
                     if letter:
                         s = self._symbol(letter)
-                        key, total, out = (b, s, ""), cost + extra + self.cost[a, b, s], text + letter
+                        key, total, out = (b, s), cost + extra + self.cost[a, b, s], (text, letter)
                     else:
-                        key, total, out = (a, b, ""), cost + extra, text
+                        key, total, out = (a, b), cost + extra, text
                     if key not in after or total < after[key][0]:
                         after[key] = (total, out)
             states, previous = after, c
-        return min(((cost + self.cost[a, b, 0], text) for (a, b, _), (cost, text) in states.items()))[1]
+        text = min(((cost + self.cost[a, b, 0], (a, b), text) for (a, b), (cost, text) in states.items()), key=lambda path: path[:2])[2]
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 @dataclass
@@ -110,7 +121,7 @@ class Reader:
 
     def forms(self, word: str) -> tuple[str, ...]:
         plain = word.strip(EDGES)
-        if len(word) <= LONGEST_WORD and DISGUISED.search(word):
+        if DISGUISED.search(word):
             restored = {self.restorer.word(w) for w in (word, plain) if w}
             return tuple({plain, *restored} - {""})
         return (plain,) if plain else ()
@@ -128,6 +139,10 @@ class Reader:
         for spaced in set(SPACED.findall(text)):
             joined = re.sub(r"[ ._-]", "", spaced)
             out.update((joined, self.restorer.word(joined)))
+        for spaced in set(SPACED_SIGNS.findall(text)):
+            joined = re.sub(r"[ ._-]", "", spaced)
+            if not joined.isalpha() and any(c.isalpha() for c in joined):
+                out.update(self.restorer.word(w) for w in {joined, joined.strip(EDGES)})
         return out
 
 

@@ -75,14 +75,23 @@ def test_smallest_piece_gives_way_to_two():
     assert packing.fillings(counts)[0] == ([6, 2, 2], 1)
 
 
-def test_disguised_words_are_restored():
+@pytest.fixture()
+def reader():
     text = "the idiot said the moron was stupid and the stupid idiot was a moron " * 50
     symbols = toxicity._SYMBOL[np.frombuffer(text.encode(), np.uint8)]
     grams = (symbols[:-2] * toxicity.SYMBOLS + symbols[1:-1]) * toxicity.SYMBOLS + symbols[2:]
-    reader = toxicity.Reader(toxicity.Restorer(np.bincount(grams, minlength=toxicity.SYMBOLS**3)))
+    return toxicity.Reader(toxicity.Restorer(np.bincount(grams, minlength=toxicity.SYMBOLS**3)))
+
+
+def test_disguised_words_are_restored(reader):
     assert {"idiot", "moron", "stupid"} <= reader.words("1d10t! m0r0n stuuuupid") and "idiot" in reader.words("an i d i o t")
 
 
+@pytest.mark.parametrize("text", ["idi" + "o" * 60 + "t", "i" + "-" * 30 + "d1" + "." * 30 + "0t", "i-d-i-o-t" + "!" * 50, "an 1 d 1 0 t", "1 d i 0 t !", "1d10" + "t" * 100_000])
+def test_long_and_spaced_disguises_are_restored(reader, text):
+    assert "idiot" in reader.words(text)
+
+
 def test_toxicity_is_learned_from_labels(spark, docs):
     pick = random.Random(2)
     plain = lambda: " ".join(pick.choice(["river", "stone", "paper", "window", "garden", "winter"]) for _ in range(30))
