@@ -2,7 +2,9 @@
 
 Licence notices are worded alike everywhere but for case, spacing and
 punctuation. Texts are cut into sentences, sentences normalised and looked up
-among the known ones. What remains of a text is a short row of sentence names
+among the known ones. Notices are wrapped over lines, and titles and short
+notices end without a stop, so a known sentence may begin and end at any line's
+end and run over others. What remains of a text is a short row of sentence names
 in order, and a licence rule is such a row as well: the rule holds where its
 names follow each other.
 """
@@ -18,14 +20,23 @@ from pyspark.sql import functions as F
 #: Names of known sentences, and their wording once normalised.
 SENTENCES = {
     "apache-licensed": "licensed under the apache license version 2 0",
+    "apache-header": "licensed under the apache license version 2 0 the license",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
+    "apache-copy-at": "you may obtain a copy of the license at",
+    "apache-address": "http www apache org licenses license 2 0",
+    "apache-secure-address": "https www apache org licenses license 2 0",
     "mit-released": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
+    "mit-whole-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "gpl3-work": "this work is licensed under the gnu general public license version 3",
     "gpl3-licensed": "licensed under the gnu general public license version 3",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-program": "this program is free software",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-terms-3": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3",
+    "gpl-terms-3-or-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-3-or-later": "either version 3 of the license or at your option any later version",
     "bsd-redistribution": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-no-endorsement": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
@@ -38,13 +49,20 @@ SENTENCES = {
 #: Licences and the sentences that show them, in order; several rules may name one licence.
 RULES = [
     ("Apache-2.0", ["apache-licensed"]),
+    ("Apache-2.0", ["apache-header"]),
     ("Apache-2.0", ["apache-compliance", "apache-copy"]),
+    ("Apache-2.0", ["apache-copy-at", "apache-address"]),
+    ("Apache-2.0", ["apache-copy-at", "apache-secure-address"]),
     ("MIT", ["mit-released"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant"]),
+    ("MIT", ["mit-whole-grant"]),
     ("GPL-3.0", ["gpl3-work"]),
     ("GPL-3.0", ["gpl3-licensed"]),
+    ("GPL-3.0", ["gpl-terms-3"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-3-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "gpl-3-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms-3-or-later"]),
     ("BSD-2-Clause", ["bsd-redistribution"]),
     ("BSD-3-Clause", ["bsd-redistribution", "bsd-no-endorsement"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
@@ -54,21 +72,24 @@ RULES = [
     ("all rights reserved", ["all-rights"]),
 ]
 #: Each known sentence holds one of these, so that most texts need no closer look.
-MARKS = ["licen", "permi", "rights"]
-#: Sentences end at a line's end, or at a stop, semicolon or colon before white space.
-BORDER = r"\n+|(?<=[.;:!?])\s+"
+MARKS = ["licen", "permi", "rights", "free software"]
+#: Sentences end at a line without words, or at a stop, semicolon or colon before white space.
+BORDER = r"\n(?:[^\p{L}\p{N}\n]*+\n)+|(?<=[.;:!?])\s+"
+#: Known sentences between ends of lines in normalised text, wrapped anywhere.
+KNOWN = "(?m)^ ?(" + "|".join(w.replace(" ", "[ \n]++") for w in sorted(SENTENCES.values(), key=len, reverse=True)) + ") ?$"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower case, with everything but letters and digits read as single spaces."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]++", " "))
+    """Lower case, with everything but letters, digits and line ends read as single spaces."""
+    return F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}\n]++", " ")
 
 
 def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The licences each text names.
 
     Returns a row per row of ``docs``: ``id``, ``sentences`` (known licence
-    sentences in text order, each with its number in the text) and
+    sentences in text order, each with the number of its place in the text;
+    short notices on lines of their own without stops share one) and
     ``licenses`` (sorted, without repeats). Of two rules for the same sentences
     the longer one holds. Null texts and texts without licence sentences have
     empty lists. Other columns of ``docs`` are not looked at.
@@ -76,13 +97,15 @@ def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     wordings = F.array(*[F.lit(w) for w in SENTENCES.values()])
     names = F.map_from_arrays(wordings, F.array(*[F.lit(n) for n in SENTENCES]))
-    # No known sentence is longer, with room for the signs that normalising removes.
-    longest = 2 * max(map(len, SENTENCES.values()))
     marked = lambda s: reduce(or_, [F.contains(F.lower(s), F.lit(m)) for m in MARKS])
     cut = F.transform(F.when(marked(F.col("text")), F.split("text", BORDER)), lambda s, i: F.struct(i.alias("place"), s.alias("own")))
-    short = F.filter(cut, lambda s: F.length(s["own"]).between(8, longest) & marked(s["own"]))
-    read = F.transform(short, lambda s: F.struct(s["place"].alias("place"), F.try_element_at(names, normalised(s["own"])).alias("name")))
-    known = F.coalesce(F.filter(read, lambda s: s["name"].isNotNull()), F.array().cast("array<struct<place:int,name:string>>"))
+    found_in = lambda s: F.regexp_extract_all(normalised(s["own"]), F.lit(KNOWN), F.lit(1))
+    name = lambda wording: F.try_element_at(names, F.regexp_replace(wording, r"\s+", " "))
+    read = F.transform(
+        F.filter(cut, lambda s: marked(s["own"])),
+        lambda s: F.transform(found_in(s), lambda w: F.struct(s["place"].alias("place"), name(w).alias("name"))),
+    )
+    known = F.coalesce(F.flatten(read), F.array().cast("array<struct<place:int,name:string>>"))
     rows = texts.select("id", known.alias("sentences"))
     row = F.concat(F.lit(" "), F.array_join(F.transform("sentences", lambda s: s["name"]), "  "), F.lit(" "))
     found = []

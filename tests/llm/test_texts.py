@@ -121,6 +121,58 @@ def test_license_rules_take_sentences_in_order(docs):
     assert found == {1: ["Apache-2.0"], 2: [], 3: [], 4: ["Apache-2.0"], 5: ["MIT", "all rights reserved"], 6: ["BSD-2-Clause"]}
 
 
+APACHE = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+MIT = """Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+GPL = """Copyright (C) 2020 The Authors
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_wrapped_license_headers_are_found(docs):
+    headers = {"Apache-2.0": APACHE, "MIT": MIT, "GPL-3.0-or-later": GPL, "BSD-3-Clause": BSD}
+    older = GPL.replace("software:", "software;").replace("Foundation,", "Foundation;")
+    texts = [(n, t) for n, t in [*headers.items(), ("GPL-3.0-or-later", older)]]
+    texts += [(n, "/*\r\n" + "\r\n".join(f" * {line}" for line in t.split("\n")) + "\r\n */\r\nint main") for n, t in texts]
+    texts += [("MIT", "A title\nReleased under the MIT License\nand more text without a stop")]
+    found = {r["id"]: r["licenses"] for r in licenses.license_scan(docs((i, t) for i, (_, t) in enumerate(texts))).collect()}
+    assert found == {i: [n] for i, (n, _) in enumerate(texts)}
+
+
 def test_replies_follow_their_quotations(spark, monkeypatch):
     monkeypatch.setattr(threads, "STRETCH", 2)
     table = [
