@@ -1,14 +1,18 @@
 """Conversations in the order of their replies, without quoted text.
 
 Replies quote what they answer in lines that start with ``>``, once for each
-level. The quoted passage of the first level is looked up among the earlier
-messages of the conversation by a hash of its words. The message found is the
-one answered; without one it is the message before. Quotes are then removed:
-the original is in the conversation already.
+level. Each unbroken run of lines of one level is a passage. Its lines and
+sentences are looked up among what earlier messages of the conversation say
+themselves, by hashes of their words, and the message that most of the passage
+is found in is its source. The source of the least deep passages is the message
+answered; without one it is the message before. Quotes are then removed: the
+original is in the conversation already.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,26 +30,69 @@ def _lines() -> Column:
     return F.transform(F.split("text", "\n"), lambda line: F.struct(level(line).alias("level"), plain(line).alias("line")))
 
 
-def _carried(turns: DataFrame, name: str) -> DataFrame:
-    """The largest ``value`` at any earlier turn of the conversation, as column ``name``.
+def _passages() -> Column:
+    """Unbroken runs of lines of one level, in order: ``level, text``."""
+    before = lambda i: F.get("lines", i - 1)["level"]
+    border = lambda s, i: F.when(before(i).eqNullSafe(s["level"]), "\n").otherwise(F.concat(F.lit("\0"), s["level"], F.lit("\0")))
+    runs = F.split(F.array_join(F.transform("lines", lambda s, i: F.concat(border(s, i), F.translate(s["line"], "\0", " "))), ""), "\0")
+    levels = F.filter(runs, lambda _, i: i % 2 == 1)
+    texts = F.filter(runs, lambda _, i: (i % 2 == 0) & (i > 0))
+    return F.zip_with(levels, texts, lambda level, text: F.struct(level.cast("int").alias("level"), text.alias("text")))
+
+
+def _parts(text: Column) -> Column:
+    """The lines and sentences of a text, wrapped or not, and each two sentences that follow each other."""
+    sentences = F.split(F.regexp_replace(text, r"\s+", " "), r"(?<=[.!?]) ")
+    pairs = F.zip_with(sentences, F.slice(sentences, 2, F.size(sentences)), lambda a, b: F.concat(a, F.lit(" "), b))
+    parts = F.flatten(F.array(F.split(text, r"\n|(?<=[.!?])\s+"), F.split(text, "\n"), sentences, pairs))
+    return F.array_distinct(F.transform(F.filter(parts, lambda p: p.isNotNull()), words_of))
+
+
+def _links(messages: DataFrame) -> DataFrame:
+    """For each message with a source: ``message``, ``answered`` and ``quotes``.
+
+    Each part of a passage counts, by its length, for the latest earlier turn
+    that says it.
+    """
+    passages = messages.select("message", "conversation", "turn", F.posexplode("passages").alias("passage", "own"))
+    parts = passages.select("message", "conversation", "turn", "passage", "own.level", F.explode(_parts(F.col("own.text"))).alias("part"))
+    parts = parts.where("part <> ''").select(
+        "message", "conversation", "turn", "passage", "level", F.xxhash64("part").alias("key"), F.length("part").alias("size")
+    )
+    parts = saved(parts, "message-parts")
+    quoted = parts.where("level > 0")
+    said = parts.groupBy("conversation", "key", "turn").agg(F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("value"))
+    said = _carried(said, "answered", ["conversation", "key"]).where("answered IS NOT NULL").select("conversation", "key", "turn", "answered")
+    sources = quoted.join(said, ["conversation", "key", "turn"]).groupBy("message", "passage", "level", "answered").agg(F.sum("size").alias("size"))
+    sources = sources.groupBy("message", "passage", "level").agg(F.max(F.struct("size", "answered"))["answered"].alias("answered"))
+    return sources.groupBy("message").agg(
+        F.max(F.struct(-F.col("level"), F.col("answered").alias("answered")))["answered"].alias("answered"),
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("passage", "level", "answered"))),
+            lambda q: F.struct(q["level"].alias("level"), q["answered"].alias("turn")),
+        ).alias("quotes"),
+    )
+
+
+def _carried(turns: DataFrame, name: str, keys: Sequence[str] = ("conversation",)) -> DataFrame:
+    """The largest ``value`` at any earlier turn with the same ``keys``, as column ``name``.
 
     Windows run over stretches of turns, so that a very long conversation is
     dealt out as well; a row per stretch carries the value on.
     """
     turns = turns.withColumn("stretch", F.floor(F.col("turn") / STRETCH))
-    within = Window.partitionBy("conversation", "stretch").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    across = Window.partitionBy("conversation").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy("conversation", "stretch").agg(F.max("value").alias("top"))
-    totals = totals.select("conversation", "stretch", F.max("top").over(across).alias("top"))
-    return turns.withColumn("own", F.max("value").over(within)).join(totals, ["conversation", "stretch"]).withColumn(
+    within = Window.partitionBy(*keys, "stretch").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    totals = turns.groupBy(*keys, "stretch").agg(F.max("value").alias("top"))
+    totals = totals.select(*keys, "stretch", F.max("top").over(across).alias("top"))
+    return turns.withColumn("own", F.max("value").over(within)).join(totals, [*keys, "stretch"]).withColumn(
         name, F.greatest("own", "top")
     ).drop("own", "top", "stretch")
 
 
-def words_key(text: Column) -> Column:
-    """A hash of the words of a text, whatever its case, spacing and punctuation; null without words."""
-    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.when(words != "", F.xxhash64(words))
+def words_of(text: Column) -> Column:
+    """The words of a text, whatever its case, spacing and punctuation."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
 def reply_order(
@@ -55,10 +102,11 @@ def reply_order(
 
     Returns a row per distinct message: ``conversation, turn, role, text``
     (without quoted lines), ``quote_levels`` (deepest level it had),
-    ``reply_to`` (turn answered: the latest earlier message that holds the
-    quoted passage as a whole or as one of its lines; else the turn before;
-    null for the first), ``linked`` (a quotation shows it) and ``branch`` (the
-    turn at which this run of replies left the order of turns, else null).
+    ``reply_to`` (turn answered: the latest source of its least deep quoted
+    passages with one; else the turn before; null for the first), ``linked``
+    (a quotation shows it), ``quotes`` (``level`` and source ``turn`` of each
+    quoted passage with a source, in text order) and ``branch`` (the turn at
+    which this run of replies left the order of turns, else null).
     Sorted by ``branch`` and ``turn``, each run reads as one exchange.
 
     Rows without a conversation or turn stand alone. A null text counts as
@@ -69,24 +117,18 @@ def reply_order(
         F.col(conversation).cast("bigint").alias("conversation"), F.col(turn).cast("bigint").alias("turn"),
         F.col(role).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"),
     ).distinct()
-    rows = rows.withColumn("lines", _lines())
-    join = lambda keep: F.array_join(F.transform(F.filter("lines", keep), lambda s: s["line"]), "\n")
+    rows = rows.withColumn("message", F.xxhash64("conversation", "turn", "role", "text")).withColumn("lines", _lines())
+    own = F.transform(F.filter("lines", lambda s: s["level"] == 0), lambda s: s["line"])
     rows = rows.select(
-        "conversation", "turn", "role", F.trim(join(lambda s: s["level"] == 0)).alias("text"),
-        join(lambda s: s["level"] == 1).alias("quoted"), F.array_max(F.transform("lines", lambda s: s["level"])).alias("quote_levels"),
-    )
-    rows = saved(rows.withColumn("key", words_key(F.col("quoted"))), "messages")
-    whole = F.array(F.col("text"))
-    parts = F.filter(F.transform(F.array_union(whole, F.split("text", "\n")), words_key), lambda k: k.isNotNull())
-    passages = rows.select("conversation", F.col("turn").alias("answered"), F.explode(F.array_distinct(parts)).alias("key")).distinct()
-    replies = rows.where("key IS NOT NULL").select("conversation", "turn", "key").distinct()
-    links = (
-        replies.join(passages, ["conversation", "key"]).where("answered < turn")
-        .groupBy("conversation", "turn", "key").agg(F.max("answered").alias("answered"))
+        "message", "conversation", "turn", "role", F.trim(F.array_join(own, "\n")).alias("text"),
+        F.array_max(F.transform("lines", lambda s: s["level"])).alias("quote_levels"), _passages().alias("passages"),
     )
+    rows = saved(rows, "messages")
+    links = _links(rows.where("conversation IS NOT NULL AND turn IS NOT NULL"))
+    rows = rows.drop("passages")
     turns = rows.where("conversation IS NOT NULL AND turn IS NOT NULL").select("conversation", "turn").distinct()
     turns = _carried(turns.withColumn("value", F.col("turn")), "before")
-    linked = rows.join(links, ["conversation", "turn", "key"], "left").join(turns, ["conversation", "turn"], "left").drop("value")
+    linked = rows.join(links, "message", "left").join(turns, ["conversation", "turn"], "left").drop("value")
     linked = saved(linked, "linked-messages")
     jumps = linked.where("turn IS NOT NULL AND conversation IS NOT NULL").groupBy("conversation", "turn").agg(
         F.max(F.when(F.col("answered") < F.col("before"), F.col("turn"))).alias("value")
@@ -96,5 +138,6 @@ def reply_order(
     )
     return linked.join(branches, ["conversation", "turn"], "left").select(
         "conversation", "turn", "role", "text", "quote_levels", F.coalesce("answered", "before").alias("reply_to"),
-        F.col("answered").isNotNull().alias("linked"), "branch",
+        F.col("answered").isNotNull().alias("linked"),
+        F.coalesce("quotes", F.array().cast("array<struct<level:int,turn:bigint>>")).alias("quotes"), "branch",
     )

@@ -190,6 +190,20 @@ def test_replies_follow_their_quotations(spark, monkeypatch):
     }
 
 
+def test_replies_quote_parts_of_several_messages(spark):
+    table = [
+        (0, "The key is on the table. Take it with you.\nLock the door\nand call me"), (1, "Which door do you mean? Both are open."), (2, "Fine."), (3, "Take it with you."),
+        (4, "> Lock the door\nDone.\n> Both are\n> open.\nNot any more."), (5, "Good."), (6, ">> the key is on the table.\n>> Take it with you.\nIt is gone."),
+        (7, "> Lock the door\n> and call me\n> > Which door do you mean?\nNo."),
+    ]
+    df = spark.createDataFrame([(1, i, "user", t) for i, t in table], "conv_id long, turn long, role string, text string")
+    found = {r["turn"]: (r["text"], r["reply_to"], r["linked"], [tuple(q) for q in r["quotes"]]) for r in threads.reply_order(df).collect()}
+    assert found[4] == ("Done.\nNot any more.", 1, True, [(1, 0), (1, 1)])
+    assert found[5] == ("Good.", 4, False, [])
+    assert found[6] == ("It is gone.", 0, True, [(2, 0)])
+    assert found[7] == ("No.", 0, True, [(1, 0), (2, 1)])
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark, docs, rows):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     pick = random.Random(6)
