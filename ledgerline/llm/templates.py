@@ -3,12 +3,15 @@
 As log parsers do, each line takes a path of fixed depth: its number of words,
 then its leading words, with fields that vary (anything that holds a digit)
 read as ``<*>``. Lines that end in one leaf share a template if they agree in
-most other places too; places where they differ become ``<*>`` as well.
+most other places too; places where they differ become ``<*>`` as well. Lines
+that don't share it take a further step, by the commonest of their words that
+the leaf as a whole doesn't have, and are compared again there.
 
 A template is boilerplate when it recurs in many unrelated documents. Copies
 of a document also repeat its lines, but all in the same surroundings, so a
 template counts once for each kind of surroundings: the words that open the
-longest line of the document. Whole copies are left to document deduplication.
+longest other line of the document. Whole copies are left to document
+deduplication.
 
 Everything here is DataFrame functions; texts of lines are only shuffled for
 leaves that many documents share, and after equal lines were merged.
@@ -16,6 +19,8 @@ leaves that many documents share, and after equal lines were merged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +36,15 @@ KEY = ["row_key", "id_key"]
 def _lines(texts: DataFrame) -> DataFrame:
     """A row per line that is not blank: ``row_key, id_key, place, masked, words, leaf, around``."""
     sized = F.transform("lines", lambda line: F.named_struct(F.lit("n"), F.octet_length(line), F.lit("line"), line))
-    longest = F.array_max(sized)["line"]
-    rows = texts.withColumn("lines", F.split("text", "\n"))
-    rows = rows.select(*KEY, F.xxhash64(F.substring_index(longest, " ", 8)).alias("around"), F.posexplode("lines").alias("place", "line"))
+    opening = lambda line: F.xxhash64(F.substring_index(line, " ", 8))
+    rows = texts.withColumn("lines", F.split("text", "\n")).withColumn("longest", F.array_max(sized)["line"])
+    next_longest = F.array_max(F.filter(sized, lambda s: s["line"] != F.col("longest")))["line"]
+    rows = rows.select(
+        *KEY, F.xxhash64("longest").alias("top"), opening(F.col("longest")).alias("first"), opening(next_longest).alias("second"),
+        F.posexplode("lines").alias("place", "line"),
+    )
+    rows = rows.withColumn("around", F.when(F.xxhash64("line") == F.col("top"), F.col("second")).otherwise(F.col("first")))
+    rows = rows.drop("top", "first", "second")
     rows = rows.withColumn("line", F.trim("line")).where("line <> ''")
     # Most lines hold no digit, and a search for one costs far less than a replacement.
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", VARIABLE, FIELD))
@@ -47,6 +58,37 @@ def _constant_enough(fixed: Column, words: Column, agreement: float) -> Column:
     return fixed >= agreement * words
 
 
+def _named(candidates: DataFrame, documents: int, agreement: float) -> DataFrame:
+    """The ``template`` of each ``line`` that has enough fixed words, by itself or with others of its leaf."""
+    words = F.split("masked", " ")
+    own_fixed = F.col("words") - F.size(F.split("masked", r"<\*>")) + 1
+    alone = candidates.where(_constant_enough(own_fixed, F.col("words"), agreement)).select("line", F.col("line").alias("template"))
+    together, rest = [], candidates.select("line", "leaf", "masked", "words", "n")
+    while True:
+        leaves = rest.groupBy("leaf").agg(F.sum("n").alias("leaf_n")).where(F.col("leaf_n") >= documents)
+        placed = rest.select("line", "leaf", "n", F.posexplode(words).alias("at", "word"))
+        counts = placed.groupBy("leaf", "at", "word").agg(F.sum("n").alias("word_n")).where(F.col("word_n") >= documents)
+        counts = saved(counts.where(F.col("word") != FIELD).join(leaves, "leaf"), "leaf-words")
+        # The words that most lines of a leaf have in one place.
+        most = 2 * F.col("word_n") > F.col("leaf_n")
+        usual = counts.where(most).groupBy("leaf").agg(F.collect_list(F.struct("at", "word")).alias("usual"))
+        agrees = F.forall("usual", lambda u: F.get(words, u["at"]) == u["word"])
+        shared = F.coalesce(agrees & _constant_enough(F.size("usual"), F.col("words"), agreement), F.lit(False))
+        judged = saved(rest.join(usual, "leaf", "left").withColumn("shared", shared).drop("usual"), "leaf-lines")
+        together.append(judged.where("shared").select("line", F.col("leaf").alias("template")))
+        # The others part by the commonest of their other words, which is then fixed; so this ends.
+        others = judged.where("NOT shared").select("line", "leaf", F.posexplode(words).alias("at", "word"))
+        step = others.join(counts.where(~most), ["leaf", "at", "word"]).groupBy("line").agg(
+            F.max(F.struct("word_n", -F.col("at"), "word")).alias("step")
+        )
+        rest = judged.drop("shared").join(step, "line").withColumn("leaf", F.xxhash64("leaf", "step")).drop("step")
+        rest = saved(rest, "leaf-rest")
+        if rest.isEmpty():
+            break
+    together = saved(reduce(DataFrame.unionAll, together), "line-templates")
+    return together.unionAll(alone.join(together, "line", "left_anti"))
+
+
 def _recurring(found: DataFrame, key: str, documents: int) -> DataFrame:
     """Keys found in enough documents with enough different surroundings, at least half as many."""
     by_place = found.groupBy(key, "around").agg(F.sum("n").alias("n"))
@@ -81,21 +123,7 @@ def drop_templates(
     )
     candidates = saved(candidates.join(found.groupBy("line").agg(F.sum("n").alias("n")), "line"), "line-candidates")
 
-    # The words that most lines of a leaf have in one place.
-    placed = candidates.select("leaf", "n", F.posexplode(F.split("masked", " ")).alias("at", "word"))
-    usual = placed.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n")).join(leaves, "leaf")
-    usual = usual.where((2 * F.col("n") > F.col("leaf_n")) & (F.col("word") != FIELD))
-    usual = usual.groupBy("leaf").agg(F.collect_list(F.struct("at", "word")).alias("usual"))
-
-    words = F.split("masked", " ")
-    agrees = F.forall("usual", lambda u: F.get(words, u["at"]) == u["word"])
-    own_fixed = F.col("words") - F.size(F.split("masked", r"<\*>")) + 1
-    shared = F.coalesce(agrees & _constant_enough(F.size("usual"), F.col("words"), agreement), F.lit(False))
-    named = candidates.join(usual, "leaf", "left").select(
-        "line", F.when(shared, F.col("leaf")).otherwise(F.col("line")).alias("template"),
-        (shared | _constant_enough(own_fixed, F.col("words"), agreement)).alias("telling"),
-    )
-    named = saved(named.where("telling").drop("telling"), "line-templates")
+    named = _named(candidates, documents, agreement)
     boilerplate = _recurring(found.join(named, "line"), "template", documents)
     gone = named.join(boilerplate, "template", "left_semi").select("line")
 

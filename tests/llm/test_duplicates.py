@@ -164,6 +164,20 @@ def test_words_that_vary_inside_a_template(docs):
     assert {r["n_dropped"] for r in templates.drop_templates(docs(table)).collect()} == {1}
 
 
+def test_several_templates_of_one_opening(docs):
+    names = ["Ana", "Bea", "Cai", "Dov", "Eli", "Fay", "Gus", "Hal", "Ivo", "Jan", "Kim", "Lea"]
+    endings = ["written by {} for all our readers", "printed for {} in the old town", "drawn with {} on a rainy day"]
+    table = [(100 * k + i, " ".join(prose(100 * k + i, 30)) + "\nThis page was " + e.format(n)) for k, e in enumerate(endings) for i, n in enumerate(names)]
+    assert {r["n_dropped"] for r in templates.drop_templates(docs(table)).collect()} == {1}
+
+
+def test_notices_longer_than_the_rest_of_the_page(docs):
+    notice = " ".join(prose(3000, 60))
+    table = [(i, " ".join(prose(i, 9)) + "\n" + notice) for i in range(12)]
+    found = {r["id"]: r["text"] for r in templates.drop_templates(docs(table)).collect()}
+    assert found == {i: t.split("\n")[0] for i, t in table}
+
+
 def test_empty_tables(docs, spark):
     none = docs([])
     vectors = spark.createDataFrame([], VECTORS)
