@@ -11,9 +11,9 @@ sorted, chosen so that no repeat escapes:
 2. Names that occur once in the corpus can't belong to a repeat. Only the
    stretches of the others go on, with their bytes.
 3. Sampled splitters range-partition these suffixes by the leading bytes of
-   the run that names them. Each bucket is ordered by that run, then by the
-   whole string, and equal neighbours are repeats. A name never crosses a
-   border between buckets.
+   the run that names them. Within a bucket the 64-bit hashes of the whole
+   strings are sorted, and equal neighbours are repeats. A name never crosses
+   a border between buckets, so nothing is compared across one.
 
 Names too frequent for one bucket are settled by counting their strings over
 the whole cluster instead.
