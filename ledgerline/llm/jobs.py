@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, grid_join, licenses, minhash, packing, suffixes, templates, threads, topk, toxicity
+from ledgerline.llm import (
+    bpe, exact_index, fill_middle, grid_join, licenses, manifest, minhash, packing, suffixes, templates, threads, topk, toxicity,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +104,26 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def threaded_conversations(messages: DataFrame) -> DataFrame:
     """Messages without quotations, each linked to the one it answers."""
     return threads.reply_order(messages).withColumnRenamed("conversation", "conv_id")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document among those of equal text; the one with the largest id stays."""
+    return exact_index.exact_duplicates(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the fill-in-the-middle text of every document, and of the text restored from it."""
+    return fill_middle.fill_in_middle(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def manifest_proofs(docs: DataFrame, found_text: str) -> DataFrame:
+    """Whether each document, with the text found in a copy, still belongs to the manifest of the originals."""
+    return manifest.proved_rows(docs, found_text).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
