@@ -28,7 +28,7 @@ from ledgerline.operators.ranking import row_number_within
 
 WIDTH = 16
 #: Leaves that a task proves together, at about a kilobyte each.
-PART = 1 << 16
+PART = 1 << 13
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: The tree above those of the sources, which are numbered from 1.
 TOP = 0
@@ -66,22 +66,19 @@ def missing_nodes(places: np.ndarray, leaves: int) -> Iterator[tuple[int, np.nda
 
 
 def tree_nodes(leaves: DataFrame) -> DataFrame:
-    """All nodes above ``leaves (tree, place, hash)``, and these: ``tree, level, place, hash``.
+    """All nodes above ``leaves (tree, place, size, hash)``, and these, with their ``level``.
 
-    Each level is written out and is a sixteenth of the one below.
+    ``size`` is the number of nodes on the level; a root's is 1. Each level is
+    written out and is a sixteenth of the one below.
     """
-    levels, level = [leaves.select("tree", F.lit(0).alias("level"), "place", "hash")], 0
-    while True:
-        below = levels[-1]
-        several = below.groupBy("tree").agg(F.max("place").alias("last")).where("last > 0").select("tree")
-        if several.isEmpty():
-            return reduce(DataFrame.unionAll, levels)
-        level += 1
+    levels = [leaves.select("tree", F.lit(0).alias("level"), "place", "size", "hash")]
+    while not (below := levels[-1].where("size > 1")).isEmpty():
+        above = [F.floor(F.col("place") / WIDTH).alias("place"), F.ceil(F.col("size") / WIDTH).alias("size")]
         run = F.array_sort(F.collect_list(F.struct("place", "hash")))
-        above = below.join(several, "tree", "left_semi").groupBy("tree", F.floor(F.col("place") / WIDTH).alias("above")).agg(
-            F.sha2(F.array_join(F.transform(run, lambda node: node["hash"]), ""), 256).alias("hash")
-        )
-        levels.append(saved(above.select("tree", F.lit(level).alias("level"), F.col("above").alias("place"), "hash"), "tree-level"))
+        joined = F.array_join(F.transform(run, lambda node: node["hash"]), "")
+        nodes = below.withColumn("own", F.struct(*above)).groupBy("tree", "own").agg(F.sha2(joined, 256).alias("hash"))
+        levels.append(saved(nodes.select("tree", F.lit(len(levels)).alias("level"), "own.*", "hash"), "tree-level"))
+    return reduce(DataFrame.unionAll, levels)
 
 
 def _placed(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -210,10 +207,11 @@ def proved_rows(docs: DataFrame, found_text: str | None = None, id_column: str =
         found = F.when(~F.col("text").eqNullSafe(F.col(found_text)), leaf_hash(*fields[:-1], F.col(found_text)))
     rows = docs.select("source", F.col(id_column).cast("bigint").alias("doc_id"), leaf.alias("leaf"), found.alias("found"))
     leaves, sources = _placed(rows)
-    below = tree_nodes(leaves.select("tree", "place", F.col("leaf").alias("hash")))
-    highest = below.groupBy("tree").agg(F.max("level").alias("level"))
-    subroots = below.join(highest, ["tree", "level"]).select(F.lit(TOP).cast("bigint").alias("tree"), (F.col("tree") - 1).alias("place"), "hash")
+    below = tree_nodes(leaves.select("tree", "place", "size", F.col("leaf").alias("hash")))
+    subroots = below.where("size = 1").select(
+        F.lit(TOP).cast("bigint").alias("tree"), (F.col("tree") - 1).alias("place"), F.lit(sources).cast("bigint").alias("size"), "hash"
+    )
     above = tree_nodes(saved(subroots, "subroots"))
     root = above.select(F.max_by("hash", "level")).first()[0]
-    fetched = _requests(leaves, sources).join(below.unionAll(above), ["tree", "level", "place"])
+    fetched = _requests(leaves, sources).join(below.unionAll(above).drop("size"), ["tree", "level", "place"])
     return _proofs(leaves, fetched, sources).withColumn("root", F.lit(root).cast("string"))

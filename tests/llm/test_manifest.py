@@ -63,7 +63,7 @@ def table() -> list[tuple]:
     return [(*row, "own", 1) for row in rows]
 
 
-@pytest.mark.parametrize("part", [50, 1 << 16])
+@pytest.mark.parametrize("part", [50, 1 << 13])
 def test_proofs_equal_a_tree_built_by_hand(spark, monkeypatch, part):
     monkeypatch.setattr(manifest, "PART", part)
     rows = table()
