@@ -38,8 +38,13 @@ def br_date(d: Column) -> Column:
 
 
 def br_datetime(ts: Column) -> Column:
-    """``dd/MM/yyyy, HH:mm:ss`` on a 24-hour clock, in UTC as stored, whatever the session's zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "dd/MM/yyyy, HH:mm:ss")
+    """``dd/MM/yyyy, HH:mm:ss`` on a 24-hour clock, in UTC as stored, whatever the session's zone.
+
+    Seconds are added to a date without a zone, since any step through the
+    session's zone would shift the hours that its clock skips or repeats.
+    """
+    stored = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=F.unix_seconds(ts))
+    return F.regexp_replace(F.substring(stored.cast("string"), 1, 19), r"(\d+)-(\d+)-(\d+) ", "$3/$2/$1, ")
 
 
 def version_label(version: Column, last_updated: Column) -> Column:

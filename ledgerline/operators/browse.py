@@ -8,20 +8,23 @@ the ledger costs one task per input split, not one task for the team.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.brazil import br_date, br_number, version_label
 from ledgerline.functions.numbers import LEDGER_DECIMAL
-from ledgerline.operators.ranking import row_number_within
 from ledgerline.sources.tables import LEDGER_COLUMNS
 from ledgerline.spec import BROWSE_PAGE_SIZE, DEFAULT_LIMIT, REQUIRED_SHEETS
 
-# Browse order; the later keys make it total so pages never overlap.
+#: Rows that a search for a page leaves to be sorted: to narrow them further would cost more than it saves.
+SORTED_ROWS = 10_000
+
+
 def page_order() -> list:
+    """Browse order; the later keys make it total so pages never overlap."""
     return [
-        F.col("dat_ref").desc(), F.col("cod"), F.col("sheet_name"), F.col("segmentos"),
-        F.col("itens_periodo"), F.col("file_paths"), F.col("value"), F.col("updated_at"),
+        F.col("dat_ref").desc_nulls_first(), F.col("cod"), F.col("team_name"), F.col("version"), F.col("sheet_name"),
+        F.col("segmentos"), F.col("itens_periodo"), F.col("file_paths"), F.col("value"), F.col("updated_at").asc_nulls_last(),
     ]
 
 
@@ -82,27 +85,48 @@ def latest_snapshot(ledger: DataFrame) -> DataFrame:
     return ledger.join(latest_versions(ledger), ["team_name", "version"], "left_semi").select(*LEDGER_COLUMNS)
 
 
+def _from_group_of(rows: DataFrame, position: int) -> tuple[DataFrame, int]:
+    """The rows from some way before ``position`` on in browse order, and how many lie before those.
+
+    Counts per value of the first key show which value the position falls in;
+    the rows of that value are counted by the next key, until few are left.
+    """
+    keys = [-F.unix_date("dat_ref"), *(F.col(c) for c in ("cod", "team_name", "version", "sheet_name", "segmentos"))]
+    group, before, first = rows, 0, []
+    for key in keys:
+        # One row per value of one key, so the running total needs no partitions.
+        counts = group.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.withColumn("upto", F.sum("n").over(Window.orderBy("key")))
+        hit = counts.where(F.col("upto") >= position - before).orderBy("upto").first()
+        if hit is None:
+            return rows.limit(0), before
+        before += hit["upto"] - hit["n"]
+        first.append(F.lit(hit["key"]).cast(counts.schema["key"].dataType))
+        if hit["n"] <= SORTED_ROWS:
+            break
+        group = group.where(key.eqNullSafe(first[-1]))
+    return rows.where(F.struct(*keys[: len(first)]) >= F.struct(*first)), before
+
+
 def ledger_page(
     ledger: DataFrame,
-    team_name: str,
+    team_name: str | None = None,
     version: int | None = None,
     limit: int = DEFAULT_LIMIT,
     offset: int = 0,
 ) -> DataFrame:
-    """One page of a team's version (its latest when None) in the browse order.
+    """One page of the ledger in the browse order, of one team name or version if given.
 
-    ``position`` is the 1-based place in the full order. Rows are numbered
-    split by split, so a page deep inside a large team costs what the first
-    one does and no task holds the rows before it.
+    ``position`` is the 1-based place in the full order. A page further in is
+    found by counting, so that tasks only ever hold and sort about as many
+    rows as the page has, wherever it lies.
     """
-    rows = filter_ledger(ledger, team_name)
-    if version is None:
-        latest = rows.groupBy("team_name").agg(F.max("version").alias("version"))
-        rows = rows.join(latest, ["team_name", "version"], "left_semi")
-    else:
-        rows = rows.where(F.col("version") == F.lit(version))
-    placed = row_number_within(rows, [], page_order(), "position")
-    return placed.where(F.col("position").between(offset + 1, offset + limit)).select("position", *LEDGER_COLUMNS)
+    rows, before = filter_ledger(ledger, team_name, version), 0
+    if offset + limit > SORTED_ROWS:
+        rows, before = _from_group_of(rows, offset + 1)
+    top = rows.orderBy(*page_order()).limit(offset + limit - before)
+    placed = top.withColumn("position", (F.row_number().over(Window.orderBy(*page_order())) + before).cast("bigint"))
+    return placed.where(F.col("position") > offset).select("position", *LEDGER_COLUMNS)
 
 
 def team_version_catalog(teams: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -208,5 +232,7 @@ def browse_page(
     ledger: DataFrame, team_name: str, version: int | None = None, limit: int = BROWSE_PAGE_SIZE, offset: int = 0
 ) -> DataFrame:
     """One display page of a team's version (its latest when None), in the browse order, with its position."""
+    if version is None:
+        version = filter_ledger(ledger, team_name).agg(F.max("version")).first()[0]
     page = ledger_page(ledger, team_name, version, limit, offset)
     return page.select("position", *[c.alias(n) for c, n in zip(_display_exprs(), DISPLAY_COLUMNS)])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators import browse, checks, dimensions, layout, publish, reconcile, resends, rows, summary
+from ledgerline.operators import browse, checks, coverage, dimensions, layout, publish, reconcile, resends, rows, summary
 from ledgerline.plans import files as file_plans
 from ledgerline.plans import publish as publish_plans
 from ledgerline.plans import seed as seed_plans
@@ -23,10 +23,8 @@ from ledgerline.sources.workbooks import workbook_scan as scan_files
 from ledgerline.spec import BROWSE_PAGE_SIZE, DEFAULT_LIMIT, STAGE_PAGE_SIZE
 from ledgerline.streaming import file_validation, sync
 
-# What the browse screen opens on in these jobs: the team with the largest
-# ledger share, its latest version, and the second page of 1000 rows.
+# What the browse screen opens on in these jobs: the team with the largest ledger share.
 BROWSE_TEAM = "Varejo Região Norte"
-BROWSE_OFFSET = 1000
 REVIEW_SHEET = "CONTABIL"
 USERS_TEAM = 3
 
@@ -207,7 +205,8 @@ def latest_snapshot(spark, folder):
 
 
 def ledger_page(spark, folder):
-    return browse.ledger_page(_ledger(spark, folder), BROWSE_TEAM, None, DEFAULT_LIMIT, BROWSE_OFFSET)
+    """The second page of the whole ledger."""
+    return browse.ledger_page(_ledger(spark, folder), limit=DEFAULT_LIMIT, offset=DEFAULT_LIMIT)
 
 
 def display_view(spark, folder):
@@ -227,6 +226,14 @@ def consolidated_figures(spark, folder):
     return browse.consolidated_figures(read_table(spark, folder, "teams"), _ledger(spark, folder))
 
 
+def missing_reports(spark, folder):
+    return coverage.missing_reports(read_table(spark, folder, "teams"), _ledger(spark, folder))
+
+
+def forecast_history(spark, folder):
+    return coverage.forecast_history(read_table(spark, folder, "teams"), _ledger(spark, folder))
+
+
 def list_teams(spark, folder):
     return browse.list_teams(read_table(spark, folder, "teams"))
 
@@ -379,6 +386,15 @@ def publish_submissions(spark, folder):
     return publish_plans.publish_batch(batch, store, f"{root}/run")
 
 
+def publish_concurrently(spark, folder):
+    """Judge a batch once, then let four publishers add it to one ledger at the same time."""
+    root = new_work_dir(spark, "publishers")
+    store = _store_with_ledger(spark, folder, root)
+    batch = _batch(spark, folder)
+    validate_plans.validate_submissions(batch, f"{root}/validate")
+    return publish_plans.publish_concurrently(batch, store, root)
+
+
 def publish_reviewed_submissions(spark, folder, decisions):
     """Stage the submissions of a folder for review, then publish those that ``decisions`` release."""
     root = new_work_dir(spark, "review")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,38 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with its text in one step; False if it exists already.
+
+    Of several processes that try at once, one succeeds. The text is written
+    to a hidden file first, which then takes the name unless it is taken: by a
+    hard link on local and mounted file systems, by a rename elsewhere, which
+    HDFS refuses if the name exists.
+    """
+    fs, target = fs_path(spark, path)
+    draft = f".{target.getName()}-{uuid.uuid4().hex}"
+    if fs.getUri().getScheme() == "file":
+        name = target.toUri().getPath()
+        hidden = os.path.join(os.path.dirname(name), draft)
+        with open(hidden, "x", encoding="utf-8") as file:
+            file.write(text)
+        try:
+            os.link(hidden, name)
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.remove(hidden)
+    _, hidden = fs_path(spark, f"{path.rsplit('/', 1)[0]}/{draft}")
+    out = fs.create(hidden, False)
+    out.write(text.encode("utf-8"))
+    out.close()
+    if fs.rename(hidden, target):
+        return True
+    fs.delete(hidden, False)
+    return False
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 

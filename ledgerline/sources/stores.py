@@ -1,12 +1,13 @@
 """Parquet stores: the versioned ledger, staged rows, dimension snapshots, archive and export.
 
-Plain Parquet has no transactions, so the ledger keeps a commit manifest:
-rows are written to ``(team_name, version)`` partitions with dynamic partition
-overwrite, then a commit row per published version is written under the run's
-own name, in as many files as it takes, and a single row naming the run makes
-them count. Readers see only versions of such runs, so a run that stops on the
-way leaves files nobody reads, and its retry computes the same versions and
-overwrites them. One writer per store is assumed.
+Plain Parquet has no transactions, so the ledger keeps a log: numbered entries,
+each created only if its number is still free, so that any number of publishers
+can work at once and all see one order. An entry names a small table of either
+claims or commits. A publisher claims its versions first, then writes their rows
+under a run of its own, and commits them last. Whoever finds the next number
+taken looks at the store again before the next try. Readers see committed
+versions only, so a run that stops on the way leaves files nobody reads, and
+its retry takes over the versions it had claimed.
 
 Dimension tables are written as numbered snapshots; a new snapshot never
 overwrites the folder being read, and only snapshots Spark marked complete
@@ -16,19 +17,23 @@ overwrites the folder being read, and only snapshots Spark marked complete
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.fs import exists, list_names, saved
+from ledgerline.sources.fs import create_new, exists, fs_path, list_names, saved
 from ledgerline.sources.tables import LEDGER_COLUMNS
 
 LEDGER_STORE = (
     "cod smallint, itens_periodo string, segmentos string, file_paths string, sheet_name string, "
-    "dat_ref date, value decimal(38,10), updated_at timestamp, team_name string, version int"
+    "dat_ref date, value decimal(38,10), updated_at timestamp, team_name string, version int, run string"
 )
-COMMITS = "submission_id bigint, team_name string, version int, row_count bigint, updated_at timestamp, committed_at timestamp"
-RUNS = "run string"
+CLAIMS, COMMITS = "claims", "commits"
+ENTRIES = {
+    CLAIMS: "submission_id bigint, team_name string, version int, row_count bigint",
+    COMMITS: "submission_id bigint, team_name string, version int, row_count bigint, run string, updated_at timestamp, committed_at timestamp",
+}
 STAGED = (
     "sheet_name string, sheet_index int, row_num int, cod bigint, itens_periodo string, segmentos string, "
     "file_paths string, months array<struct<label:string,value:double,raw:string,month_date:date,amount:decimal(38,10)>>, "
@@ -46,75 +51,92 @@ def _dynamic_overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
 
 
 class LedgerStore:
-    """The published ledger, partitioned by team name and version, with a commit manifest."""
+    """The published ledger, partitioned by team name, version and run, with a log of claims and commits."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data_path = f"{self.root}/data"
-        self.commits_path = f"{self.root}/commits"
-        self.runs_path = f"{self.root}/runs"
+        self.log_path = f"{self.root}/log"
 
     def create(self) -> "LedgerStore":
-        """Create the data folder and the manifest if absent; existing data is left alone."""
-        if not exists(self.spark, self.data_path):
-            _empty(self.spark, LEDGER_STORE).write.partitionBy("team_name", "version").parquet(self.data_path)
-        if not exists(self.spark, self.commits_path):
-            _empty(self.spark, f"{COMMITS}, {RUNS}").write.partitionBy("run").parquet(self.commits_path)
-        if not exists(self.spark, self.runs_path):
-            _empty(self.spark, RUNS).write.parquet(self.runs_path)
+        """Create the folders of the store if absent; existing data is left alone."""
+        for path in (self.data_path, self.log_path, *(f"{self.root}/{kind}" for kind in ENTRIES)):
+            fs, folder = fs_path(self.spark, path)
+            fs.mkdirs(folder)
         return self
 
-    def commits(self, runs: DataFrame | None = None) -> DataFrame:
-        """The commit rows of finished runs, or only of those in ``runs``."""
-        finished = self.spark.read.schema(RUNS).parquet(self.runs_path) if runs is None else runs
-        rows = self.spark.read.schema(f"{COMMITS}, {RUNS}").parquet(self.commits_path)
-        return rows.join(finished, "run", "left_semi").drop("run")
+    def _entered(self, kind: str, entries: DataFrame | None = None) -> DataFrame:
+        """The rows of all log entries of a kind, or of those in ``entries (value)``."""
+        entries = self.spark.read.text(self.log_path) if entries is None else entries
+        rows = self.spark.read.schema(f"{ENTRIES[kind]}, entry string").parquet(f"{self.root}/{kind}")
+        return rows.join(entries.withColumnRenamed("value", "entry"), "entry", "left_semi").drop("entry")
+
+    def claims(self) -> DataFrame:
+        """Versions that a publisher has taken for a submission, published yet or not."""
+        return self._entered(CLAIMS)
+
+    def commits(self, entries: DataFrame | None = None) -> DataFrame:
+        """A row per published version, with the run that wrote it."""
+        return self._entered(COMMITS, entries)
+
+    def enter(self, kind: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Add what ``rows`` makes of the store as it is now, and return it.
+
+        It is called again whenever another entry came first, so its result
+        always follows from all entries before its own.
+        """
+        columns = [field.split()[0] for field in ENTRIES[kind].split(", ")]
+        while True:
+            number = sum(name.isdigit() for name in list_names(self.spark, self.log_path))
+            entry = f"{kind}-{uuid.uuid4().hex}"
+            path = f"{self.root}/{kind}/entry={entry}"
+            rows().select(*columns).write.parquet(path)
+            if create_new(self.spark, f"{self.log_path}/{number:012d}", entry):
+                return self.spark.read.schema(ENTRIES[kind]).parquet(path)
 
     def files(self) -> DataFrame:
         """All data files, committed or not."""
         return self.spark.read.schema(LEDGER_STORE).parquet(self.data_path)
 
+    def rows_of(self, commits: DataFrame) -> DataFrame:
+        """The ledger rows of these commits; the folders of others are not read."""
+        return self.files().join(commits, ["team_name", "version", "run"], "left_semi").select(*LEDGER_COLUMNS)
+
     def read(self) -> DataFrame:
         """Committed ledger rows with the ten ledger columns (``version`` as int)."""
-        versions = self.commits().select("team_name", "version").distinct()
-        return self.files().join(versions, ["team_name", "version"], "left_semi").select(*LEDGER_COLUMNS)
+        return self.rows_of(self.commits())
 
     def latest_snapshot(self) -> DataFrame:
         """Rows of each team name's highest committed version.
 
-        The latest versions come from the manifest, a small table, so the
+        The latest versions come from the log, a small table, so the
         scan prunes the directories of every older version at run time.
         """
-        latest = (
-            self.commits()
-            .groupBy("team_name")
-            .agg(F.max("version").alias("version"))
-            # A comparison on the small side lets the optimizer treat it as a
-            # pruning filter and skip the data of older versions.
-            .where(F.col("version") >= F.lit(-(2**31)))
-        )
-        return self.files().join(latest, ["team_name", "version"], "left_semi").select(*LEDGER_COLUMNS)
+        latest = self.commits().groupBy("team_name").agg(F.max(F.struct("version", "run")).alias("latest"))
+        # A comparison on the small side lets the optimizer treat it as a
+        # pruning filter and skip the data of older versions.
+        return self.rows_of(latest.select("team_name", "latest.*").where(F.col("version") >= F.lit(-(2**31))))
 
     def version_history(self) -> DataFrame:
-        """Committed versions per team name with last update time and row count, from the manifest alone."""
+        """Committed versions per team name with last update time and row count, from the log alone."""
         return self.commits().groupBy("team_name", "version").agg(
             F.max("updated_at").alias("last_updated"), F.sum("row_count").cast("bigint").alias("row_count")
         ).select("team_name", F.col("version").cast("smallint"), "last_updated", "row_count")
 
     def import_rows(self, ledger: DataFrame) -> None:
         """Load existing ledger rows, once, as committed versions without a submission."""
-        if self.commits().where(F.col("submission_id").isNull()).limit(1).count() > 0:
+        if not self.commits().where(F.col("submission_id").isNull()).isEmpty():
             return
-        self.write_versions(ledger)
-        self._append_commits(
-            self.files().groupBy("team_name", "version").agg(
-                F.count(F.lit(1)).alias("row_count"), F.max("updated_at").alias("updated_at")
-            ).select(F.lit(None).cast("bigint").alias("submission_id"), "team_name", "version", "row_count", "updated_at")
+        run = f"import-{uuid.uuid4().hex}"
+        self.write_versions(ledger, run)
+        versions = self.files().where(F.col("run") == run).groupBy("team_name", "version").agg(
+            F.count(F.lit(1)).alias("row_count"), F.max("updated_at").alias("updated_at")
         )
+        self.commit(versions.withColumn("submission_id", F.lit(None).cast("bigint")), run)
 
-    def write_versions(self, rows: DataFrame) -> None:
-        """Write the rows of new versions; they stay invisible until committed.
+    def write_versions(self, rows: DataFrame, run: str) -> None:
+        """Write the rows of new versions under the name of a run; they stay invisible until committed.
 
         Rows are clustered by ``(team_name, version)`` so each version folder
         gets few files; a version is one submission's cells, so even a team
@@ -122,21 +144,15 @@ class LedgerStore:
         """
         cols = [c for c in LEDGER_COLUMNS if c != "version"]
         out = rows.select(*cols, F.col("version").cast("int")).repartition("team_name", "version")
-        _dynamic_overwrite(out, self.data_path, "team_name", "version")
-
-    def commit(self, commits: DataFrame) -> None:
-        """Record published submissions and versions, last."""
-        self._append_commits(commits)
+        _dynamic_overwrite(out.withColumn("run", F.lit(run)), self.data_path, "team_name", "version", "run")
 
-    def _append_commits(self, commits: DataFrame) -> None:
-        out = commits.select(
-            F.col("submission_id").cast("bigint"), "team_name", F.col("version").cast("int"),
-            F.col("row_count").cast("bigint"), F.col("updated_at").cast("timestamp"),
-            F.current_timestamp().alias("committed_at"),
+    def commit(self, versions: DataFrame, run: str) -> None:
+        """Make the versions that a run has written count, last; those that count already stay as they are."""
+        versions = versions.select(
+            "submission_id", "team_name", F.col("version").cast("int"), F.col("row_count").cast("bigint"), F.lit(run).alias("run"),
+            F.col("updated_at").cast("timestamp"), F.current_timestamp().alias("committed_at"),
         )
-        run = f"run-{uuid.uuid4().hex}"
-        out.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(self.commits_path)
-        self.spark.createDataFrame([(run,)], RUNS).coalesce(1).write.mode("append").parquet(self.runs_path)
+        self.enter(COMMITS, lambda: versions.join(self.commits(), ["team_name", "version"], "left_anti"))
 
 
 class StageStore:

@@ -1,39 +1,35 @@
 """Replicate the ledger store to an analytics store incrementally.
 
-The names of the store's finished runs are read as a file stream: each micro-batch
-holds the runs committed since the last sync, and ``foreachBatch`` copies
-exactly their ``(team_name, version)`` partitions into the replica with
-dynamic partition overwrite. A replayed micro-batch rewrites the same
-partitions, so nothing is lost or doubled; the checkpoint remembers which
-runs were copied, so a later run copies only new versions. Run it
-with ``available_now`` daily or on request; it stops when caught up.
+The store's log is read as a file stream: each micro-batch holds the entries
+made since the last sync, and ``foreachBatch`` copies exactly the versions they
+commit. The replica is a ledger store of its own, so its readers see a sync
+either whole or not at all. A replayed micro-batch writes the same run again
+and commits nothing twice; the checkpoint remembers which entries were copied,
+so a later run copies only new versions. Run it with ``available_now`` daily or
+on request; it stops when caught up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.fs import exists
-from ledgerline.sources.stores import LEDGER_STORE, RUNS, LedgerStore
-from ledgerline.sources.tables import LEDGER_COLUMNS
+from ledgerline.sources.stores import LedgerStore
 
 
-def _copy(spark: SparkSession, store: LedgerStore, replica: str):
+def _copy(store: LedgerStore, replica: LedgerStore):
     def run(batch_df: DataFrame, batch_id: int) -> None:
-        versions = store.commits(batch_df).select("team_name", "version").distinct()
-        rows = store.files().join(versions, ["team_name", "version"], "left_semi")
-        rows.select(*[c for c in LEDGER_COLUMNS if c != "version"], "version").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("team_name", "version").parquet(replica)
+        versions = store.commits(batch_df)
+        name = f"sync-{batch_id}"
+        replica.write_versions(store.rows_of(versions), name)
+        replica.commit(versions, name)
 
     return run
 
 
 def start_sync(spark: SparkSession, store: LedgerStore, replica: str, checkpoint: str, available_now: bool = True):
     """Start the sync stream into ``replica``; with ``available_now`` it stops once caught up."""
-    store.create()
-    stream = spark.readStream.schema(RUNS).parquet(store.runs_path)
-    writer = stream.writeStream.foreachBatch(_copy(spark, store, replica)).option("checkpointLocation", checkpoint)
+    copy = _copy(store.create(), LedgerStore(spark, replica).create())
+    writer = spark.readStream.text(store.log_path).writeStream.foreachBatch(copy).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 day")
     return writer.start()
 
@@ -45,8 +41,5 @@ def sync_once(spark: SparkSession, store: LedgerStore, replica: str, checkpoint:
 
 
 def read_replica(spark: SparkSession, replica: str) -> DataFrame:
-    """The replica with the ten ledger columns (``version`` as int)."""
-    if not exists(spark, replica):
-        return spark.createDataFrame([], LEDGER_STORE).select(*LEDGER_COLUMNS)
-    return spark.read.schema(LEDGER_STORE).parquet(replica).select(*LEDGER_COLUMNS)
-
+    """The replica with the ten ledger columns (``version`` as int), as of the last finished sync."""
+    return LedgerStore(spark, replica).create().read()

@@ -6,9 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import KEY_HEADERS, BatchBuilder, golden_sheets
-from ledgerline.operators import browse, dimensions, layout, publish, reconcile, resends, rows, summary
+from ledgerline.functions.brazil import br_datetime
+from ledgerline.operators import browse, coverage, dimensions, layout, publish, reconcile, resends, rows, summary
 from ledgerline.plans import folder_jobs
 from ledgerline.sources.tables import LEDGER, LOGINS, TEAMS, USERS
 from ledgerline.spec import REQUIRED_SHEETS, STAGE_PAGE_SIZE
@@ -156,10 +158,34 @@ def test_versions_and_counts(ledger, teams):
 
 
 def test_pages_meet_without_overlap(ledger):
-    pages = [found(browse.ledger_page(ledger, "A", None, 1, offset), "position", "sheet_name", "cod") for offset in range(4)]
+    pages = [found(browse.ledger_page(ledger, "A", 2, 1, offset), "position", "sheet_name", "cod") for offset in range(4)]
     assert pages == [[(1, "CONTABIL", 1)], [(2, "CONTABIL", 1)], [(3, "RESULTADO", 2)], []]
 
 
+@pytest.mark.parametrize(("team", "sorted_rows"), [(None, 3), ("A", 0)])
+def test_pages_of_any_filter_follow_one_order(ledger, monkeypatch, team, sorted_rows):
+    monkeypatch.setattr(browse, "SORTED_ROWS", sorted_rows)
+    rows = ledger.unionAll(ledger).unionAll(ledger.withColumn("updated_at", F.lit(None).cast("timestamp")))
+    whole = browse.filter_ledger(rows, team).orderBy(*browse.page_order()).collect()
+    pages = [browse.ledger_page(rows, team, limit=7, offset=at).collect() for at in range(0, len(whole) + 7, 7)]
+    assert [r["position"] for page in pages for r in page] == list(range(1, len(whole) + 1))
+    assert [tuple(r)[1:] for page in pages for r in page] == [tuple(r) for r in whole]
+
+
+def test_labels_show_the_stored_time_in_every_session_zone(spark):
+    # New York skips 02:30 on the first of these days and has 01:30 twice on the second.
+    stored = ["2025-03-09 02:30:00", "2025-11-02 01:30:00", "2025-11-02 06:30:00", "1969-12-31 23:59:59"]
+    times = spark.createDataFrame([(t,) for t in stored], "t string").select(F.to_timestamp(F.concat("t", F.lit("Z"))).alias("t")).cache()
+    expected = ["09/03/2025, 02:30:00", "02/11/2025, 01:30:00", "02/11/2025, 06:30:00", "31/12/1969, 23:59:59"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", session)
+            assert [r[0] for r in times.select(br_datetime(F.col("t"))).collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_display_of_a_page(ledger):
     last = browse.browse_page(ledger, "A", None, 1, 2).first()
     assert tuple(last)[1:7] == (2, "Linha", "Select", "p", "RESULTADO", "01/01/2025")
@@ -199,3 +225,30 @@ def test_staged_rows_fall_into_pages(spark, work):
         getattr(batch, name).write.parquet(f"{work}/{name}.parquet")
     pages = found(folder_jobs.stage_page(spark, work), "sheet_index", "row_num", "page")
     assert [p for _, _, p in sorted(pages)] == [1] * STAGE_PAGE_SIZE + [2] * 5
+
+
+def test_missing_reports_follow_the_latest_versions(ledger, teams):
+    five = list(REQUIRED_SHEETS)
+    rows = found(coverage.missing_reports(teams, ledger))
+    held = {(r["team_name"], r["dat_ref"], r["sheet_name"]) for r in browse.latest_snapshot(ledger).collect()}
+    expected = [
+        (i, name, day, version, [s for s in five if (name, day, s) not in held])
+        for i, name, version in ((1, "A", 2), (2, "B", 1), (3, "B", 1), (4, "C", None)) for day in (JAN, FEB)
+    ]
+    assert rows == sorted((r for r in expected if r[4]), key=str) and (4, "C", JAN, None, five) in rows
+
+
+def test_totals_as_they_stood_each_month(spark):
+    at = lambda month, day=5: dt.datetime(2025, month, day)
+    rows = [
+        ledger_row("A", 1, "1", at=at(1)), ledger_row("A", 1, "1", at=None), ledger_row("A", 3, "10", at=at(4, 1)),
+        # A lower version published later never counts; nor does one without a publish time.
+        ledger_row("A", 2, "100", at=at(5)), ledger_row("A", 4, "1000", at=None), ledger_row("B", 1, "5", at=at(2)),
+        ledger_row("Gone", 1, "7", at=at(1)),
+    ]
+    teams = spark.createDataFrame([(1, "A", None), (2, "B", None), (3, "B", None)], TEAMS)
+    table = found(coverage.forecast_history(teams, spark.createDataFrame(rows, LEDGER)), "as_of", "total", "team_count")
+    assert table == [
+        (dt.date(2025, 2, 1), Decimal(2), 1), (dt.date(2025, 3, 1), Decimal(7), 2), (dt.date(2025, 4, 1), Decimal(7), 2),
+        (dt.date(2025, 5, 1), Decimal(15), 2), (dt.date(2025, 6, 1), Decimal(15), 2),
+    ]

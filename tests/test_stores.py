@@ -5,18 +5,20 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import CORRECTED, BatchBuilder, golden_sheets
-from ledgerline.plans.publish import process_and_publish, publish_batch
+from ledgerline.plans.publish import process_and_publish, publish_batch, publish_concurrently
 from ledgerline.plans.validate import newest_staged, stage_write, staged_wide
-from ledgerline.sources.stores import LedgerStore, RawArchive, SnapshotTable, StageStore, TeamExport
+from ledgerline.sources.fs import create_new, list_names
+from ledgerline.sources.stores import CLAIMS, ENTRIES, LedgerStore, RawArchive, SnapshotTable, StageStore, TeamExport
 from ledgerline.streaming.sync import read_replica, sync_once
 
 AT = dt.datetime(2025, 4, 1)
 
 
-def test_uncommitted_versions_stay_invisible_and_are_overwritten(spark, work):
+def test_uncommitted_versions_stay_invisible(spark, work):
     store = LedgerStore(spark, f"{work}/ledger").create()
     batch = BatchBuilder().submission(1, 0, golden_sheets(CORRECTED)).batch(spark)
     # a run that stopped after writing rows and before committing them
@@ -25,11 +27,72 @@ def test_uncommitted_versions_stay_invisible_and_are_overwritten(spark, work):
         "cod smallint, itens_periodo string, segmentos string, file_paths string, sheet_name string, "
         "team_name string, dat_ref date, value decimal(38,10), version int, updated_at timestamp",
     )
-    store.write_versions(rows)
+    store.write_versions(rows, "stopped")
     assert store.files().count() == 1 and store.read().count() == 0
     out = publish_batch(batch, store, f"{work}/run", AT).collect()
     assert [(r.version, r.inserted_rows) for r in out] == [(1, 17)]
-    assert store.files().count() == 17 and store.read().count() == 17
+    assert store.read().count() == 17 and store.read().where("itens_periodo = 'x'").isEmpty()
+
+
+class Interrupted(Exception):
+    pass
+
+
+def test_publishers_that_meet_lose_no_rows(spark, work, monkeypatch):
+    """The second publisher runs from start to end while the first is about to claim its version."""
+    first, second = (BatchBuilder().submission(i, 0, golden_sheets(CORRECTED)).batch(spark) for i in (1, 2))
+    store, enter = LedgerStore(spark, f"{work}/ledger"), LedgerStore.enter
+    met = []
+
+    def enter_late(self, kind, rows):
+        def looked():
+            found = rows().collect()
+            if not met:
+                met.append(kind)
+                publish_batch(second, LedgerStore(spark, f"{work}/ledger"), f"{work}/second", AT)
+            return spark.createDataFrame(found, ENTRIES[kind])
+
+        return enter(self, kind, looked if kind == CLAIMS else rows)
+
+    monkeypatch.setattr(LedgerStore, "enter", enter_late)
+    publish_batch(first, store, f"{work}/first", AT)
+    versions = store.commits().select("submission_id", "version").collect()
+    assert sorted(map(tuple, versions)) == [(1, 2), (2, 1)]
+    assert sorted(map(tuple, store.read().groupBy("version").count().collect())) == [(1, 17), (2, 17)]
+
+
+def test_publishers_at_the_same_time_take_each_version_once(spark, work):
+    builder = BatchBuilder()
+    for i in range(1, 7):
+        builder.submission(i, i % 2, golden_sheets(CORRECTED))
+    store = LedgerStore(spark, f"{work}/ledger")
+    for _ in range(2):
+        rows = publish_concurrently(builder.batch(spark), store, f"{work}/run", publishers=3).collect()
+        assert {(r.publisher, r.inserted_rows, r.stored_rows) for r in rows} == {(p, 17, 17) for p in range(3)}
+        assert sorted((r.team_name, r.version) for r in rows) == [(f"Equipe {t}", v) for t in (0, 1) for v in (1, 2, 3)]
+        assert store.read().count() == 6 * 17
+
+
+def test_a_stopped_publisher_takes_up_its_versions(spark, work, monkeypatch):
+    store = LedgerStore(spark, f"{work}/ledger")
+    own, other = (BatchBuilder().submission(i, 0, golden_sheets(CORRECTED)).batch(spark) for i in (5, 6))
+
+    def stopped(self, versions, run):
+        raise Interrupted
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LedgerStore, "commit", stopped)
+        with pytest.raises(Interrupted):
+            publish_batch(own, store, f"{work}/a", AT)
+    assert store.read().isEmpty()
+    assert publish_batch(other, store, f"{work}/b", AT).first().version == 2
+    assert publish_batch(own, store, f"{work}/c", AT).first().version == 1
+    assert store.read().count() == 34
+
+
+def test_a_name_is_taken_once(spark, work):
+    assert create_new(spark, f"{work}/entry", "first") and not create_new(spark, f"{work}/entry", "second")
+    assert [r.value for r in spark.read.text(f"{work}/entry").collect()] == ["first"] and list_names(spark, work) == ["entry"]
 
 
 def test_process_and_publish_is_rerunnable(spark, work):
