@@ -1,12 +1,13 @@
 """Conversations in the order of their replies, without quoted text.
 
 Replies quote what they answer in lines that start with ``>``, once for each
-level. Each unbroken run of lines of one level is a passage. Its lines and
-sentences are looked up among what earlier messages of the conversation say
-themselves, by hashes of their words, and the message that most of the passage
-is found in is its source. The source of the least deep passages is the message
-answered; without one it is the message before. Quotes are then removed: the
-original is in the conversation already.
+level. Each unbroken run of lines of one level is a passage. The hash of its
+words is looked up among those of whole earlier messages of the conversation.
+Only passages not found that way are cut into lines and sentences, which are
+looked up among those of earlier messages; the message that most of the
+passage is found in is its source. The source of the least deep passages is the
+message answered; without one it is the message before. Quotes are then
+removed: the original is in the conversation already.
 """
 
 from __future__ import annotations
@@ -19,15 +20,15 @@ from pyspark.sql import functions as F
 from ledgerline.llm.shared import saved
 
 STRETCH = 4096
-QUOTED = r"^\s*((?:>\s?)+)(.*)$"
+MARKS = r"^\s*(?:>\s?)+"
 
 
 def _lines() -> Column:
     """Each line with its quote level (0: own words) and its text without the marks."""
-    marks = lambda line: F.regexp_extract(line, QUOTED, 1)
-    level = lambda line: F.length(F.regexp_replace(marks(line), r"[^>]", ""))
-    plain = lambda line: F.when(level(line) > 0, F.regexp_extract(line, QUOTED, 2)).otherwise(line)
-    return F.transform(F.split("text", "\n"), lambda line: F.struct(level(line).alias("level"), plain(line).alias("line")))
+    marked = F.transform(F.split("text", "\n"), lambda line: F.struct(F.regexp_extract(line, MARKS, 0).alias("marks"), line.alias("line")))
+    level = lambda s: F.length(s["marks"]) - F.length(F.replace(s["marks"], F.lit(">"), F.lit("")))
+    plain = lambda s: s["line"].substr(F.length(s["marks"]) + 1, F.length(s["line"]))
+    return F.transform(marked, lambda s: F.struct(level(s).alias("level"), plain(s).alias("line")))
 
 
 def _passages() -> Column:
@@ -48,23 +49,36 @@ def _parts(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p.isNotNull()), words_of))
 
 
-def _links(messages: DataFrame) -> DataFrame:
-    """For each message with a source: ``message``, ``answered`` and ``quotes``.
+def _sources(parts: DataFrame) -> DataFrame:
+    """The source of each quoted passage: ``message, passage, level, answered``.
 
-    Each part of a passage counts, by its length, for the latest earlier turn
-    that says it.
+    ``parts (message, conversation, turn, passage, level, words)`` are texts
+    quoted and, at level 0, said. Each counts, by its length, for the latest
+    earlier turn that says it.
     """
-    passages = messages.select("message", "conversation", "turn", F.posexplode("passages").alias("passage", "own"))
-    parts = passages.select("message", "conversation", "turn", "passage", "own.level", F.explode(_parts(F.col("own.text"))).alias("part"))
-    parts = parts.where("part <> ''").select(
-        "message", "conversation", "turn", "passage", "level", F.xxhash64("part").alias("key"), F.length("part").alias("size")
+    keys = ["conversation", "key", "turn"]
+    parts = parts.where("words <> ''").select(
+        "message", "conversation", "turn", "passage", "level", F.xxhash64("words").alias("key"), F.length("words").alias("size")
     )
     parts = saved(parts, "message-parts")
-    quoted = parts.where("level > 0")
-    said = parts.groupBy("conversation", "key", "turn").agg(F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("value"))
-    said = _carried(said, "answered", ["conversation", "key"]).where("answered IS NOT NULL").select("conversation", "key", "turn", "answered")
-    sources = quoted.join(said, ["conversation", "key", "turn"]).groupBy("message", "passage", "level", "answered").agg(F.sum("size").alias("size"))
-    sources = sources.groupBy("message", "passage", "level").agg(F.max(F.struct("size", "answered"))["answered"].alias("answered"))
+    said = parts.groupBy(*keys).agg(F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("value"))
+    said = _carried(said, "answered", ["conversation", "key"]).where("answered IS NOT NULL").select(*keys, "answered")
+    found = parts.where("level > 0").join(said, keys).groupBy("message", "passage", "level", "answered").agg(F.sum("size").alias("size"))
+    return found.groupBy("message", "passage", "level").agg(F.max(F.struct("size", "answered"))["answered"].alias("answered"))
+
+
+def _links(messages: DataFrame) -> DataFrame:
+    """For each message with a source: ``message``, ``answered`` and ``quotes``."""
+    place = ["message", "conversation", "turn"]
+    passages = messages.select(*place, F.posexplode("passages").alias("passage", "own")).select(*place, "passage", "own.*")
+    quoted = passages.where("level > 0")
+    whole = messages.select(*place, F.lit(-1).alias("passage"), F.lit(0).alias("level"), "text").unionAll(quoted)
+    found = saved(_sources(whole.withColumn("words", words_of(F.col("text")))), "whole-passages")
+
+    rest = saved(quoted.join(found, ["message", "passage"], "left_anti"), "other-passages")
+    said = passages.where("level = 0").join(rest.select("conversation").distinct(), "conversation", "left_semi")
+    parts = rest.unionByName(said).select(*place, "passage", "level", F.explode(_parts(F.col("text"))).alias("words"))
+    sources = found.unionAll(_sources(parts))
     return sources.groupBy("message").agg(
         F.max(F.struct(-F.col("level"), F.col("answered").alias("answered")))["answered"].alias("answered"),
         F.transform(
@@ -116,27 +130,29 @@ def reply_order(
     rows = messages.select(
         F.col(conversation).cast("bigint").alias("conversation"), F.col(turn).cast("bigint").alias("turn"),
         F.col(role).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-    ).distinct()
+    )
     rows = rows.withColumn("message", F.xxhash64("conversation", "turn", "role", "text")).withColumn("lines", _lines())
     own = F.transform(F.filter("lines", lambda s: s["level"] == 0), lambda s: s["line"])
     rows = rows.select(
-        "message", "conversation", "turn", "role", F.trim(F.array_join(own, "\n")).alias("text"),
+        F.monotonically_increasing_id().alias("row"), "message", "conversation", "turn", "role",
+        F.trim(F.array_join(own, "\n")).alias("text"),
         F.array_max(F.transform("lines", lambda s: s["level"])).alias("quote_levels"), _passages().alias("passages"),
     )
     rows = saved(rows, "messages")
-    links = _links(rows.where("conversation IS NOT NULL AND turn IS NOT NULL"))
-    rows = rows.drop("passages")
-    turns = rows.where("conversation IS NOT NULL AND turn IS NOT NULL").select("conversation", "turn").distinct()
-    turns = _carried(turns.withColumn("value", F.col("turn")), "before")
-    linked = rows.join(links, "message", "left").join(turns, ["conversation", "turn"], "left").drop("value")
+
+    # Links and turns are worked out on numbers alone; texts are only joined to them at the end.
+    heads = rows.groupBy("message", "conversation", "turn").agg(F.min("row").alias("row"))
+    placed = "conversation IS NOT NULL AND turn IS NOT NULL"
+    turns = heads.where(placed).select("conversation", "turn").distinct()
+    turns = _carried(turns.withColumn("value", F.col("turn")), "before").drop("value")
+    linked = heads.join(_links(rows.where(placed)), "message", "left").join(turns, ["conversation", "turn"], "left")
     linked = saved(linked, "linked-messages")
-    jumps = linked.where("turn IS NOT NULL AND conversation IS NOT NULL").groupBy("conversation", "turn").agg(
+    jumps = linked.where(placed).groupBy("conversation", "turn").agg(
         F.max(F.when(F.col("answered") < F.col("before"), F.col("turn"))).alias("value")
     )
-    branches = _carried(jumps, "earlier").select(
-        "conversation", "turn", F.coalesce("value", "earlier").alias("branch")
-    )
-    return linked.join(branches, ["conversation", "turn"], "left").select(
+    branches = _carried(jumps, "earlier").select("conversation", "turn", F.coalesce("value", "earlier").alias("branch"))
+    linked = linked.join(branches, ["conversation", "turn"], "left").drop("conversation", "turn", "message")
+    return rows.drop("passages").join(linked, "row").select(
         "conversation", "turn", "role", "text", "quote_levels", F.coalesce("answered", "before").alias("reply_to"),
         F.col("answered").isNotNull().alias("linked"),
         F.coalesce("quotes", F.array().cast("array<struct<level:int,turn:bigint>>")).alias("quotes"), "branch",
