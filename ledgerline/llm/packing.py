@@ -12,6 +12,8 @@ pieces of that length.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import Counter
 
 import numpy as np
@@ -23,62 +25,54 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from ledgerline.llm.bpe import byte_letters
-from ledgerline.llm.shared import numbers, saved, text_slices
+from ledgerline.llm.shared import Known, numbers, saved, text_slices
 
-KNOWN_WORDS = 1_000_000
-STOPS = ".,;:!?"
-#: The last letter of Latin-1. Up to here a word has one form, and lower case keeps its letters apart.
-LATIN = "\u00ff"
 LETTERS = {b: letter for letter, b in byte_letters().items()}
+#: Letters and numbers of Latin-1 in lower case, and its white space.
+LETTER, NUMBER, SPACE = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+#: How the vocabulary's training split texts into words, for texts in Latin-1.
+WORDS = re.compile(rf"[{LETTER}]+|[{NUMBER}]|'(?:[stmd]|re|ve|ll)|[^{SPACE}{LETTER}{NUMBER}]+")
 
 
 class WordEncoder:
-    """Ids by a tokenizer that lower-cases and drops white space, so that words can be looked up one by one."""
+    """Ids by a tokenizer that lower-cases and drops white space, so that words can be looked up one by one.
+
+    Characters of Latin-1 have one form each, so words of them need no
+    normalising: they are split and merged at once. Others, and those that may
+    hold special tokens, take the tokenizer's own way.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merges = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Look up new words, each part that several of them share only once.
-
-        Stops after a letter or digit are a word of their own to the
-        tokenizer, and case makes no difference to it.
-        """
-        parts = {}
-        for word in words:
-            text = word.decode()
-            stem = text.rstrip(STOPS)
-            if not (stem and stem[-1] <= LATIN and stem[-1].isalpha()):
-                stem = text
-            stops = text[len(stem):]
-            if stem.isalpha() and max(stem) <= LATIN:
-                stem = stem.lower()
-            parts[word] = stem.encode(), stops.encode()
-        others = []
-        for part in {p for own in parts.values() for p in own if p}.difference(self.known):
-            text = part.decode()
-            if text.isalpha() and max(text) <= LATIN:
-                # Nothing to normalise or split: the merges are all there is to do.
-                ids = [t.id for t in self.merges.tokenize("".join([LETTERS[b] for b in part]))]
-                self.known[part] = np.array(ids, "<u4").tobytes()
-            else:
-                others.append(text)
-        for text, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[text.encode()] = np.array(found.ids, "<u4").tobytes()
-        for word, (stem, stops) in parts.items():
-            self.known[word] = self.known[stem] + (self.known[stops] if stops else b"")
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        rows = [t.split() for t in texts]
-        self._learn({w for row in rows for w in row}.difference(self.known))
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in row]), "<u4") for row in rows]
+        self.plain = Known(self._merged)
+        self.others = Known(self._encoded)
+
+    def _merged(self, word: str) -> bytes:
+        letters = word if word.isascii() and word.isprintable() else "".join([LETTERS[b] for b in word.encode()])
+        return array("I", [t.id for t in self.merges.tokenize(letters)]).tobytes()
+
+    def _encoded(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = self._latin(text)
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if plain is None else plain
+
+    def _latin(self, text: str) -> bytes | None:
+        if not text.isascii():
+            try:
+                text.encode("latin-1")
+            except UnicodeEncodeError:
+                return None
+        if "<|" in text:
+            return None
+        return b"".join(map(self.plain.__getitem__, WORDS.findall(text.lower())))
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers."""
+        plain = self._latin(text)
+        return b"".join(map(self.others.__getitem__, text.encode().split())) if plain is None else plain
 
 
 def token_pieces(
@@ -98,10 +92,9 @@ def token_pieces(
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows = []
-                raw = part.column("text").cast(pa.binary()).to_pylist()
-                for name, ids in zip(part.column("id").to_pylist(), encoder.encode([t or b"" for t in raw])):
-                    whole = ids.tobytes() + last
-                    for piece, start in enumerate(range(0, len(ids) + 1, length)):
+                for name, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+                    whole = encoder.encode(text or "") + last
+                    for piece, start in enumerate(range(0, len(whole) // 4, length)):
                         own = whole[4 * start : 4 * (start + length)]
                         rows.append((name, piece, start, len(own) // 4, own, split, seen[len(own)]))
                         seen[len(own)] += 1

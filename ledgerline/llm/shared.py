@@ -20,6 +20,24 @@ from ledgerline.sources.fs import new_work_dir
 SLICE_BYTES = 1 << 20
 
 
+class Known(dict):
+    """What ``make`` gives for each word, kept until the words kept take about ``size`` bytes."""
+
+    def __init__(self, make: Callable, size: int = 64 << 20):
+        super().__init__()
+        self.make, self.size, self.held = make, size, 0
+
+    def __missing__(self, word):
+        made = self.make(word)
+        # A word, its result and their places take some 300 bytes and, at most, four more for each of its letters.
+        self.held += 300 + 4 * len(word)
+        if self.held > self.size:
+            self.clear()
+            self.held = 0
+        self[word] = made
+        return made
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a step under the shared checkpoint folder and read it back.
 
