@@ -218,7 +218,7 @@ def without_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id
     spans = spans.groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     def remove(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
             rows = []
             for name, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "spans"))):
                 raw, kept, at, runs = text.encode(), [], 0, 0
@@ -230,8 +230,7 @@ def without_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id
                 rows.append((name, len(raw), kept, kept.decode("utf-8", "ignore"), len(raw) - len(kept), runs))
             kinds = [pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
-                ["id", "n_bytes", "kept", "text", "n_removed", "n_spans"],
+                [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["id", "n_bytes", "kept", "text", "n_removed", "n_spans"]
             )
 
     return texts.join(spans, KEY, "left").mapInArrow(

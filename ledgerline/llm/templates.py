@@ -39,10 +39,11 @@ def _lines(texts: DataFrame) -> DataFrame:
     opening = lambda line: F.xxhash64(F.substring_index(line, " ", 8))
     rows = texts.withColumn("lines", F.split("text", "\n")).withColumn("longest", F.array_max(sized)["line"])
     next_longest = F.array_max(F.filter(sized, lambda s: s["line"] != F.col("longest")))["line"]
+    # Worked out before the lines part, or each line would look through all of them again.
     rows = rows.select(
-        *KEY, F.xxhash64("longest").alias("top"), opening(F.col("longest")).alias("first"), opening(next_longest).alias("second"),
-        F.posexplode("lines").alias("place", "line"),
+        *KEY, "lines", F.xxhash64("longest").alias("top"), opening(F.col("longest")).alias("first"), opening(next_longest).alias("second")
     )
+    rows = rows.select(*KEY, "top", "first", "second", F.posexplode("lines").alias("place", "line"))
     rows = rows.withColumn("around", F.when(F.xxhash64("line") == F.col("top"), F.col("second")).otherwise(F.col("first")))
     rows = rows.drop("top", "first", "second")
     rows = rows.withColumn("line", F.trim("line")).where("line <> ''")
@@ -130,7 +131,9 @@ def drop_templates(
     dropped = lines.join(gone, "line", "left_semi").groupBy(*KEY).agg(F.collect_set("place").alias("gone"))
     rows = texts.join(dropped, KEY, "left")
     every = F.split("text", "\n")
-    kept = F.array_join(F.filter(every, lambda line, i: ~F.array_contains("gone", i)), "\n")
+    # Places are told apart by a hash table and looked up one by one, so long texts take no more time a line.
+    bound = F.transform(F.array(F.struct(every.alias("lines"))), lambda s: F.struct(s["lines"].alias("lines"), F.sequence(F.lit(0), F.size(s["lines"]) - 1).alias("all"), F.col("gone").alias("gone")))
+    kept = F.transform(bound, lambda s: F.array_join(F.transform(F.array_except(s["all"], s["gone"]), lambda i: F.get(s["lines"], i)), "\n"))[0]
     return rows.select(
         "id",
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),

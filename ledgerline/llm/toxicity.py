@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import saved, text_bytes, text_slices
+from ledgerline.llm.shared import Known, saved, text_bytes, text_slices
 
 #: Letters that digits and signs stand for in disguised words.
 STANDS_FOR = {
@@ -37,7 +37,6 @@ SPACED_SIGNS = re.compile(rf"(?<!\w)(?:[^\W\d_]|[{SIGNS}])(?:[ ._-](?:[^\W\d_]|[
 #: More than three of one character in a row say no more than three letters, or one sign, do.
 LONG_RUN = re.compile(r"(.)\1{3,}")
 EDGES = "\t .,;:!?\"'()[]{}<>|*#$%&+=~^/\\-_"
-KNOWN_WORDS = 400_000
 #: Labelled documents that the classifier learns from at most.
 FIT_ROWS = 8000
 RIDGE = 3e-5
@@ -112,12 +111,12 @@ class Restorer:
         return "".join(reversed(letters))
 
 
-@dataclass
 class Reader:
     """The distinct words of a text: as written, and restored where they look disguised."""
 
-    restorer: Restorer
-    known: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    def __init__(self, restorer: Restorer):
+        self.restorer = restorer
+        self.known = Known(self.forms, 48 << 20)
 
     def forms(self, word: str) -> tuple[str, ...]:
         plain = word.strip(EDGES)
@@ -128,14 +127,7 @@ class Reader:
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        out = set()
-        for word in set(text.split()):
-            forms = self.known.get(word)
-            if forms is None:
-                forms = self.known[word] = self.forms(word)
-            out.update(forms)
+        out = set().union(*map(self.known.__getitem__, set(text.split())))
         for spaced in set(SPACED.findall(text)):
             joined = re.sub(r"[ ._-]", "", spaced)
             out.update((joined, self.restorer.word(joined)))

@@ -171,6 +171,13 @@ def test_several_templates_of_one_opening(docs):
     assert {r["n_dropped"] for r in templates.drop_templates(docs(table)).collect()} == {1}
 
 
+def test_a_text_of_very_many_lines(docs):
+    table = [(i, " ".join(prose(i, 30)) + "\nRead section 4 now") for i in range(20)]
+    table.append((99, "\n".join([*(f"Read section {i} now" for i in range(50_000)), *prose(99, 30_000)])))
+    found = {r["id"]: r for r in templates.drop_templates(docs(table)).collect()}
+    assert found[3]["n_dropped"] == 1 and found[99]["n_dropped"] == 50_000 and found[99]["text"] == "\n".join(prose(99, 30_000))
+
+
 def test_notices_longer_than_the_rest_of_the_page(docs):
     notice = " ".join(prose(3000, 60))
     table = [(i, " ".join(prose(i, 9)) + "\n" + notice) for i in range(12)]

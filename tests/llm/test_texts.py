@@ -213,6 +213,17 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, docs, rows):
     assert kept == {(1, first[:20]): 1, (None, second[:20]): 1, (3, third[:20]): 1, (3, None): 1}
 
 
+def test_stages_return_columns_of_any_name(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    pick = random.Random(7)
+    names = ["id", "_row", "row", "key", "n_removed", "component", "own_id", "others", "left_over", "template"]
+    table = [(" ".join(str(pick.random()) for _ in range(40)), i, *[f"{n} {i}" for n in names]) for i in range(6)]
+    docs = spark.createDataFrame(table, ", ".join(f"{n} string" for n in ["text", "doc_id", *names]).replace("doc_id string", "doc_id long"))
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(table), name
+
+
 def test_pipeline_stages_keep_clean_documents(spark, data_dir):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = str(data_dir / "sf0.001")
