@@ -1,11 +1,11 @@
-"""Workbook files to sheet rows, in parallel across files.
+"""Workbook files to sheet rows, in parallel across files and their sheets.
 
 The input is a binary-file listing (``path``, ``content``, and optionally
 ``modification_time``), as ``spark.read.format("binaryFile")`` yields it or
-as a table stores it. Decoding runs in ``mapInArrow`` on the executors, one
-file at a time and row by row; a workbook cannot be split, so parallelism comes from
-the number of files. Each file is read through once before its rows are
-passed on, because a fault in its last sheet rejects it whole.
+as a table stores it. Executors first list the sheets of each file, then read
+each sheet in a task of its own, row by row; so a file with large sheets is
+not read by one task alone. A fault in any sheet rejects the file whole: its
+rows are left out and one row tells the error.
 
 ``to_batch`` turns decoded files into the three batch tables, so files are
 validated by exactly the same jobs as submitted workbooks.
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources import xlsx
-from ledgerline.sources.xlsx import SheetRow, read_workbook
+from ledgerline.sources.fs import saved
+from ledgerline.sources.xlsx import Sheet, SheetRow, list_sheets, read_sheet
 
 DECODED = (
     "submission_id bigint, path string, sheet_index int, sheet_name string, row_num int, cells array<string>, "
@@ -62,18 +63,41 @@ def _as_batch(file_id: int, path: str, rows: list, error: str | None = None) ->
     return pa.RecordBatch.from_pydict({**columns, **{c: [v] * len(rows) for c, v in same.items()}}, schema=_DECODED_ARROW)
 
 
-def _decode_batches(batches):
+SHEETS = "submission_id bigint, path string, content binary, index int, name string, part string, strings string, error string"
+
+
+def _list_batches(batches):
+    """A row per sheet with the file it is in, or one with the error of a file that can't be opened."""
+    schema = pa.schema([
+        ("submission_id", pa.int64()), ("path", pa.string()), ("content", pa.binary()), ("index", pa.int32()),
+        *[(c, pa.string()) for c in ("name", "part", "strings", "error")],
+    ])
     for batch in batches:
         for file_id, path, content in zip(*(batch.column(c) for c in ("submission_id", "path", "content"))):
-            file_id, path, content = file_id.as_py(), path.as_py(), content.as_py()
+            row = {"submission_id": file_id.as_py(), "path": path.as_py()}
             try:
-                for _ in read_workbook(content):
-                    pass
+                found = [{**row, "content": content.as_py(), **vars(sheet)} for sheet in list_sheets(content.as_py())]
+                out = pa.RecordBatch.from_pylist(found, schema)
             except Exception as e:  # any undecodable file becomes one error row
-                yield _as_batch(file_id, path, [SheetRow(None, None, None, None, None)], f"{type(e).__name__}: {e}")
+                out = pa.RecordBatch.from_pylist([{**row, "index": 0, "error": f"{type(e).__name__}: {e}"}], schema)
+            yield out
+
+
+def _decode_batches(batches):
+    """The rows of each sheet, up to its first fault."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            file_id, path = row["submission_id"], row["path"]
+            if row["error"] is not None:
+                yield _as_batch(file_id, path, [SheetRow(0, None, None, None, None)], row["error"])
                 continue
-            for rows in batched(read_workbook(content), OUTPUT_BATCH_ROWS):
-                yield _as_batch(file_id, path, rows)
+            try:
+                sheet = Sheet(row["index"], row["name"], row["part"], row["strings"])
+                for rows in batched(read_sheet(row["content"], sheet), OUTPUT_BATCH_ROWS):
+                    yield _as_batch(file_id, path, rows)
+            except Exception as e:
+                yield _as_batch(file_id, path, [SheetRow(row["index"], None, None, None, None)], f"{type(e).__name__}: {e}")
 
 
 def with_submission_ids(files: DataFrame) -> DataFrame:
@@ -89,7 +113,14 @@ def decode_files(files: DataFrame) -> DataFrame:
     """Decode every ``.xlsx`` file of a listing: sheet markers (``row_num`` null), rows, or an error row."""
     named = with_submission_ids(files).select("submission_id", "path", "content")
     _ship_decoder()
-    return named.mapInArrow(_decode_batches, DECODED)
+    sheets = named.mapInArrow(_list_batches, SHEETS)
+    # Dealt out in turn, so the sheets of one file go to different tasks.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    decoded = saved(sheets.repartition(tasks).mapInArrow(_decode_batches, DECODED), "decoded-sheets")
+    faults = decoded.where(F.col("read_error").isNotNull())
+    first = faults.groupBy("submission_id", "path").agg(F.min_by("read_error", "sheet_index").alias("read_error"))
+    errors = first.select(*[F.col(f.name) if f.name in first.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in decoded.schema])
+    return decoded.join(first, ["submission_id", "path"], "left_anti").select(*decoded.columns).unionAll(errors)
 
 
 def _ship_decoder() -> None:

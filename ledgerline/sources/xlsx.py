@@ -1,7 +1,7 @@
 """Decode one Office Open XML workbook (ECMA-376 SpreadsheetML) into sheet rows.
 
-This is the per-file step of the workbook scan; Spark runs it inside tasks,
-one file at a time, and parallelises across files. Only the standard library
+These are the steps of the workbook scan that Spark runs inside tasks: list the
+sheets of a file, then read one of them. Only the standard library
 is used: ``zipfile`` for the package and ``xml.etree.ElementTree.iterparse``
 for the parts, so a sheet is streamed row by row rather than built as a tree.
 
@@ -40,6 +40,10 @@ _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _REF = re.compile(r"^([A-Za-z]+)([0-9]*)$")
 
 
+#: The most rows and columns a sheet can have.
+LAST_ROW, LAST_COLUMN = 1_048_576, 16_384
+
+
 class WorkbookError(ValueError):
     """The bytes are not a workbook this reader can decode."""
 
@@ -56,7 +60,9 @@ class SheetRow:
 def _unescape(text: str) -> str:
     if "_x" not in text:
         return text
-    return _ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
+    text = _ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
+    # Escapes are UTF-16 units, so a character beyond U+FFFF takes two of them; half of one is an error.
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le")
 
 
 def column_index(ref: str) -> int:
@@ -67,6 +73,8 @@ def column_index(ref: str) -> int:
     n = 0
     for ch in m.group(1).upper():
         n = n * 26 + (ord(ch) - 64)
+    if n > LAST_COLUMN:
+        raise WorkbookError(f"no sheet has a column {ref!r}")
     return n - 1
 
 
@@ -158,6 +166,8 @@ def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, list[str | Non
             continue
         r = el.get("r")
         row_num = int(r) if r else last_row + 1
+        if not 1 <= row_num <= LAST_ROW:
+            raise WorkbookError(f"no sheet has a row {row_num}")
         last_row = row_num
         values: dict[int, str | None] = {}
         uncached: list[int] = []
@@ -179,8 +189,18 @@ def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, list[str | Non
         yield row_num, cells, uncached
 
 
-def read_workbook(content: bytes) -> Iterator[SheetRow]:
-    """Every sheet (a marker with ``row_num`` None) and every non-empty row of a workbook.
+@dataclass(frozen=True)
+class Sheet:
+    """A sheet of a workbook, the part that holds its rows, and the part with the workbook's texts."""
+
+    index: int
+    name: str
+    part: str
+    strings: str | None
+
+
+def list_sheets(content: bytes) -> list[Sheet]:
+    """The sheets of a workbook, in order.
 
     Raises :class:`WorkbookError` (or ``zipfile.BadZipFile``) for bytes that
     are not a readable workbook.
@@ -190,21 +210,32 @@ def read_workbook(content: bytes) -> Iterator[SheetRow]:
     wb_dir = posixpath.dirname(wb_part)
     rels_name = posixpath.join(wb_dir, "_rels", posixpath.basename(wb_part) + ".rels")
     rels = _relationships(zf, rels_name, wb_dir)
-    shared_part = next((p for t, p in rels.values() if t == SHARED_STRINGS), None)
-    shared = _shared_strings(zf, shared_part)
+    strings = next((p for t, p in rels.values() if t == SHARED_STRINGS), None)
     sheets = []
     for _, el in iterparse(io.BytesIO(_part(zf, wb_part))):
         if el.tag == f"{MAIN}sheet":
             sheets.append((el.get("name"), el.get(f"{DOC_REL}id")))
     if not sheets:
         raise WorkbookError("workbook lists no sheets")
-    for index, (name, rid) in enumerate(sheets, start=1):
+    for name, rid in sheets:
         if rid not in rels:
             raise WorkbookError(f"sheet {name!r} has no part")
-        part = rels[rid][1]
-        if part not in zf.namelist():
-            raise WorkbookError(f"missing part {part}")
-        yield SheetRow(index, name, None, None, None)
-        with zf.open(part) as stream:
-            for row_num, cells, uncached in _sheet_rows(stream, shared):
-                yield SheetRow(index, name, row_num, cells, uncached)
+        if rels[rid][1] not in zf.namelist():
+            raise WorkbookError(f"missing part {rels[rid][1]}")
+    return [Sheet(index, name, rels[rid][1], strings) for index, (name, rid) in enumerate(sheets, start=1)]
+
+
+def read_sheet(content: bytes, sheet: Sheet) -> Iterator[SheetRow]:
+    """A marker with ``row_num`` None, then every non-empty row of one sheet."""
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    shared = _shared_strings(zf, sheet.strings)
+    yield SheetRow(sheet.index, sheet.name, None, None, None)
+    with zf.open(sheet.part) as stream:
+        for row_num, cells, uncached in _sheet_rows(stream, shared):
+            yield SheetRow(sheet.index, sheet.name, row_num, cells, uncached)
+
+
+def read_workbook(content: bytes) -> Iterator[SheetRow]:
+    """The rows of all sheets of a workbook, one sheet after the other."""
+    for sheet in list_sheets(content):
+        yield from read_sheet(content, sheet)

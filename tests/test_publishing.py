@@ -13,8 +13,8 @@ from ledgerline.plans.files import publish_workbook_files
 from ledgerline.plans.publish import publish_reviewed, stage_for_review
 from ledgerline.sources.stores import LedgerStore, StageStore
 from ledgerline.sources.tables import TEAMS, WORKBOOK_FILES
-from ledgerline.sources.workbooks import workbook_scan
-from xlsx_writer import golden_workbook
+from ledgerline.sources.workbooks import decode_files, workbook_scan
+from xlsx_writer import golden_workbook, workbook_bytes
 
 AT = dt.datetime(2025, 6, 1, 8)
 
@@ -43,6 +43,45 @@ def test_a_fault_in_the_last_sheet_gives_one_error_row(spark):
     assert len(scanned) == 1 and scanned[0].read_error.startswith("ParseError")
 
 
+def with_cell(text: str, row: str = "9") -> bytes:
+    """A workbook with one more row in its first sheet (damage made up for the test)."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(golden_workbook())) as old, zipfile.ZipFile(out, "w") as new:
+        first = min((n for n in old.namelist() if "worksheets/" in n), key=lambda n: (len(n), n))
+        for name in old.namelist():
+            data = old.read(name)
+            if name == first:
+                cell = f'<row r="{row}"><c t="inlineStr"><is><t>{text}</t></is></c></row></sheetData>'
+                data = data.replace(b"</sheetData>", cell.encode())
+            new.writestr(name, data)
+    return out.getvalue()
+
+
+def test_damaged_files_are_one_error_row_each_beside_a_good_one(spark):
+    landed = [
+        ("good.xlsx", golden_workbook()), ("half.xlsx", with_cell("_xD83D_")), ("pair.xlsx", with_cell("_xD83D__xDE00_")),
+        ("far.xlsx", with_cell("x", "99999999999")), ("zero.xlsx", with_cell("x", "0")), ("letters.xlsx", with_cell("x", "a")),
+        ("cut.xlsx", golden_workbook()[:500]),
+    ]
+    rows = workbook_scan(files(spark, *landed)).collect()
+    errors = {r.path: r.read_error.split(":")[0] for r in rows if r.read_error}
+    assert errors == {
+        "half.xlsx": "UnicodeDecodeError", "far.xlsx": "WorkbookError", "zero.xlsx": "WorkbookError", "letters.xlsx": "ValueError",
+        "cut.xlsx": "BadZipFile",
+    }
+    counts = {p: sum(r.path == p for r in rows) for p, _ in landed}
+    assert counts == {**dict.fromkeys(errors, 1), "good.xlsx": 21, "pair.xlsx": 22}
+    assert [r.cells for r in rows if r.path == "pair.xlsx" and r.row_num == 9] == [["\U0001f600"]]
+
+
+def test_sheets_of_one_file_are_read_by_several_tasks(spark):
+    sheets = [(f"Sheet {i}", [[str(i)] * 3] * 50) for i in range(5)]
+    decoded = decode_files(files(spark, ("large.xlsx", workbook_bytes(sheets))))
+    assert decoded.where("row_num IS NOT NULL").count() == 250
+    # Each task that read something wrote a file.
+    assert len(decoded.inputFiles()) == 5
+
+
 def test_files_reach_the_ledger_once(spark, work):
     teams = spark.createDataFrame([(3, "Equipe 3", None), (4, "Equipe 4", None)], TEAMS)
     store = LedgerStore(spark, f"{work}/ledger")
