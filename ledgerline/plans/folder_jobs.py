@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ledgerline.operators import browse, checks, coverage, dimensions, layout, publish, reconcile, resends, rows, summary
 from ledgerline.plans import files as file_plans
 from ledgerline.plans import publish as publish_plans
+from ledgerline.plans import repair
 from ledgerline.plans import seed as seed_plans
+from ledgerline.plans import team_workbooks as workbook_plans
 from ledgerline.plans import validate as validate_plans
 from ledgerline.sources.fs import new_work_dir
 from ledgerline.sources.stores import AnalyticsStore, LedgerStore, RawArchive, SnapshotTable, StageStore, TeamExport
@@ -365,6 +367,12 @@ def validate_submissions(spark, folder):
     return validate_plans.validate_submissions(_batch(spark, folder), root, StageStore(spark, f"{root}/staged"))
 
 
+def repair_submissions(spark, folder):
+    """Repair the cells that are only written wrongly, judge their submissions again and stage those accepted."""
+    root = new_work_dir(spark, "repair")
+    return repair.repair_submissions(_checked_batch(spark, folder), root, StageStore(spark, f"{root}/staged"))
+
+
 def _store_with_ledger(spark, folder, root) -> LedgerStore:
     store = LedgerStore(spark, f"{root}/ledger").create()
     store.import_rows(_ledger(spark, folder))
@@ -417,6 +425,13 @@ def workbook_scan(spark, folder):
     return scan_files(read_table(spark, folder, "workbook_files"))
 
 
+def team_workbooks(spark, folder):
+    """Write the latest figures of every team as a workbook and read the files back."""
+    root = f"{new_work_dir(spark, 'team-workbooks')}/envios"
+    workbook_plans.write_team_workbooks(read_table(spark, folder, "teams"), _ledger(spark, folder), root)
+    return workbook_plans.read_team_workbooks(spark, root)
+
+
 def validate_workbook_files(spark, folder):
     root = new_work_dir(spark, "files")
     return file_plans.validate_workbook_files(spark, read_table(spark, folder, "workbook_files"), root)
