@@ -99,28 +99,11 @@ def _unknown_teams(batch: Batch) -> DataFrame:
 
 def check_constraints(batch: Batch) -> DataFrame:
     """Values the ledger cannot store, and teams that do not exist, before anything is written."""
-    parts = []
+    columns = ["submission_id", "rule", "sheet_index", "row_num", "position"]
+    out = _row_issues(batch).where(F.col("rule").isin("cod_range", "value_range")).select(*columns)
     if batch.check_teams and batch.teams is not None:
-        parts.append(
-            _unknown_teams(batch).select(
-                "submission_id", F.lit("unknown_team").alias("rule"),
-                _null("int").alias("sheet_index"), _null("int").alias("row_num"), _null("int").alias("position"),
-            )
-        )
-    cod = F.col("cod")
-    parts.append(
-        data_rows(batch)
-        .where(cod.isNotNull() & ((cod < SMALLINT_MIN) | (cod > SMALLINT_MAX)))
-        .select("submission_id", F.lit("cod_range").alias("rule"), "sheet_index", "row_num", _null("int").alias("position"))
-    )
-    parts.append(
-        month_cells(batch)
-        .where(out_of_range(F.col("value"), batch.spec.value_limit))
-        .select("submission_id", F.lit("value_range").alias("rule"), "sheet_index", "row_num", "position")
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        nowhere = [_null("int").alias(c) for c in columns[2:]]
+        out = _unknown_teams(batch).select("submission_id", F.lit("unknown_team").alias("rule"), *nowhere).unionAll(out)
     return out
 
 

@@ -7,7 +7,8 @@ issues and verdicts into a partition named after the batch id with dynamic
 partition overwrite, so a replayed micro-batch replaces its own output and
 never doubles it. Files already judged with the same path and content are
 skipped by an anti-join against earlier verdicts, which keeps the stream's
-state in the output table rather than in the state store.
+state in the output table rather than in the state store. Verdicts lie in
+buckets by path, and a micro-batch reads only those of the paths that arrived.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ from ledgerline.sources.workbooks import is_workbook_name
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 VERDICTS = "verdicts"
 ISSUES = "issues"
+VERDICT_TABLE = (
+    "path string, accepted boolean, first_rule string, issue_count bigint, valid_count bigint, invalid_count bigint, "
+    "content_sha256 string, bucket int, batch_id int"
+)
+BUCKETS = 64
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -43,24 +49,34 @@ def _judge(spark: SparkSession, out_root: str):
         files = files.groupBy("path").agg(latest).select("file.*")
         verdict_path = f"{out_root}/{VERDICTS}"
         if exists(spark, verdict_path):
-            # The folder holds no data file while no workbook has arrived, so the columns are named here.
-            seen = spark.read.schema("path string, content_sha256 string, batch_id int").parquet(verdict_path).where(F.col("batch_id") < batch_id).select("path", "content_sha256")
-            files = files.join(seen, ["path", "content_sha256"], "left_anti")
+            arrived = [r["bucket"] for r in files.select(_bucket()).distinct().collect()]
+            seen = judged(spark, out_root).where(F.col("bucket").isin(arrived) & (F.col("batch_id") < batch_id))
+            files = files.join(seen.select("path", "content_sha256"), ["path", "content_sha256"], "left_anti")
         run_root = f"{out_root}/_runs/batch={batch_id}"
         files.write.mode("overwrite").parquet(f"{run_root}/files")
         files = spark.read.parquet(f"{run_root}/files")
         verdicts = validate_workbook_files(spark, files, run_root)
         shas = files.select("path", "content_sha256")
         _write_partition(spark.read.parquet(f"{run_root}/issues"), batch_id, f"{out_root}/{ISSUES}")
-        _write_partition(verdicts.join(shas, "path", "inner"), batch_id, verdict_path)
+        _write_partition(verdicts.join(shas, "path", "inner").withColumn("bucket", _bucket()), batch_id, verdict_path, "bucket")
 
     return run
 
 
-def _write_partition(df: DataFrame, batch_id: int, path: str) -> None:
+def _bucket():
+    return F.pmod(F.xxhash64("path"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def judged(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every verdict so far; none before the first workbook arrived."""
+    path = f"{out_root}/{VERDICTS}"
+    return spark.read.schema(VERDICT_TABLE).parquet(path) if exists(spark, path) else spark.createDataFrame([], VERDICT_TABLE)
+
+
+def _write_partition(df: DataFrame, batch_id: int, path: str, *within: str) -> None:
     df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(path)
+    ).partitionBy(*within, "batch_id").parquet(path)
 
 
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -118,6 +134,6 @@ def start_file_validation(
 
 def file_verdicts(spark: SparkSession, out_root: str) -> DataFrame:
     """Current verdict per path: the latest micro-batch that judged it."""
-    v = spark.read.parquet(f"{out_root}/{VERDICTS}")
+    v = judged(spark, out_root)
     latest = v.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
     return v.join(latest, ["path", "batch_id"], "left_semi").select(*FILE_VERDICT_COLUMNS)

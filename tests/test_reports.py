@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import KEY_HEADERS, BatchBuilder, golden_sheets
 from ledgerline.functions.brazil import br_datetime
-from ledgerline.operators import browse, coverage, dimensions, layout, publish, reconcile, resends, rows, summary
+from ledgerline.operators import browse, checks, coverage, dimensions, layout, publish, reconcile, resends, rows, summary
 from ledgerline.plans import folder_jobs
 from ledgerline.sources.tables import LEDGER, LOGINS, TEAMS, USERS
 from ledgerline.spec import REQUIRED_SHEETS, STAGE_PAGE_SIZE
@@ -252,3 +252,17 @@ def test_totals_as_they_stood_each_month(spark):
         (dt.date(2025, 2, 1), Decimal(2), 1), (dt.date(2025, 3, 1), Decimal(7), 2), (dt.date(2025, 4, 1), Decimal(7), 2),
         (dt.date(2025, 5, 1), Decimal(15), 2), (dt.date(2025, 6, 1), Decimal(15), 2),
     ]
+
+
+def test_values_the_ledger_cannot_store(spark):
+    headers = KEY_HEADERS + ["Jan/25", "Fev/25"]
+    rows = [
+        ["40000", "x", "Select", "p", "1", "1e28"], ["-32768", "x", "Select", "p", "-1e28", "9999999999999999999999999999"],
+        ["32767", "x", "Select", "p", "0", "9e27"], ["-32769", "x", "Select", "p", "n/d", "1"],
+    ]
+    sheets = [("RESULTADO", headers, rows), ("CONTABIL", headers, rows[2:3])]
+    builder = BatchBuilder().submission(1, 77, sheets).submission(2, 1, [("RESULTADO", headers, rows[2:3])])
+    assert found(checks.check_constraints(builder.batch(spark))) == sorted([
+        (1, "unknown_team", None, None, None), (1, "cod_range", 1, 2, None), (1, "cod_range", 1, 5, None),
+        (1, "value_range", 1, 2, 5), (1, "value_range", 1, 3, 4), (1, "value_range", 1, 3, 5),
+    ], key=lambda r: tuple((v is None, v) for v in r))

@@ -112,6 +112,14 @@ def test_stream_judges_each_file_once(spark, work):
     assert {r.path: r["count"] for r in judged} == {"l/a.xlsx": 1, "l/b.xlsx": 1}
 
 
+def test_no_verdicts_before_the_first_workbook(spark, work):
+    listing = f"{work}/listing"
+    spark.createDataFrame([("l/readme.txt", None, 1, b"x")], WORKBOOK_FILES).write.parquet(listing)
+    assert file_verdicts(spark, f"{work}/out").collect() == []
+    start_file_validation(spark, listing_stream(spark, listing), f"{work}/out", f"{work}/marks").awaitTermination()
+    assert file_verdicts(spark, f"{work}/out").collect() == []
+
+
 def test_landing_folder_stream(spark, work):
     import os
 
