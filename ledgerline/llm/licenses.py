@@ -44,6 +44,9 @@ SENTENCES = {
     "cc-by-4": "licensed under cc by 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
     "cc0-waived": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+    "mpl-subject": "this source code form is subject to the terms of the mozilla public license v",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-older-grant": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "all-rights": "all rights reserved",
 }
 #: Licences and the sentences that show them, in order; several rules may name one licence.
@@ -69,8 +72,30 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC0-1.0", ["cc0-waived"]),
+    ("MPL-2.0", ["mpl-subject"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-older-grant"]),
     ("all rights reserved", ["all-rights"]),
 ]
+#: Other licences of the GNU family, whose notices differ in the name and the version only.
+GNU = [("GPL", "general", "2.0"), ("LGPL", "lesser general", "2.1"), ("LGPL", "lesser general", "3.0"), ("AGPL", "affero general", "3.0")]
+
+
+def _add_gnu(short: str, name: str, version: str) -> None:
+    """Known sentences and rules for one notice, which a semicolon or a comma may divide before its version."""
+    number = version.removesuffix(".0")
+    terms = f"you can redistribute it and or modify it under the terms of the gnu {name} public license as published by the free software foundation"
+    later = f"either version {number.replace('.', ' ')} of the license or at your option any later version"
+    parts = {f"{short.lower()}-terms": terms, f"gpl-{number}-or-later": later, f"{short.lower()}-terms-{number}-or-later": f"{terms} {later}"}
+    SENTENCES.update(parts)
+    first, second, whole = parts
+    RULES.extend([(f"{short}-{version}-or-later", [first, second]), (f"{short}-{version}-or-later", [whole])])
+
+
+for _notice in GNU:
+    _add_gnu(*_notice)
+#: A line that names licences by their identifiers, joined by AND and OR; what follows WITH is an exception.
+IDENTIFIERS = r"SPDX-License-Identifier:([^\r\n]*)"
 #: Each known sentence holds one of these, so that most texts need no closer look.
 MARKS = ["licen", "permi", "rights", "free software"]
 #: Sentences end at a line without words, or at a stop, semicolon or colon before white space.
@@ -90,7 +115,7 @@ def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Returns a row per row of ``docs``: ``id``, ``sentences`` (known licence
     sentences in text order, each with the number of its place in the text;
     short notices on lines of their own without stops share one) and
-    ``licenses`` (sorted, without repeats). Of two rules for the same sentences
+    ``licenses`` (sorted, without repeats, with those of SPDX lines). Of two rules for the same sentences
     the longer one holds. Null texts and texts without licence sentences have
     empty lists. Other columns of ``docs`` are not looked at.
     """
@@ -106,7 +131,10 @@ def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         lambda s: F.transform(found_in(s), lambda w: F.struct(s["place"].alias("place"), name(w).alias("name"))),
     )
     known = F.coalesce(F.flatten(read), F.array().cast("array<struct<place:int,name:string>>"))
-    rows = texts.select("id", known.alias("sentences"))
+    lines = F.when(F.contains("text", F.lit("SPDX-")), F.regexp_extract_all("text", F.lit(IDENTIFIERS), F.lit(1)))
+    plain = F.regexp_replace(F.array_join(lines, " "), r"\bWITH\s+\S+|\b(?:AND|OR)\b", " ")
+    named = F.coalesce(F.regexp_extract_all(plain, F.lit("([A-Za-z0-9][A-Za-z0-9.+-]*)"), F.lit(1)), F.array().cast("array<string>"))
+    rows = texts.select("id", known.alias("sentences"), named.alias("named"))
     row = F.concat(F.lit(" "), F.array_join(F.transform("sentences", lambda s: s["name"]), "  "), F.lit(" "))
     found = []
     for license_, rule in RULES:
@@ -117,4 +145,4 @@ def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 holds = holds & ~F.contains(F.col("row"), needle(longer))
         found.append(F.when(holds, F.lit(license_)))
     rows = rows.withColumn("row", row)
-    return rows.select("id", "sentences", F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))).alias("licenses"))
+    return rows.select("id", "sentences", F.array_sort(F.array_union(F.array_compact(F.array(*found)), F.col("named"))).alias("licenses"))

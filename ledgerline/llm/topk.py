@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.embeddings import matrix, usable
-from ledgerline.llm.shared import grouped, numbers, partitions
+from ledgerline.llm.shared import grouped, numbers, partitions, saved
 
 CANDIDATES = 8192
 QUERIES = 1024
@@ -31,9 +31,9 @@ def _remaining(rows: np.ndarray, step: int) -> np.ndarray:
     return np.sqrt(np.stack([squares[:, e] for e in ends] + [np.zeros(len(rows))]))
 
 
-def best(query: np.ndarray, own: int, columns: np.ndarray, ids: np.ndarray, left_q, left_c, head, k: int) -> tuple[np.ndarray, list[int]]:
-    """Ids and scores of the ``k`` best candidates but for ``own``; ``columns`` holds a dimension per row."""
-    alive = np.flatnonzero(ids != own)
+def best(query: np.ndarray, others: np.ndarray, columns: np.ndarray, ids: np.ndarray, left_q, left_c, head, k: int) -> tuple[np.ndarray, list[int]]:
+    """Ids and scores of the ``k`` best candidates among ``others``; ``columns`` holds a dimension per row."""
+    alive = np.flatnonzero(others)
     score = head[alive]
     slack = 1e-9 * (1 + np.sqrt((query * query).sum()) * float(left_c[0].max(initial=0)))
     for b, start in enumerate(range(0, len(query), COLUMNS)):
@@ -65,16 +65,19 @@ def top_scores(
 
     Rows without an id, and vectors that are null, empty or hold a null or
     non-finite component, take no part. Vectors of different lengths are not
-    compared. Scores outside the range of a long stand at its end.
+    compared. Scores outside the range of a long stand at its end. Rows that
+    repeat an id are rows of their own: each asks for itself, with a list of
+    its own, and finds the others.
     """
     rows = vectors.select(
         F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"), is_query.alias("asks")
     )
     rows = rows.where(F.col("id").isNotNull() & usable("vector")).withColumn("size", F.size("vector"))
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     n, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     slabs, blocks = max(1, -(-n // CANDIDATES)), max(1, -(-asked // QUERIES))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    part = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    part = lambda count: F.pmod(F.xxhash64("row"), F.lit(count)).cast("int")
     candidates = rows.withColumn("slab", part(slabs)).withColumn("block", every(blocks)).withColumn("asks", F.lit(False))
     queries = rows.where("asks").withColumn("block", part(blocks)).withColumn("slab", every(slabs))
     keys = ["size", "slab", "block"]
@@ -82,7 +85,7 @@ def top_scores(
 
     def search(batches):
         for group in grouped(batches, keys):
-            asks, ids = numbers(group["asks"]).astype(bool), numbers(group["id"])
+            asks, ids, rows = numbers(group["asks"]).astype(bool), numbers(group["id"]), numbers(group["row"])
             if not asks.any():
                 continue
             whole = np.floor(scale * matrix(group["vector"]))
@@ -91,12 +94,12 @@ def top_scores(
             left_q, left_c = _remaining(wanted, COLUMNS), _remaining(others, COLUMNS)
             head = wanted[:, :COLUMNS] @ columns[:COLUMNS]
             found = []
-            for i, own in enumerate(ids[asks].tolist()):
-                near, scores = best(wanted[i], own, columns, ids[~asks], left_q[:, i], left_c, head[i], k)
-                found += zip([own] * len(near), near.tolist(), scores)
+            for i, (own, row) in enumerate(zip(ids[asks].tolist(), rows[asks].tolist())):
+                near, scores = best(wanted[i], rows[~asks] != row, columns, ids[~asks], left_q[:, i], left_c, head[i], k)
+                found += zip([own] * len(near), [row] * len(near), near.tolist(), scores)
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["query_id", "id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["query_id", "row", "id", "score"])
 
-    found = met.sortWithinPartitions(*keys, "id").mapInArrow(search, "query_id bigint, id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    found = met.sortWithinPartitions(*keys, "id").mapInArrow(search, "query_id bigint, row bigint, id bigint, score bigint")
+    order = Window.partitionBy("query_id", "row").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

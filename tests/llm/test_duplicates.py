@@ -115,6 +115,14 @@ def test_top_scores_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in topk.top_scores(df, df["vec_id"] % 10 == 0).collect()} == expected
 
 
+def test_rows_that_repeat_an_id_ask_for_themselves(spark, rows):
+    table = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (10, [0.0, 2.0]), (3, [0.5, 0.5])]
+    df = spark.createDataFrame(table, "vec_id long, embedding array<double>")
+    assert rows(topk.top_scores(df, df["vec_id"] == 10, k=2, scale=2)) == {
+        (10, 1, 10, 4): 2, (10, 2, 3, 2): 2, (10, 1, 3, 4): 1, (10, 2, 10, 0): 1,
+    }
+
+
 @pytest.mark.parametrize("bucket", [20_000, 1])
 def test_repeated_passages_equal_brute_force(docs, monkeypatch, bucket):
     monkeypatch.setattr(suffixes, "BUCKET_NAME", bucket)

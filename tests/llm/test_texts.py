@@ -163,8 +163,29 @@ modification, are permitted provided that the following conditions are met:
    this software without specific prior written permission."""
 
 
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+def test_identifiers_name_licenses(docs):
+    table = [(1, "// SPDX-License-Identifier: MIT\ncode"), (2, "/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR Apache-2.0 */"), (3, "SPDX-License-Identifier:"), (4, "SPDX-")]
+    found = {r["id"]: r["licenses"] for r in licenses.license_scan(docs(table)).collect()}
+    assert found == {1: ["MIT"], 2: ["Apache-2.0", "GPL-2.0+"], 3: [], 4: []}
+    assert licenses.license_scan(docs([])).collect() == []
+
+
 def test_wrapped_license_headers_are_found(docs):
-    headers = {"Apache-2.0": APACHE, "MIT": MIT, "GPL-3.0-or-later": GPL, "BSD-3-Clause": BSD}
+    headers = {"Apache-2.0": APACHE, "MIT": MIT, "GPL-3.0-or-later": GPL, "BSD-3-Clause": BSD, "LGPL-2.1-or-later": LGPL, "MPL-2.0": MPL, "ISC": ISC}
+    headers["GPL-2.0-or-later"] = GPL.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2")
+    headers["AGPL-3.0-or-later"] = GPL.replace("GNU General", "GNU Affero General")
     older = GPL.replace("software:", "software;").replace("Foundation,", "Foundation;")
     texts = [(n, t) for n, t in [*headers.items(), ("GPL-3.0-or-later", older)]]
     texts += [(n, "/*\r\n" + "\r\n".join(f" * {line}" for line in t.split("\n")) + "\r\n */\r\nint main") for n, t in texts]
