@@ -160,15 +160,14 @@ class Classifier:
             rate = (labels.sum() + 0.5) / (len(labels) + 1)
             return cls({}, math.log(rate / (1 - rate)))
         at = {t: i for i, t in enumerate(telling)}
-        x = np.zeros((len(terms), len(at) + 1), np.float32)
-        x[:, -1] = 1
-        for row, own in zip(x, terms):
-            row[[at[t] for t in own]] = 1
-        w, moved, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
-        ridge = np.full(x.shape[1], RIDGE)
-        ridge[-1] = 0
+        # Each text holds few of the terms, so only these are kept: which text, and which term.
+        text = np.repeat(np.arange(len(terms)), [len(own) for own in terms])
+        term = np.array([at[t] for own in terms for t in own], np.int64)
+        w, moved, speed = np.zeros(len(at) + 1), np.zeros(len(at) + 1), np.zeros(len(at) + 1)
         for step in range(1, 401):
-            slope = x.T @ (1 / (1 + np.exp(-(x @ w))) - labels) / len(labels) + ridge * w
+            score = np.bincount(text, w[term], len(terms)) + w[-1]
+            off = (1 / (1 + np.exp(-score)) - labels) / len(labels)
+            slope = np.append(np.bincount(term, off[text], len(at)) + RIDGE * w[:-1], off.sum())
             moved, speed = 0.9 * moved + 0.1 * slope, 0.999 * speed + 0.001 * slope**2
             w = w - 0.05 * (moved / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.999**step)) + 1e-8)
         return cls({t: float(w[i]) for t, i in at.items()}, float(w[-1]))
