@@ -185,8 +185,10 @@ class StageStore:
     def withdraw(self, submissions: DataFrame) -> None:
         """Take the rows of these submissions (``submission_id``) off the stage; those not staged don't matter."""
         staged = self.read().join(submissions, "submission_id", "left_semi").select("submission_id").distinct()
-        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.read().schema if f.name != "submission_id"]
-        self.write(saved(staged, "withdrawn").select("submission_id", *blank))
+        staged = saved(staged, "withdrawn")
+        if not staged.isEmpty():
+            blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.read().schema if f.name != "submission_id"]
+            self.write(staged.select("submission_id", *blank))
 
 
 STAGED_FIELDS = [
