@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -182,3 +183,15 @@ def test_staged_wide_view_of_one_submission(spark, work):
     assert res.month_values == {"Jan/25": 150000.0, "Fev/25": -250.5, "Mar/25": 0.0}
     plan = wide._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(submission_id" in plan and "= 9)" in plan
+
+
+def test_a_folder_per_version_holds_one_file(spark, work):
+    rows = spark.sql("SELECT smallint(1) cod, 'a' itens_periodo, 's' segmentos, '' file_paths, 'CONTABIL' sheet_name, t team_name, "
+                     "date'2025-01-01' dat_ref, decimal(2.5) value, v version, timestamp'2025-01-02 03:04:05' updated_at "
+                     "FROM (SELECT explode(array('Câmbio – 50%/50%', 'B', NULL)) t), (SELECT explode(array(1, 2)) v), range(3)")
+    store = LedgerStore(spark, f"{work}/ledger").create()
+    for _ in range(2):
+        store.write_versions(rows, "run")
+    assert sorted(map(tuple, store.files().select(*rows.columns).collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    folders = [files for _, _, files in os.walk(store.data_path) if files]
+    assert [len(files) for files in folders] == [1] * 6
