@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from builders import CORRECTED, BatchBuilder, golden_sheets
-from ledgerline.operators import browse, checks, publish
+from ledgerline.operators import browse, checks, publish, reconcile
 from ledgerline.plans.publish import publish_batch
 from ledgerline.sources.stores import LedgerStore
 from ledgerline.sources.tables import Batch, read_table
@@ -55,3 +55,9 @@ def test_store_latest_snapshot_reads_only_latest_versions(spark, work):
     assert "dynamicpruning" in _plan(latest).lower()
     history = sorted(tuple(r)[:2] + (r.row_count,) for r in store.version_history().collect())
     assert history == [("Equipe 0", 1, 17), ("Equipe 0", 2, 17)]
+
+
+def test_balance_sums_shuffle_rows_not_cells(spark):
+    batch = BatchBuilder().submission(1, 0, golden_sheets()).batch(spark)
+    plan = _plan(reconcile.pivot_sheets(batch))
+    assert "Exchange" not in plan[: plan.index("Generate inline")]
