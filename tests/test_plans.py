@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from builders import CORRECTED, BatchBuilder, golden_sheets
-from ledgerline.operators import browse, checks, publish, reconcile
+from ledgerline.operators import browse, checks, publish, reconcile, rows
 from ledgerline.plans.publish import publish_batch
 from ledgerline.sources.stores import LedgerStore
 from ledgerline.sources.tables import Batch, read_table
@@ -50,8 +50,8 @@ def test_store_latest_snapshot_reads_only_latest_versions(spark, work):
     for sid in (1, 2):
         publish_batch(BatchBuilder().submission(sid, 0, golden_sheets(CORRECTED)).batch(spark), store, f"{work}/run{sid}")
     latest = store.latest_snapshot()
-    rows = latest.collect()
-    assert len(rows) == 17 and {r.version for r in rows} == {2}
+    found = latest.collect()
+    assert len(found) == 17 and {r.version for r in found} == {2}
     assert "dynamicpruning" in _plan(latest).lower()
     history = sorted(tuple(r)[:2] + (r.row_count,) for r in store.version_history().collect())
     assert history == [("Equipe 0", 1, 17), ("Equipe 0", 2, 17)]
@@ -61,3 +61,14 @@ def test_balance_sums_shuffle_rows_not_cells(spark):
     batch = BatchBuilder().submission(1, 0, golden_sheets()).batch(spark)
     plan = _plan(reconcile.pivot_sheets(batch))
     assert "Exchange" not in plan[: plan.index("Generate inline")]
+
+
+def test_rows_meet_their_layouts_without_a_sort(spark):
+    batch = BatchBuilder().submission(1, 0, golden_sheets()).batch(spark)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(rows.data_rows(batch))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin [submission_id" in plan[: plan.index("Exchange")] and "Sort [" not in plan[: plan.index("Exchange")]
