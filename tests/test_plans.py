@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from builders import CORRECTED, BatchBuilder, golden_sheets
+from builders import CORRECTED, KEY_HEADERS, BatchBuilder, golden_sheets
 from ledgerline.operators import browse, checks, publish, reconcile, rows
 from ledgerline.plans.publish import publish_batch
 from ledgerline.sources.stores import LedgerStore
@@ -72,3 +72,18 @@ def test_rows_meet_their_layouts_without_a_sort(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "ShuffledHashJoin [submission_id" in plan[: plan.index("Exchange")] and "Sort [" not in plan[: plan.index("Exchange")]
+
+
+def test_long_and_short_amounts_balance_exactly(spark):
+    def sheets(result, accounting, notional):
+        row = lambda text: ["1001", "Linha", "Select", None, text]
+        amounts = zip(("RESULTADO", "CONTABIL", "FICTICIO"), (result, accounting, notional))
+        return [(name, [*KEY_HEADERS, "Jan/25"], [row(text)]) for name, text in amounts]
+
+    builder = BatchBuilder().submission(1, 0, sheets("9999999999.9999", "9999999999.9898", ""))
+    builder.submission(2, 0, sheets("9999999999.9999", "9999999999.9899", None))
+    builder.submission(3, 0, sheets("0.0100000001", "0", "0")).submission(4, 0, sheets("1e20", " 1e20", "-0.02"))
+    batch = builder.batch(spark)
+    found = {r.submission_id: str(r["diff"]) for r in reconcile.reconcile_balance(batch).collect()}
+    assert found == {1: "0.0101000000", 3: "0.0100000001", 4: "0.0200000000"}
+    assert "cast(rint(" in _plan(reconcile.pivot_sheets(batch)).lower()
