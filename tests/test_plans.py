@@ -74,6 +74,11 @@ def test_rows_meet_their_layouts_without_a_sort(spark):
     assert "ShuffledHashJoin [submission_id" in plan[: plan.index("Exchange")] and "Sort [" not in plan[: plan.index("Exchange")]
 
 
+def test_saved_batches_are_judged_once(spark):
+    batch = BatchBuilder().submission(1, 0, golden_sheets()).batch(spark, save_rows=True)
+    assert "Exchange" not in _plan(checks.submission_verdict(batch))
+
+
 def test_long_and_short_amounts_balance_exactly(spark):
     def sheets(result, accounting, notional):
         row = lambda text: ["1001", "Linha", "Select", None, text]
