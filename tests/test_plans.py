@@ -92,3 +92,17 @@ def test_long_and_short_amounts_balance_exactly(spark):
     found = {r.submission_id: str(r["diff"]) for r in reconcile.reconcile_balance(batch).collect()}
     assert found == {1: "0.0101000000", 3: "0.0100000001", 4: "0.0200000000"}
     assert "cast(rint(" in _plan(reconcile.pivot_sheets(batch)).lower()
+
+
+def test_publishing_deals_out_whole_rows(spark, work, monkeypatch):
+    """Fifteen rows with seventeen amounts go to their version before they are cut into cells."""
+    dealt, write = [], LedgerStore.write_versions
+
+    def watched(store, rows, *args):
+        dealt.append(rows.count())
+        write(store, rows, *args)
+
+    monkeypatch.setattr(LedgerStore, "write_versions", watched)
+    store = LedgerStore(spark, f"{work}/ledger")
+    publish_batch(BatchBuilder().submission(1, 0, golden_sheets(CORRECTED)).batch(spark), store, f"{work}/run")
+    assert dealt == [15] and store.read().count() == 17
