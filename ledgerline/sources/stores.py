@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.folders import replace_folders
+from ledgerline.sources.folders import folder_name, replace_folders
 from ledgerline.sources.fs import create_new, exists, fs_path, list_names, saved
 from ledgerline.sources.tables import LEDGER_COLUMNS
 
@@ -178,12 +178,12 @@ class StageStore:
         replace_folders(staged.select(*STAGED_FIELDS).repartition("submission_id"), self.path, "submission_id")
 
     def read(self, submission_id: int | None = None) -> DataFrame:
-        if not exists(self.spark, self.path):
+        """The staged rows, of one submission if given: then no other folder is even listed."""
+        path = self.path if submission_id is None else f"{self.path}/{folder_name('submission_id', submission_id)}"
+        if not exists(self.spark, path):
             return _empty(self.spark, STAGED)
-        df = self.spark.read.schema(STAGED).parquet(self.path).where(F.col("sheet_index").isNotNull())
-        if submission_id is not None:
-            df = df.where(F.col("submission_id") == F.lit(submission_id))
-        return df
+        files = self.spark.read.schema(STAGED).option("basePath", self.path).parquet(path)
+        return files.where(F.col("sheet_index").isNotNull())
 
     def withdraw(self, submissions: DataFrame) -> None:
         """Take the rows of these submissions (``submission_id``) off the stage; those not staged don't matter."""

@@ -195,3 +195,12 @@ def test_a_folder_per_version_holds_one_file(spark, work):
     assert sorted(map(tuple, store.files().select(*rows.columns).collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
     folders = [files for _, _, files in os.walk(store.data_path) if files]
     assert [len(files) for files in folders] == [1] * 6
+
+
+def test_one_staged_submission_is_read_without_the_others(spark, work):
+    builder = BatchBuilder().submission(1, 0, golden_sheets(CORRECTED)).submission(2, 1, golden_sheets(CORRECTED))
+    stage = StageStore(spark, f"{work}/staged")
+    stage_write(builder.batch(spark), stage)
+    one = stage.read(2)
+    assert len(one.inputFiles()) == 1 and {r.submission_id for r in one.collect()} == {2}
+    assert stage.read(3).isEmpty()
