@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.checks import submission_verdict
 from ledgerline.operators.ranking import row_number_within
-from ledgerline.operators.rows import month_cells
+from ledgerline.operators.rows import data_rows, month_cells
 from ledgerline.sources.tables import Batch
 
 
@@ -50,10 +50,14 @@ def publishable_cells(batch: Batch) -> DataFrame:
 
 def cell_counts(batch: Batch) -> DataFrame:
     """Per accepted submission with something to publish: the number of ledger rows it adds."""
-    return batch.memo(
-        "cell_counts",
-        lambda: publishable_cells(batch).groupBy("submission_id").agg(F.count(F.lit(1)).alias("inserted_rows")),
-    )
+
+    def build():
+        # The amounts alone, so that no other field of the cells is read.
+        amounts = data_rows(batch).select("submission_id", F.explode("months.value").alias("value")).where(F.col("value") != 0)
+        own = amounts.join(accepted(batch).select("submission_id"), "submission_id", "left_semi")
+        return batch.shared(own.groupBy("submission_id").agg(F.count(F.lit(1)).alias("inserted_rows")), "cell-counts")
+
+    return batch.memo("cell_counts", build)
 
 
 def version_base(ledger: DataFrame) -> DataFrame:

@@ -106,3 +106,8 @@ def test_publishing_deals_out_whole_rows(spark, work, monkeypatch):
     store = LedgerStore(spark, f"{work}/ledger")
     publish_batch(BatchBuilder().submission(1, 0, golden_sheets(CORRECTED)).batch(spark), store, f"{work}/run")
     assert dealt == [15] and store.read().count() == 17
+
+
+def test_ledger_rows_are_counted_once(spark, data_dir):
+    counts = publish.cell_counts(Batch.from_folder(spark, str(data_dir / "sf0.001"), save_rows=True))
+    assert "Generate" not in _plan(counts)
