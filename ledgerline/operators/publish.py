@@ -42,7 +42,7 @@ def publishable_cells(batch: Batch) -> DataFrame:
     """Non-zero month cells of accepted submissions, from all required sheets."""
 
     def build():
-        cells = month_cells(batch).where(F.col("value").isNotNull() & (F.col("value") != 0))
+        cells = month_cells(batch, "month_date", "value", "amount").where(F.col("value").isNotNull() & (F.col("value") != 0))
         return cells.join(accepted(batch).select("submission_id"), "submission_id", "left_semi")
 
     return batch.memo("publishable_cells", build)

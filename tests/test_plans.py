@@ -111,3 +111,9 @@ def test_publishing_deals_out_whole_rows(spark, work, monkeypatch):
 def test_ledger_rows_are_counted_once(spark, data_dir):
     counts = publish.cell_counts(Batch.from_folder(spark, str(data_dir / "sf0.001"), save_rows=True))
     assert "Generate" not in _plan(counts)
+
+
+def test_melted_rows_read_only_the_fields_they_show(spark, data_dir):
+    batch = Batch.from_folder(spark, str(data_dir / "sf0.001"))
+    for df in (rows.unpivot_months(batch), rows.drop_zero_cells(batch)):
+        assert "array<decimal" not in _plan(df)
