@@ -33,6 +33,12 @@ def test_huge_amounts_that_balance_are_found_balanced(spark):
     assert reconcile.reconcile_balance(_batch(spark, RESULTADO=[HUGE, HUGE], CONTABIL=[HUGE, HUGE])).count() == 0
 
 
+def test_the_last_decimal_counts_beside_large_amounts(spark):
+    amounts = ["1000000000000000.0000000001", "-3.5", "0.0000000002"]
+    row = reconcile.pivot_sheets(_batch(spark, RESULTADO=amounts, CONTABIL=["0.0000000001"])).first()
+    assert str(row["resultado"]) == "999999999999996.5000000003" and str(row["diff"]) == "999999999999996.5000000002"
+
+
 def test_codes_are_integral_at_any_length(spark):
     codes = {
         "123456789.0000000000000000001": None, "1234.0000000000000000000001": None, "123456789.000": 123456789,

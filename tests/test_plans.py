@@ -117,3 +117,9 @@ def test_melted_rows_read_only_the_fields_they_show(spark, data_dir):
     batch = Batch.from_folder(spark, str(data_dir / "sf0.001"))
     for df in (rows.unpivot_months(batch), rows.drop_zero_cells(batch)):
         assert "array<decimal" not in _plan(df)
+
+
+def test_balance_sums_keep_one_decimal_a_sheet(spark):
+    plan = _plan(reconcile.pivot_sheets(BatchBuilder().submission(1, 0, golden_sheets(CORRECTED)).batch(spark)))
+    sums = next(line for line in plan.splitlines() if "HashAggregate" in line and "partial_sum(CASE" in line)
+    assert sums.count("partial_sum(") == 9
